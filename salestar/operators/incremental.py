@@ -30,9 +30,9 @@ def high_water_mark(target: DataFrame, key: str) -> Column:
 
 def above_high_water_mark(delta: DataFrame, target: DataFrame, key: str) -> DataFrame:
     """Rows of ``delta`` with ``key`` above the target's largest key."""
-    mark = high_water_mark(target, key)
     k = F.col(key)
-    return delta.where(k.isNotNull() & (mark.isNull() | (k > mark)))
+    # "key > mark" is NULL when the target holds no key yet, and then every key passes.
+    return delta.where(k.isNotNull() & F.coalesce(k > high_water_mark(target, key), F.lit(True)))
 
 
 def append_above_mark(target: DataFrame, delta: DataFrame, key: str) -> DataFrame:

@@ -88,3 +88,14 @@ def order_by_measure(df: DataFrame, measure: str, label: str | Sequence[str]) ->
     """Descending by measure, NULLs last, then ascending by label (NULLs last)."""
     labels = [label] if isinstance(label, str) else list(label)
     return df.orderBy(F.col(measure).desc_nulls_last(), *[F.col(lb).asc_nulls_last() for lb in labels])
+
+
+def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Put the columns of a one-row table beside every row of ``df``.
+
+    ``one_row`` must be an aggregate without grouping keys, which returns exactly
+    one row whatever the input size, so broadcasting it is safe and ``df`` is
+    never shuffled.  Table-wide figures (a grand total, the latest year) are
+    computed once this way instead of once per reference.
+    """
+    return df.crossJoin(F.broadcast(one_row))

@@ -522,14 +522,14 @@ def landing_to_star(spark: SparkSession, sf_dir: str) -> DataFrame:
 def refresh_star_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the stored star current from the deliveries read as a stream."""
     store = stored_star(spark, sf_dir, "refresh_star_stream")
-    stream.refresh_star_stream(spark, sf_dir, INCREMENT, store, store.path("_stream_checkpoint"))
+    stream.refresh_star_stream(spark, sf_dir, f"{INCREMENT}.parquet", store, store.path("_stream_checkpoint"))
     return st.table_counts(st.load_star(store))
 
 
 def stream_profit_by_category(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Profit by category, republished after every streamed delivery."""
     store = stored_star(spark, sf_dir, "stream_profit_by_category")
-    stream.refresh_star_stream(spark, sf_dir, INCREMENT, store, store.path("_stream_checkpoint"),
+    stream.refresh_star_stream(spark, sf_dir, f"{INCREMENT}.parquet", store, store.path("_stream_checkpoint"),
                                publish=stream.publish_profit_by_category)
     return store.read(stream.PUBLISHED_PROFIT_BY_CATEGORY)
 

@@ -25,7 +25,7 @@ from salestar.functions.measures import (
     percent_label, sale_day, sale_month, sale_year, share, to_double,
 )
 from salestar.operators.labels import (
-    aggregate_by, attach_labels, filter_by_label, order_by_measure, totals_by_label,
+    aggregate_by, attach_labels, attach_one_row, filter_by_label, order_by_measure, totals_by_label,
 )
 from salestar.operators.trend import linear_trend
 from salestar.plans.star import Star
@@ -182,48 +182,43 @@ def monthly_totals(fact: DataFrame) -> DataFrame:
     ).withColumn("year", F.year("month"))
 
 
-def latest_year(fact: DataFrame) -> Column:
-    """The largest sale year of ``fact``, as a scalar subquery."""
-    return fact.agg(F.max(sale_year("sale_date")).alias("y")).scalar()
-
-
 def year_totals(star: Star) -> DataFrame:
     """One row of unfiltered headline figures for the latest year Y and Y-1."""
     yearly = monthly_totals(star.fact).groupBy("year").agg(
         F.sum("units").alias("units"), F.sum("total_profit").alias("total_profit"))
-    y = yearly.agg(F.max("year").alias("y")).scalar()
-    flagged = yearly.select(
-        "units", "total_profit", (F.col("year") == y).alias("is_latest"),
-        (F.col("year") == y - 1).alias("is_previous"), F.lit(y).alias("latest_year"))
+    flagged = attach_one_row(yearly, yearly.agg(F.max("year").alias("y")))
+    latest, previous = F.col("year") == F.col("y"), F.col("year") == F.col("y") - 1
     return flagged.agg(
-        F.max("latest_year").cast("int").alias("latest_year"),
-        F.sum(F.when(F.col("is_latest"), F.col("units"))).cast("bigint").alias("latest_year_units"),
-        F.sum(F.when(F.col("is_previous"), F.col("units"))).cast("bigint").alias("previous_year_units"),
-        to_double(F.sum(F.when(F.col("is_latest"), F.col("total_profit")))).alias("latest_year_profit"),
-        to_double(F.sum(F.when(F.col("is_previous"), F.col("total_profit")))).alias("previous_year_profit"),
+        F.max("y").cast("int").alias("latest_year"),
+        F.sum(F.when(latest, F.col("units"))).cast("bigint").alias("latest_year_units"),
+        F.sum(F.when(previous, F.col("units"))).cast("bigint").alias("previous_year_units"),
+        to_double(F.sum(F.when(latest, F.col("total_profit")))).alias("latest_year_profit"),
+        to_double(F.sum(F.when(previous, F.col("total_profit")))).alias("previous_year_profit"),
     )
 
 
 def _kpi(star: Star, measure: str, filters: Filters | None) -> DataFrame:
-    head = year_totals(star)
-    y = head.select("latest_year").scalar()
-    fact = filter_fact(star, filters)
-    monthly = monthly_totals(fact)
     if measure == "units":
         value = F.col("units").cast("bigint").alias("units")
         latest, previous, name = "latest_year_units", "previous_year_units", "units"
     else:
         value = to_double("total_profit").alias("total_profit")
         latest, previous, name = "latest_year_profit", "previous_year_profit", "profit"
-    cur = head.select(latest).scalar()
-    prev = head.select(previous).scalar()
-    shown_year = y if not filters else latest_year(fact).cast("int")
-    return monthly.where(F.col("year") == y).select(
-        "month", value, shown_year.alias("latest_year"), cur.alias(latest), prev.alias(previous),
-        pct_change(cur, prev).alias(f"pct_change_{name}"),
-        pct_change_positive(cur, prev).alias(f"pct_change_{name}_positive"),
-        pct_change_negative(cur, prev).alias(f"pct_change_{name}_negative"),
-    ).orderBy("month")
+    head = year_totals(star).select(
+        "latest_year", latest, previous,
+        pct_change(latest, previous).alias(f"pct_change_{name}"),
+        pct_change_positive(latest, previous).alias(f"pct_change_{name}_positive"),
+        pct_change_negative(latest, previous).alias(f"pct_change_{name}_negative"))
+    fact = filter_fact(star, filters)
+    monthly = attach_one_row(monthly_totals(fact), head)
+    series = monthly.where(F.col("year") == F.col("latest_year"))
+    if filters:
+        # The headline year stays global; the shown year is the latest among passing rows.
+        shown = fact.agg(F.max(sale_year("sale_date")).cast("int").alias("shown_year"))
+        series = attach_one_row(series, shown).withColumn("latest_year", F.col("shown_year"))
+    return series.select(
+        "month", value, "latest_year", latest, previous, f"pct_change_{name}",
+        f"pct_change_{name}_positive", f"pct_change_{name}_negative").orderBy("month")
 
 
 def order_kpi(star: Star, filters: Filters | None = None) -> DataFrame:
@@ -265,12 +260,12 @@ def profit_trend_line(star: Star, filters: Filters | None = None) -> DataFrame:
 
 def profit_over_time(star: Star, filters: Filters | None = None) -> DataFrame:
     """Daily profit with the fitted trend value of each day."""
-    line = profit_trend_line(star, filters)
-    slope, intercept = line.select("slope").scalar(), line.select("intercept").scalar()
     daily = daily_profit(star, filters)
-    return daily.select("day", "total_profit",
-                        (intercept + slope * days_since_epoch("day").cast("double")).alias("trend_profit")
-                        ).orderBy("day")
+    points = daily.where(F.col("total_profit").isNotNull()).select(
+        days_since_epoch("day").alias("x"), F.col("total_profit").alias("y"))
+    line = linear_trend(points, "x", "y").select("slope", "intercept")
+    trend = F.col("intercept") + F.col("slope") * days_since_epoch("day").cast("double")
+    return attach_one_row(daily, line).select("day", "total_profit", trend.alias("trend_profit")).orderBy("day")
 
 
 def profit_seasonality(star: Star, filters: Filters | None = None) -> DataFrame:
@@ -306,15 +301,15 @@ def profit_forecast(star: Star, horizon_months: int = 6, filters: Filters | None
     x = F.months_between(F.col("month"), F.lit("1970-01-01").cast("date")).cast("double")
     line = linear_trend(monthly.where(F.col("total_profit").isNotNull()).select(
         x.alias("x"), F.col("total_profit").alias("y")), "x", "y")
-    slope, intercept = line.select("slope").scalar(), line.select("intercept").scalar()
     last = monthly.agg(F.max("month").alias("last"))
     future = last.where(F.col("last").isNotNull()).select(F.explode(F.sequence(
         F.add_months("last", 1), F.add_months("last", horizon_months), F.expr("INTERVAL 1 MONTH"))
     ).alias("month")).select("month", F.lit(None).cast("double").alias("total_profit"))
     both = monthly.withColumn("is_forecast", F.lit(False)).unionByName(
         future.withColumn("is_forecast", F.lit(True)))
-    return both.select("month", "total_profit", (intercept + slope * x).alias("forecast_profit"),
-                       "is_forecast").orderBy("month")
+    fitted = attach_one_row(both, line.select("slope", "intercept"))
+    return fitted.select("month", "total_profit", (F.col("intercept") + F.col("slope") * x).alias("forecast_profit"),
+                         "is_forecast").orderBy("month")
 
 
 # --- year over year by label ---------------------------------------------------
@@ -322,11 +317,12 @@ def profit_forecast(star: Star, horizon_months: int = 6, filters: Filters | None
 def yoy_profit_by_label(star: Star, table: str, key: str, label: str,
                         filters: Filters | None = None) -> DataFrame:
     """Latest- and previous-year profit per label; the years come from the unfiltered fact."""
-    y = latest_year(star.fact)
+    y = star.fact.agg(F.max(sale_year("sale_date")).alias("y"))
     fact = filter_fact(star, filters)
     per = fact.groupBy(key, sale_year("sale_date").alias("year")).agg(exact_sum("total_profit").alias("p"))
-    labelled = attach_labels(per, star[table], key, [label]).select(
-        label, "p", (F.col("year") == y).alias("is_latest"), (F.col("year") == y - 1).alias("is_previous"))
+    labelled = attach_one_row(attach_labels(per, star[table], key, [label]), y).select(
+        label, "p", (F.col("year") == F.col("y")).alias("is_latest"),
+        (F.col("year") == F.col("y") - 1).alias("is_previous"))
     out = labelled.groupBy(label).agg(
         to_double(F.sum(F.when(F.col("is_latest"), F.col("p")))).alias("latest_year_profit"),
         to_double(F.sum(F.when(F.col("is_previous"), F.col("p")))).alias("previous_year_profit"))
@@ -390,11 +386,9 @@ def star_join_wide(star: Star) -> DataFrame:
 
 def formatted_kpi_labels(star: Star) -> DataFrame:
     """Headline measures with their dashboard labels (euro amounts and percentages)."""
-    head = year_totals(star)
     total = star.fact.agg(to_double(exact_sum("total_profit")).alias("total_profit"))
-    row = head.select(
-        total.select("total_profit").scalar().alias("total_profit"),
-        "latest_year_profit", "previous_year_profit",
+    row = attach_one_row(year_totals(star), total).select(
+        "total_profit", "latest_year_profit", "previous_year_profit",
         pct_change("latest_year_profit", "previous_year_profit").alias("pct_change_profit"),
         pct_change("latest_year_units", "previous_year_units").alias("pct_change_units"))
     long = row.unpivot([], ["total_profit", "latest_year_profit", "previous_year_profit",

@@ -15,7 +15,8 @@ fact, rollup) against a ``TableStore``.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -251,10 +252,23 @@ def raw_input(df: DataFrame) -> DataFrame:
 
 # --- stored runs --------------------------------------------------------------
 
+def run_concurrently(steps: list[Callable[[], object]]) -> list:
+    """Run independent Spark writes as concurrent jobs (one driver thread each).
+
+    The six dimensions do not depend on each other, so their jobs are submitted
+    together and share the executors instead of queueing one after another.
+    """
+    if len(steps) <= 1:
+        return [step() for step in steps]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 def build_star(raw: DataFrame, store: TableStore) -> Star:
     """Full build: write the six dimensions, then the fact, then the rollup."""
-    for spec in DIMENSIONS:
-        store.replace(spec.table, build_dimension(raw, spec))
+    run_concurrently([
+        (lambda spec=spec: store.replace(spec.table, build_dimension(raw, spec))) for spec in DIMENSIONS])
     product = store.read(DIM_PRODUCT.table)
     fact = store.replace(FACT, fact_sales(raw, product))
     store.replace(PROFIT_COST, dim_profit_cost(fact, product))
@@ -276,9 +290,12 @@ def refresh_star(delta_raw: DataFrame, store: TableStore) -> Star:
     dimension; stored rows never change; the rollup is rebuilt in full at the end.
     """
     delta_raw = raw_input(delta_raw)
-    for spec in DIMENSIONS:
+
+    def append_dimension(spec: DimensionSpec) -> DataFrame:
         stored = store.read(spec.table)
-        store.append(spec.table, above_high_water_mark(build_dimension(delta_raw, spec), stored, spec.key))
+        return store.append(spec.table, above_high_water_mark(build_dimension(delta_raw, spec), stored, spec.key))
+
+    run_concurrently([(lambda spec=spec: append_dimension(spec)) for spec in DIMENSIONS])
     product = store.read(DIM_PRODUCT.table)
     stored_fact = store.read(FACT)
     store.append(FACT, above_high_water_mark(fact_sales(delta_raw, product), stored_fact, FACT_KEY))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salestar.functions.measures import as_exact, share, to_double
-from salestar.operators.labels import label_pairs
+from salestar.operators.labels import attach_one_row, label_pairs
 from salestar.plans.reports import LABEL_FIELDS, MONTH_FIELD, kpi_month
 from salestar.plans.star import Star
 
@@ -51,13 +51,13 @@ def matching_cells(star: Star, views: DataFrame, cells: DataFrame) -> DataFrame:
     required = sel.groupBy("view_id").agg(F.count_distinct("field").alias("fields"))
     matches = []
     for field, (table, key, label) in LABEL_FIELDS.items():
-        chosen = sel.where(F.col("field") == field).select("view_id", F.col("member"))
-        keys = cells.select(key).distinct()
-        key_labels = keys.join(label_pairs(star[table], key, [label]), key, "left")
-        passing = key_labels.join(chosen, key_labels[label].eqNullSafe(chosen["member"])).select(
-            "view_id", key).distinct()
-        hit = cells.join(passing, cells[key].eqNullSafe(passing[key])).select(
-            *[cells[c] for c in cols], "view_id")
+        chosen = sel.where(F.col("field") == field).select("view_id", F.col("member").alias("_member"))
+        keys = cells.select(F.col(key).alias("_key")).distinct()
+        pairs = label_pairs(star[table], key, [label]).select(F.col(key).alias("_key"), F.col(label).alias("_label"))
+        key_labels = keys.join(pairs, "_key", "left")
+        passing = key_labels.join(chosen, F.col("_label").eqNullSafe(F.col("_member"))).select(
+            "view_id", "_key").distinct()
+        hit = cells.join(passing, F.col(key).eqNullSafe(F.col("_key"))).select(*cols, "view_id")
         matches.append(hit.withColumn("field", F.lit(field)))
     months = sel.where(F.col("field") == MONTH_FIELD).select("view_id", F.col("member").alias("_m"))
     hit = cells.join(months, cells["kpi_month"].eqNullSafe(months["_m"])).select(*cols, "view_id")
@@ -77,17 +77,17 @@ def unconstrained_views(views: DataFrame) -> DataFrame:
 def saved_view_totals(star: Star, views: DataFrame) -> DataFrame:
     """Per view: total_profit, units and the share of the unfiltered total."""
     cells = fact_cells(star)
-    grand = cells.agg(F.sum("total_profit").alias("p"), F.sum("units").alias("u"))
-    grand_p, grand_u = grand.select("p").scalar(), grand.select("u").scalar()
+    grand = cells.agg(F.sum("total_profit").alias("grand_profit"), F.sum("units").alias("grand_units"))
     matched = matching_cells(star, views, cells)
     constrained = matched.groupBy("view_id").agg(
         F.sum("total_profit").alias("total_profit"), F.sum("units").alias("units"))
-    free = unconstrained_views(views).select("view_id", grand_p.alias("total_profit"), grand_u.alias("units"))
+    free = attach_one_row(unconstrained_views(views).select("view_id"), grand).select(
+        "view_id", F.col("grand_profit").alias("total_profit"), F.col("grand_units").alias("units"))
     totals = constrained.unionByName(free)
-    out = view_names(views).join(totals, "view_id", "left")
+    out = attach_one_row(view_names(views).join(totals, "view_id", "left"), grand.select("grand_profit"))
     return out.select(
         F.col("view_id").cast("bigint"), "view_name", to_double("total_profit").alias("total_profit"),
-        F.col("units").cast("bigint").alias("units"), share("total_profit", grand_p).alias("profit_share"))
+        F.col("units").cast("bigint").alias("units"), share("total_profit", "grand_profit").alias("profit_share"))
 
 
 def saved_view_category_shares(star: Star, views: DataFrame) -> DataFrame:
