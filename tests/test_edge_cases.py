@@ -1,4 +1,7 @@
-"""Odd rows: malformed nested cells, wrong JSON types, versions, NULLs and empty tables."""
+"""Odd rows: malformed nested cells, wrong JSON types, versions, NULLs and empty tables.
+
+All rows here, including the deliberately broken JSON cells, are made up for the tests.
+"""
 
 from __future__ import annotations
 

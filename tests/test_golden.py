@@ -5,6 +5,7 @@ Products: 10 Kettle (Kitchen, cost 6, price 10), 15 Mug (Kitchen, 1, 3), 20 Lamp
 namesake).  Locations 1 France/Paris, 2 Japan/Osaka, 3 France/Lyon.  Every sale
 has promotion 1 and shipping 1, which do not enter profit, and a review keyed
 like the sale.  Sales 1, 2, 4, 5 arrive in the first delivery, 3, 6, 7 later.
+Names, e-mail addresses and phone numbers are made up for the test.
 """
 
 from __future__ import annotations
