@@ -322,3 +322,32 @@ LEFT JOIN (SELECT DISTINCT promotion_id, promotion_name, discount_rate FROM dim_
        ON f.promotion_id = m.promotion_id
 LEFT JOIN (SELECT DISTINCT review_id, rating FROM dim_review) r ON f.review_id = r.review_id
 LEFT JOIN (SELECT DISTINCT shipping_id, method, cost FROM dim_shipping) s ON f.shipping_id = s.shipping_id"""
+
+REVIEW_RATING_BY_PRODUCT_SQL = STAR_CTES + """
+, r AS (SELECT DISTINCT review_id, product_id, rating FROM dim_review WHERE review_id IS NOT NULL),
+per AS (SELECT product_id, COUNT(*) AS reviews, COUNT(*) FILTER (WHERE rating BETWEEN 1 AND 5) AS rated,
+               SUM(rating) FILTER (WHERE rating BETWEEN 1 AND 5) AS rating_sum,
+               COUNT(*) FILTER (WHERE rating IS NOT NULL AND NOT rating BETWEEN 1 AND 5) AS out_of_range
+        FROM r GROUP BY product_id),
+pairs AS (SELECT DISTINCT product_id, product_name FROM dim_product)
+SELECT l.product_name, CAST(SUM(reviews) AS BIGINT) AS reviews, CAST(SUM(rated) AS BIGINT) AS rated_reviews,
+       CAST(SUM(rating_sum) AS DOUBLE) / NULLIF(CAST(SUM(rated) AS DOUBLE), 0) AS avg_rating,
+       CAST(SUM(out_of_range) AS BIGINT) AS out_of_range_ratings
+FROM per LEFT JOIN pairs l ON per.product_id = l.product_id
+GROUP BY l.product_name"""
+
+PROFIT_COST_RECONCILIATION_SQL = STAR_CTES + """
+, pc AS (
+    SELECT q.product_id, q.total_quantity, q.total_quantity * p.unit_price - q.total_quantity * p.unit_cost AS p
+    FROM (SELECT product_id, SUM(quantity) AS total_quantity FROM fact_sales GROUP BY product_id) q
+    JOIN dim_product p ON q.product_id = p.product_id),
+f AS (SELECT product_id, SUM(quantity) AS fact_units, SUM(CAST(total_profit AS DECIMAL(24,6))) AS fact_profit
+      FROM fact_sales GROUP BY product_id),
+r AS (SELECT product_id, COUNT(*) AS rollup_rows, SUM(total_quantity) AS rollup_units,
+             SUM(CAST(p AS DECIMAL(24,6))) AS rollup_profit FROM pc GROUP BY product_id)
+SELECT COALESCE(f.product_id, r.product_id) AS product_id, CAST(COALESCE(r.rollup_rows, 0) AS BIGINT) AS rollup_rows,
+       CAST(f.fact_units AS BIGINT) AS fact_units, CAST(r.rollup_units AS BIGINT) AS rollup_units,
+       CAST(f.fact_profit AS DOUBLE) AS fact_profit, CAST(r.rollup_profit AS DOUBLE) AS rollup_profit,
+       CAST(COALESCE(r.rollup_profit, 0) - COALESCE(f.fact_profit, 0) AS DOUBLE) AS profit_gap
+FROM f FULL JOIN r ON f.product_id = r.product_id
+WHERE f.fact_units IS DISTINCT FROM r.rollup_units OR f.fact_profit IS DISTINCT FROM r.rollup_profit"""

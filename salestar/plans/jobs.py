@@ -482,6 +482,16 @@ def profit_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.profit_forecast(star_of(spark, sf_dir))
 
 
+def review_rating_by_product(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Review counts and average in-range rating per product name."""
+    return reports.review_rating_by_product(star_of(spark, sf_dir))
+
+
+def profit_cost_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Products whose per-product rollup disagrees with the fact, and by how much."""
+    return reports.profit_cost_reconciliation(star_of(spark, sf_dir))
+
+
 def sales_overview_dashboard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All eight dashboard sheets under one (empty) filter state, as one long table."""
     return reports.sales_overview_long(reports.sales_overview(star_of(spark, sf_dir)))

@@ -338,6 +338,56 @@ def yoy_profit_by_country(star: Star, filters: Filters | None = None) -> DataFra
     return yoy_profit_by_label(star, "dim_location", "location_id", "country", filters)
 
 
+# --- reviews and reconciliation -----------------------------------------------
+
+RATING_RANGE = (1, 5)  # ratings on the five-star scale; anything else is out of range
+
+
+def review_rating_by_product(star: Star) -> DataFrame:
+    """Per product name: reviews, in-range ratings, their average, and out-of-range ratings.
+
+    A review counts once per distinct (review_id, product_id, rating) row of the
+    review dimension and takes the product name through the reviewed product_id.
+    """
+    low, high = RATING_RANGE
+    reviews = star.review.where(F.col("review_id").isNotNull()).select(
+        "review_id", "product_id", "rating").distinct()
+    per_product = reviews.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_if(F.col("rating").between(low, high)).alias("rated"),
+        F.sum(F.when(F.col("rating").between(low, high), F.col("rating"))).alias("rating_sum"),
+        F.count_if(F.col("rating").isNotNull() & ~F.col("rating").between(low, high)).alias("out_of_range"))
+    labelled = attach_labels(per_product, star.product, "product_id", ["product_name"])
+    out = labelled.groupBy("product_name").agg(
+        F.sum("reviews").cast("bigint").alias("reviews"), F.sum("rated").cast("bigint").alias("rated_reviews"),
+        F.try_divide(F.sum("rating_sum").cast("double"), F.sum("rated").cast("double")).alias("avg_rating"),
+        F.sum("out_of_range").cast("bigint").alias("out_of_range_ratings"))
+    return out.orderBy(F.col("reviews").desc(), F.col("product_name").asc_nulls_last())
+
+
+def profit_cost_reconciliation(star: Star) -> DataFrame:
+    """Per product: units and profit in the fact against the per-product rollup.
+
+    The rollup prices each product version with its own units, so a product with
+    several versions is counted once per version; ``rollup_rows`` shows the fan-out
+    and ``profit_gap`` what it adds.  Products whose figures agree are left out.
+    """
+    fact = star.fact.groupBy("product_id").agg(
+        F.sum("quantity").alias("fact_units"), exact_sum("total_profit").alias("fact_profit"))
+    rollup = star.profit_cost.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("rollup_rows"), F.sum("total_quantity").alias("rollup_units"),
+        exact_sum("total_profit").alias("rollup_profit"))
+    j = fact.join(rollup, "product_id", "full")
+    gap = F.coalesce(F.col("rollup_profit"), F.lit(0)) - F.coalesce(F.col("fact_profit"), F.lit(0))
+    differs = ~F.col("fact_units").eqNullSafe(F.col("rollup_units")) | ~F.col("fact_profit").eqNullSafe(
+        F.col("rollup_profit"))
+    return j.where(differs).select(
+        "product_id", F.coalesce("rollup_rows", F.lit(0)).cast("bigint").alias("rollup_rows"),
+        F.col("fact_units").cast("bigint").alias("fact_units"), F.col("rollup_units").cast("bigint"),
+        to_double("fact_profit").alias("fact_profit"), to_double("rollup_profit").alias("rollup_profit"),
+        to_double(gap).alias("profit_gap"))
+
+
 # --- hierarchy and filter domains ---------------------------------------------
 
 def geo_drilldown(star: Star, filters: Filters | None = None) -> DataFrame:

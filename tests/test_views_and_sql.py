@@ -22,7 +22,7 @@ SQL_CHECKED = [
     "profit_by_shipping_method", "total_profit_kpi", "total_profit_kpi_filtered", "repeat_customers",
     "category_performance", "product_performance", "profit_seasonality", "geo_drilldown", "filter_domain",
     "latest_year_profit_by_category", "yoy_profit_by_country", "total_cost_by_category",
-    "profit_by_category_filtered",
+    "profit_by_category_filtered", "review_rating_by_product", "profit_cost_reconciliation",
 ]
 
 
