@@ -7,21 +7,22 @@ they are a second, independent statement of the semantics, not an execution
 path.  Money sums are taken as ``DECIMAL(24,6)`` per row, as in the Spark code.
 """
 
-# Nested cells of every staged sale flattened into JSON elements: an array gives
+# Nested cells of a sales relation flattened into JSON elements: an array gives
 # its items, a bare object its field values; anything else gives nothing.
-_ELEMENTS = """
-cells AS (
-    SELECT 'customer' AS col, customer AS j FROM raw_sales UNION ALL
-    SELECT 'location', location FROM raw_sales UNION ALL
-    SELECT 'product', product FROM raw_sales UNION ALL
-    SELECT 'promotion', promotion FROM raw_sales UNION ALL
-    SELECT 'review', review FROM raw_sales UNION ALL
-    SELECT 'shipping', shipping FROM raw_sales
+def _elements(source: str, p: str) -> str:
+    return f"""
+{p}cells AS (
+    SELECT 'customer' AS col, customer AS j FROM {source} UNION ALL
+    SELECT 'location', location FROM {source} UNION ALL
+    SELECT 'product', product FROM {source} UNION ALL
+    SELECT 'promotion', promotion FROM {source} UNION ALL
+    SELECT 'review', review FROM {source} UNION ALL
+    SELECT 'shipping', shipping FROM {source}
 ),
-elements AS (
+{p}elements AS (
     SELECT col, unnest(CASE WHEN json_type(j) = 'ARRAY' THEN json_extract(j, '$[*]')
                             WHEN json_type(j) = 'OBJECT' THEN json_extract(j, '$.*') END) AS v
-    FROM cells WHERE json_valid(j)
+    FROM {p}cells WHERE json_valid(j)
 )"""
 
 
@@ -41,43 +42,63 @@ def _str(key: str) -> str:
             f"ELSE CAST(v->'$.{key}' AS VARCHAR) END")
 
 
-_DIMS = f"""
-dim_customer AS (
+def _dims(p: str) -> str:
+    return f"""
+{p}dim_customer AS (
     SELECT DISTINCT {_int('CustomerID')} AS customer_id, {_str('CustomerName')} AS customer_name,
            {_str('Email')} AS email, {_str('PhoneNumber')} AS phone_number, {_str('LoyaltyStatus')} AS loyalty_status
-    FROM elements WHERE col = 'customer'
+    FROM {p}elements WHERE col = 'customer'
 ),
-dim_location AS (
+{p}dim_location AS (
     SELECT DISTINCT {_int('LocationID')} AS location_id, {_str('Country')} AS country, {_str('City')} AS city,
            {_str('PostalCode')} AS postal_code, {_str('Region')} AS region
-    FROM elements WHERE col = 'location'
+    FROM {p}elements WHERE col = 'location'
 ),
-dim_product AS (
+{p}dim_product AS (
     SELECT DISTINCT {_int('ProductID')} AS product_id, {_str('ProductName')} AS product_name,
            {_str('Category')} AS category, {_float('UnitCost')} AS unit_cost, {_float('UnitPrice')} AS unit_price
-    FROM elements WHERE col = 'product'
+    FROM {p}elements WHERE col = 'product'
 ),
-dim_promotion AS (
+{p}dim_promotion AS (
     SELECT DISTINCT {_int('PromotionID')} AS promotion_id, {_str('PromotionName')} AS promotion_name,
            {_float('DiscountRate')} AS discount_rate
-    FROM elements WHERE col = 'promotion'
+    FROM {p}elements WHERE col = 'promotion'
 ),
-dim_review AS (
+{p}dim_review AS (
     SELECT DISTINCT {_int('ReviewID')} AS review_id, {_int('ProductID')} AS product_id,
            {_int('CustomerID')} AS customer_id, {_int('Rating')} AS rating, {_str('Comment')} AS comment
-    FROM elements WHERE col = 'review'
+    FROM {p}elements WHERE col = 'review'
 ),
-dim_shipping AS (
+{p}dim_shipping AS (
     SELECT DISTINCT {_int('ShippingID')} AS shipping_id, {_str('Method')} AS method, {_float('Cost')} AS cost
-    FROM elements WHERE col = 'shipping'
-),
-fact_sales AS (
+    FROM {p}elements WHERE col = 'shipping'
+)"""
+
+
+def _fact(name: str, source: str, product: str) -> str:
+    return f"""
+{name} AS (
     SELECT s.sale_id, s.quantity, s.sale_date, s.location_id, s.customer_id, s.product_id, s.promotion_id,
            s.shipping_id, s.review_id,
            s.quantity * p.unit_price AS total_revenue, s.quantity * p.unit_cost AS total_cost,
            s.quantity * p.unit_price - s.quantity * p.unit_cost AS total_profit
-    FROM raw_sales s JOIN dim_product p ON s.product_id = p.product_id
-),
+    FROM {source} s JOIN {product} p ON s.product_id = p.product_id
+)"""
+
+
+def _profit_cost(name: str, fact: str, product: str) -> str:
+    return f"""
+{name} AS (
+    SELECT q.product_id, CAST(q.total_quantity AS BIGINT) AS total_quantity,
+           q.total_quantity * p.unit_price AS total_revenue, q.total_quantity * p.unit_cost AS total_cost,
+           q.total_quantity * p.unit_price - q.total_quantity * p.unit_cost AS total_profit
+    FROM (SELECT product_id, SUM(quantity) AS total_quantity FROM {fact} GROUP BY product_id) q
+    JOIN {product} p ON q.product_id = p.product_id
+)"""
+
+
+_ELEMENTS = _elements("raw_sales", "")
+_DIMS = _dims("") + "," + _fact("fact_sales", "raw_sales", "dim_product") + """,
 grand AS (SELECT SUM(CAST(total_profit AS DECIMAL(24,6))) AS p FROM fact_sales)"""
 
 STAR_CTES = f"WITH {_ELEMENTS},{_DIMS}"
@@ -351,3 +372,143 @@ SELECT COALESCE(f.product_id, r.product_id) AS product_id, CAST(COALESCE(r.rollu
        CAST(COALESCE(r.rollup_profit, 0) - COALESCE(f.fact_profit, 0) AS DOUBLE) AS profit_gap
 FROM f FULL JOIN r ON f.product_id = r.product_id
 WHERE f.fact_units IS DISTINCT FROM r.rollup_units OR f.fact_profit IS DISTINCT FROM r.rollup_profit"""
+
+# --- incremental runs, key merges and rebuilds -------------------------------------
+
+_STAR_TABLES = ["dim_customer", "dim_location", "dim_product", "dim_promotion", "dim_review", "dim_shipping",
+                "fact_sales", "dim_profit_cost"]
+_DIM_KEYS = [("dim_customer", "customer_id"), ("dim_location", "location_id"), ("dim_product", "product_id"),
+             ("dim_promotion", "promotion_id"), ("dim_review", "review_id"), ("dim_shipping", "shipping_id")]
+
+# The later deliveries as staged sales (delivery numbers dropped).
+_INC_RAW = "\ninc_raw AS (SELECT * EXCLUDE (batch_no) FROM raw_sales_increment)"
+
+
+def _above_mark(name: str, delta: str, stored: str, key: str) -> str:
+    return f"""
+{name} AS (
+    SELECT * FROM {delta}
+    WHERE {key} IS NOT NULL
+      AND ({key} > (SELECT MAX({key}) FROM {stored}) OR (SELECT MAX({key}) FROM {stored}) IS NULL)
+)"""
+
+
+def _counts(prefix: str) -> str:
+    return "\nUNION ALL ".join(
+        f"SELECT '{t}' AS table_name, CAST(COUNT(*) AS BIGINT) AS rows FROM {prefix}{t}" for t in _STAR_TABLES)
+
+
+_refreshed = "".join(
+    "," + _above_mark(f"new_{t}", f"inc_{t}", t, k) + f",\nref_{t} AS (SELECT * FROM {t} UNION ALL SELECT * FROM new_{t})"
+    for t, k in _DIM_KEYS)
+
+# The star after one high-water-mark run of all deliveries over the star of raw_sales.
+INCREMENTAL_CTES = (
+    STAR_CTES + "," + _INC_RAW + "," + _elements("inc_raw", "inc_") + "," + _dims("inc_") + _refreshed
+    + "," + _fact("inc_fact", "inc_raw", "ref_dim_product")
+    + "," + _above_mark("new_fact", "inc_fact", "fact_sales", "sale_id")
+    + ",\nref_fact_sales AS (SELECT * FROM fact_sales UNION ALL SELECT * FROM new_fact)"
+    + "," + _profit_cost("ref_dim_profit_cost", "ref_fact_sales", "ref_dim_product")
+)
+
+REFRESH_STAR_INCREMENTAL_SQL = INCREMENTAL_CTES + "\n" + _counts("ref_")
+DIM_CUSTOMER_INCREMENTAL_SQL = INCREMENTAL_CTES + "\nSELECT * FROM ref_dim_customer"
+DIM_LOCATION_INCREMENTAL_SQL = INCREMENTAL_CTES + "\nSELECT * FROM ref_dim_location"
+DIM_PRODUCT_INCREMENTAL_SQL = INCREMENTAL_CTES + "\nSELECT * FROM ref_dim_product"
+DIM_PROMOTION_INCREMENTAL_SQL = INCREMENTAL_CTES + "\nSELECT * FROM ref_dim_promotion"
+DIM_REVIEW_INCREMENTAL_SQL = INCREMENTAL_CTES + "\nSELECT * FROM ref_dim_review"
+DIM_SHIPPING_INCREMENTAL_SQL = INCREMENTAL_CTES + "\nSELECT * FROM ref_dim_shipping"
+FACT_SALES_INCREMENTAL_SQL = INCREMENTAL_CTES + "\nSELECT * FROM ref_fact_sales"
+
+# The star rebuilt in full from raw_sales and every delivery.
+_ALL_CTES = (
+    ",\nall_raw AS (SELECT * FROM raw_sales UNION ALL SELECT * EXCLUDE (batch_no) FROM raw_sales_increment),"
+    + _elements("all_raw", "all_") + "," + _dims("all_") + "," + _fact("all_fact_sales", "all_raw", "all_dim_product")
+    + "," + _profit_cost("all_dim_profit_cost", "all_fact_sales", "all_dim_product")
+)
+
+REBUILD_STAR_FROM_ALL_DELIVERIES_SQL = STAR_CTES + _ALL_CTES + "\n" + _counts("all_")
+
+FULL_VS_INCREMENTAL_DIFF_SQL = INCREMENTAL_CTES + _ALL_CTES + """,
+f AS (SELECT sale_id, COUNT(*) AS n, SUM(CAST(total_profit AS DECIMAL(24,6))) AS p
+      FROM all_fact_sales WHERE sale_id IS NOT NULL GROUP BY sale_id),
+i AS (SELECT sale_id, COUNT(*) AS n, SUM(CAST(total_profit AS DECIMAL(24,6))) AS p
+      FROM ref_fact_sales WHERE sale_id IS NOT NULL GROUP BY sale_id)
+SELECT COALESCE(f.sale_id, i.sale_id) AS sale_id, CAST(COALESCE(f.n, 0) AS BIGINT) AS full_rows,
+       CAST(COALESCE(i.n, 0) AS BIGINT) AS incremental_rows, CAST(f.p AS DOUBLE) AS full_profit,
+       CAST(i.p AS DOUBLE) AS incremental_profit
+FROM f FULL JOIN i ON f.sale_id = i.sale_id
+WHERE COALESCE(f.n, 0) <> COALESCE(i.n, 0) OR f.p IS DISTINCT FROM i.p"""
+
+
+def _merge(name: str, stored: str, delta: str, key: str) -> str:
+    return f"""
+{name}_delta AS (SELECT DISTINCT * FROM {delta}),
+{name}_counts AS (SELECT {key}, COUNT(*) AS n FROM {name}_delta WHERE {key} IS NOT NULL GROUP BY {key}),
+{name}_accepted AS (SELECT d.* FROM {name}_delta d JOIN {name}_counts c ON d.{key} = c.{key} AND c.n = 1),
+{name} AS (
+    SELECT * FROM {stored} s WHERE s.{key} IS NULL OR s.{key} NOT IN (SELECT {key} FROM {name}_accepted)
+    UNION ALL SELECT * FROM {name}_accepted
+),
+{name}_rejected AS (SELECT COUNT(*) AS n FROM {name}_counts WHERE n > 1)"""
+
+
+# The star after merging all deliveries by key into the star of raw_sales.
+MERGE_CTES = (
+    STAR_CTES + "," + _INC_RAW + "," + _elements("inc_raw", "inc_") + "," + _dims("inc_")
+    + "".join("," + _merge(f"m_{t}", t, f"inc_{t}", k) for t, k in _DIM_KEYS)
+    + "," + _fact("inc_m_fact", "inc_raw", "m_dim_product")
+    + "," + _merge("m_fact_sales", "fact_sales", "inc_m_fact", "sale_id")
+    + "," + _profit_cost("m_dim_profit_cost", "m_fact_sales", "m_dim_product")
+)
+
+DIM_CUSTOMER_UPSERT_SQL = MERGE_CTES + "\nSELECT * FROM m_dim_customer"
+FACT_SALES_UPSERT_SQL = MERGE_CTES + "\nSELECT * FROM m_fact_sales"
+UPSERT_STAR_BY_KEY_SQL = MERGE_CTES + "\n" + "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST((SELECT COUNT(*) FROM m_{t}) AS BIGINT) AS rows, "
+    + (f"CAST((SELECT n FROM m_{t}_rejected) AS BIGINT)" if t != "dim_profit_cost" else "CAST(0 AS BIGINT)")
+    + " AS rejected_keys" for t in _STAR_TABLES)
+
+QUALITY_GATED_REFRESH_SQL = INCREMENTAL_CTES + "," + _profit_cost("dim_profit_cost", "fact_sales", "dim_product") + _KEYED + """
+, per_key AS (SELECT table_name, k, COUNT(*) AS n FROM keyed GROUP BY table_name, k),
+failures AS (
+    SELECT COUNT(*) FILTER (WHERE k IS NOT NULL AND n > 1) + COALESCE(SUM(n) FILTER (WHERE k IS NULL), 0) AS f
+    FROM per_key
+    UNION ALL SELECT COUNT(*) FILTER (WHERE quantity < 0) FROM fact_sales
+),
+gate AS (SELECT SUM(f) = 0 AS ok FROM failures),
+stored_counts AS (""" + _counts("") + """),
+ref_counts AS (""" + _counts("ref_") + """)
+SELECT s.table_name, CASE WHEN (SELECT ok FROM gate) THEN r.rows ELSE s.rows END AS rows,
+       (SELECT ok FROM gate) AS refreshed
+FROM stored_counts s JOIN ref_counts r ON s.table_name = r.table_name"""
+
+
+def _step(prev: str, source: str, inp: str, out: str) -> str:
+    """One high-water-mark run of ``source`` over the star named ``prev*``, giving ``out*``."""
+    text = _elements(source, inp) + "," + _dims(inp)
+    for t, k in _DIM_KEYS:
+        text += ("," + _above_mark(f"{out}new_{t}", f"{inp}{t}", f"{prev}{t}", k)
+                 + f",\n{out}{t} AS (SELECT * FROM {prev}{t} UNION ALL SELECT * FROM {out}new_{t})")
+    text += ("," + _fact(f"{inp}fact", source, f"{out}dim_product")
+             + "," + _above_mark(f"{out}new_fact", f"{inp}fact", f"{prev}fact_sales", "sale_id")
+             + f",\n{out}fact_sales AS (SELECT * FROM {prev}fact_sales UNION ALL SELECT * FROM {out}new_fact)")
+    return text
+
+
+# Deliveries 1 to 4 applied one after another, each above the marks left by the one before.
+STREAM_CTES = STAR_CTES + "".join(
+    f",\nb{b}_raw AS (SELECT * EXCLUDE (batch_no) FROM raw_sales_increment WHERE batch_no = {b}),"
+    + _step("" if b == 1 else f"s{b - 1}_", f"b{b}_raw", f"b{b}_in_", f"s{b}_") for b in range(1, 5)
+) + "," + _profit_cost("s4_dim_profit_cost", "s4_fact_sales", "s4_dim_product")
+
+REFRESH_STAR_STREAM_SQL = STREAM_CTES + "\n" + _counts("s4_")
+
+STREAM_PROFIT_BY_CATEGORY_SQL = STREAM_CTES + """,
+pairs AS (SELECT DISTINCT product_id, category FROM s4_dim_product),
+s4_grand AS (SELECT SUM(CAST(total_profit AS DECIMAL(24,6))) AS p FROM s4_fact_sales)
+SELECT l.category, CAST(SUM(CAST(f.total_profit AS DECIMAL(24,6))) AS DOUBLE) AS total_profit,
+       CAST(SUM(CAST(f.total_profit AS DECIMAL(24,6))) AS DOUBLE)
+           / NULLIF(CAST((SELECT p FROM s4_grand) AS DOUBLE), 0) AS profit_share
+FROM s4_fact_sales f LEFT JOIN pairs l ON f.product_id = l.product_id
+GROUP BY l.category"""

@@ -24,6 +24,25 @@ SQL_CHECKED = [
     "latest_year_profit_by_category", "yoy_profit_by_country", "total_cost_by_category",
     "profit_by_category_filtered", "review_rating_by_product", "profit_cost_reconciliation",
 ]
+# Jobs that write and refresh a stored star; checked the same way.
+SQL_CHECKED_STORED = [
+    "refresh_star_incremental",
+    "dim_customer_incremental",
+    "dim_location_incremental",
+    "dim_product_incremental",
+    "dim_promotion_incremental",
+    "dim_review_incremental",
+    "dim_shipping_incremental",
+    "fact_sales_incremental",
+    "rebuild_star_from_all_deliveries",
+    "full_vs_incremental_diff",
+    "dim_customer_upsert",
+    "fact_sales_upsert",
+    "upsert_star_by_key",
+    "quality_gated_refresh",
+    "refresh_star_stream",
+    "stream_profit_by_category",
+]
 
 
 def folders(data_dir):
@@ -47,7 +66,7 @@ def duck(data_dir):
     return cons
 
 
-@pytest.mark.parametrize("name", SQL_CHECKED)
+@pytest.mark.parametrize("name", SQL_CHECKED + SQL_CHECKED_STORED)
 def test_job_matches_reference_sql(spark, duck, name):
     for folder, con in duck.items():
         df = getattr(jobs, name)(spark, folder)
