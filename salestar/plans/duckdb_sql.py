@@ -512,3 +512,125 @@ SELECT l.category, CAST(SUM(CAST(f.total_profit AS DECIMAL(24,6))) AS DOUBLE) AS
            / NULLIF(CAST((SELECT p FROM s4_grand) AS DOUBLE), 0) AS profit_share
 FROM s4_fact_sales f LEFT JOIN pairs l ON f.product_id = l.product_id
 GROUP BY l.category"""
+
+# --- filtered sheets, time grains, trend ---------------------------------------------
+
+PROFIT_BY_CATEGORY_CROSS_FILTERED_SQL = STAR_CTES + """
+, pairs AS (SELECT DISTINCT product_id, category FROM dim_product),
+passing AS (SELECT * FROM fact_sales f WHERE EXISTS (
+    SELECT 1 FROM dim_customer c WHERE c.customer_id = f.customer_id AND c.customer_name = 'Walk-in Customer'))
+SELECT l.category, CAST(SUM(CAST(f.total_profit AS DECIMAL(24,6))) AS DOUBLE) AS total_profit,
+       CAST(SUM(CAST(f.total_profit AS DECIMAL(24,6))) AS DOUBLE) / NULLIF(CAST((SELECT p FROM grand) AS DOUBLE), 0)
+           AS profit_share
+FROM passing f LEFT JOIN pairs l ON f.product_id = l.product_id
+GROUP BY l.category"""
+
+
+def _kpi_filtered(value: str, cast: str, name: str, latest: str, previous: str, cond: str) -> str:
+    short = name.replace("total_", "")
+    return STAR_CTES + f"""
+, m AS (SELECT CAST(date_trunc('month', sale_date) AS DATE) AS month, {value} AS v
+        FROM fact_sales WHERE sale_date IS NOT NULL GROUP BY 1),
+y AS (SELECT MAX(year(month)) AS y FROM m),
+h AS (SELECT SUM(v) FILTER (WHERE year(month) = (SELECT y FROM y)) AS cur,
+             SUM(v) FILTER (WHERE year(month) = (SELECT y FROM y) - 1) AS prev FROM m),
+c AS (SELECT cur, prev, (CAST(cur AS DOUBLE) - CAST(prev AS DOUBLE)) / NULLIF(CAST(prev AS DOUBLE), 0) AS pct FROM h),
+passing AS (SELECT * FROM fact_sales f WHERE {cond}),
+pm AS (SELECT CAST(date_trunc('month', sale_date) AS DATE) AS month, {value} AS v
+       FROM passing WHERE sale_date IS NOT NULL GROUP BY 1),
+py AS (SELECT CAST(MAX(year(sale_date)) AS INTEGER) AS y FROM passing)
+SELECT month, CAST(v AS {cast}) AS {name}, (SELECT y FROM py) AS latest_year,
+       CAST(cur AS {cast}) AS {latest}, CAST(prev AS {cast}) AS {previous}, pct AS pct_change_{short},
+       COALESCE(CASE WHEN cur > prev THEN pct END, 0.0) AS pct_change_{short}_positive,
+       COALESCE(CASE WHEN cur < prev THEN pct END, 0.0) AS pct_change_{short}_negative
+FROM pm, c WHERE year(month) = (SELECT y FROM y)"""
+
+
+ORDER_KPI_FILTERED_SQL = _kpi_filtered(
+    "SUM(quantity)", "BIGINT", "units", "latest_year_units", "previous_year_units",
+    "EXISTS (SELECT 1 FROM dim_product p WHERE p.product_id = f.product_id AND p.category = 'Kitchen')")
+PROFIT_KPI_FILTERED_SQL = _kpi_filtered(
+    "SUM(CAST(total_profit AS DECIMAL(24,6)))", "DOUBLE", "total_profit", "latest_year_profit",
+    "previous_year_profit",
+    "EXISTS (SELECT 1 FROM dim_location l WHERE l.location_id = f.location_id AND l.country = 'Germany')")
+
+PROFIT_BY_PERIOD_SQL = STAR_CTES + """
+, d AS (SELECT CAST(sale_date AS DATE) AS day, SUM(CAST(total_profit AS DECIMAL(24,6))) AS p
+        FROM fact_sales WHERE sale_date IS NOT NULL GROUP BY 1)
+SELECT 'week' AS grain, CAST(date_trunc('week', day) AS DATE) AS period_start, CAST(SUM(p) AS DOUBLE) AS total_profit
+FROM d GROUP BY 2
+UNION ALL SELECT 'quarter', CAST(date_trunc('quarter', day) AS DATE), CAST(SUM(p) AS DOUBLE) FROM d GROUP BY 2
+UNION ALL SELECT 'year', CAST(date_trunc('year', day) AS DATE), CAST(SUM(p) AS DOUBLE) FROM d GROUP BY 2"""
+
+KPI_SERIES_ENDPOINTS_SQL = STAR_CTES + """
+, m AS (SELECT CAST(date_trunc('month', sale_date) AS DATE) AS month, SUM(quantity) AS units,
+               SUM(CAST(total_profit AS DECIMAL(24,6))) AS profit
+        FROM fact_sales WHERE sale_date IS NOT NULL GROUP BY 1),
+s AS (SELECT * FROM m WHERE year(month) = (SELECT MAX(year(month)) FROM m))
+SELECT 'units' AS series, (SELECT MIN(month) FROM s) AS first_month,
+       (SELECT CAST(units AS DOUBLE) FROM s ORDER BY month LIMIT 1) AS first_value,
+       (SELECT MAX(month) FROM s) AS last_month,
+       (SELECT CAST(units AS DOUBLE) FROM s ORDER BY month DESC LIMIT 1) AS last_value
+WHERE EXISTS (SELECT 1 FROM s)
+UNION ALL
+SELECT 'profit', (SELECT MIN(month) FROM s), (SELECT CAST(profit AS DOUBLE) FROM s ORDER BY month LIMIT 1),
+       (SELECT MAX(month) FROM s), (SELECT CAST(profit AS DOUBLE) FROM s ORDER BY month DESC LIMIT 1)
+WHERE EXISTS (SELECT 1 FROM s)"""
+
+_DAILY = """
+, d AS (SELECT CAST(sale_date AS DATE) AS day, CAST(SUM(CAST(total_profit AS DECIMAL(24,6))) AS DOUBLE) AS y
+        FROM fact_sales WHERE sale_date IS NOT NULL GROUP BY 1),
+pts AS (SELECT CAST(day - DATE '1970-01-01' AS DOUBLE) AS x, y FROM d WHERE y IS NOT NULL),
+line AS (SELECT CAST(COUNT(*) AS BIGINT) AS points, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept,
+                CASE WHEN var_pop(y) > 0 AND var_pop(x) > 0 THEN regr_r2(y, x) END AS r_squared FROM pts)"""
+
+PROFIT_TREND_LINE_SQL = STAR_CTES + _DAILY + "\nSELECT * FROM line"
+PROFIT_OVER_TIME_SQL = STAR_CTES + _DAILY + """
+SELECT day, y AS total_profit,
+       (SELECT intercept FROM line) + (SELECT slope FROM line) * CAST(day - DATE '1970-01-01' AS DOUBLE) AS trend_profit
+FROM d"""
+
+# --- saved views, row by row ----------------------------------------------------------
+
+_VIEW_ROWS = """
+, sel AS (SELECT DISTINCT view_id, field, member FROM saved_views WHERE field IS NOT NULL),
+need AS (SELECT view_id, COUNT(DISTINCT field) AS n FROM sel GROUP BY view_id),
+names AS (SELECT view_id, MIN(view_name) AS view_name FROM saved_views GROUP BY view_id),
+fr AS (SELECT row_number() OVER () AS rid, * FROM fact_sales),
+labels AS (
+    SELECT f.rid, 'category' AS field, d.category AS label FROM fr f
+        LEFT JOIN (SELECT DISTINCT product_id, category FROM dim_product) d ON f.product_id = d.product_id
+    UNION ALL
+    SELECT f.rid, 'product_name', d.product_name FROM fr f
+        LEFT JOIN (SELECT DISTINCT product_id, product_name FROM dim_product) d ON f.product_id = d.product_id
+    UNION ALL
+    SELECT f.rid, 'country', d.country FROM fr f
+        LEFT JOIN (SELECT DISTINCT location_id, country FROM dim_location) d ON f.location_id = d.location_id
+    UNION ALL
+    SELECT f.rid, 'customer_name', d.customer_name FROM fr f
+        LEFT JOIN (SELECT DISTINCT customer_id, customer_name FROM dim_customer) d ON f.customer_id = d.customer_id
+    UNION ALL
+    SELECT rid, 'kpi_month', strftime(sale_date, '%Y-%m') FROM fr
+),
+hits AS (SELECT DISTINCT l.rid, s.view_id, s.field FROM labels l JOIN sel s
+         ON l.field = s.field AND l.label IS NOT DISTINCT FROM s.member),
+passing AS (
+    SELECT h.rid, h.view_id FROM hits h GROUP BY h.rid, h.view_id
+    HAVING COUNT(*) = (SELECT n FROM need WHERE need.view_id = h.view_id)
+    UNION ALL
+    SELECT fr.rid, names.view_id FROM fr, names WHERE names.view_id NOT IN (SELECT view_id FROM need)
+)"""
+
+SAVED_VIEW_TOTALS_SQL = STAR_CTES + _VIEW_ROWS + """
+, t AS (SELECT p.view_id, SUM(CAST(f.total_profit AS DECIMAL(24,6))) AS total_profit, SUM(f.quantity) AS units
+        FROM passing p JOIN fr f ON p.rid = f.rid GROUP BY p.view_id)
+SELECT n.view_id, n.view_name, CAST(t.total_profit AS DOUBLE) AS total_profit, CAST(t.units AS BIGINT) AS units,
+       CAST(t.total_profit AS DOUBLE) / NULLIF(CAST((SELECT p FROM grand) AS DOUBLE), 0) AS profit_share
+FROM names n LEFT JOIN t ON n.view_id = t.view_id"""
+
+SAVED_VIEW_CATEGORY_SHARES_SQL = STAR_CTES + _VIEW_ROWS + """
+SELECT p.view_id, l.label AS category, CAST(SUM(CAST(f.total_profit AS DECIMAL(24,6))) AS DOUBLE) AS total_profit,
+       CAST(SUM(CAST(f.total_profit AS DECIMAL(24,6))) AS DOUBLE) / NULLIF(CAST((SELECT p FROM grand) AS DOUBLE), 0)
+           AS profit_share
+FROM passing p JOIN fr f ON p.rid = f.rid JOIN labels l ON l.rid = f.rid AND l.field = 'category'
+GROUP BY p.view_id, l.label"""

@@ -23,6 +23,15 @@ SQL_CHECKED = [
     "category_performance", "product_performance", "profit_seasonality", "geo_drilldown", "filter_domain",
     "latest_year_profit_by_category", "yoy_profit_by_country", "total_cost_by_category",
     "profit_by_category_filtered", "review_rating_by_product", "profit_cost_reconciliation",
+    "profit_by_category_cross_filtered",
+    "order_kpi_filtered",
+    "profit_kpi_filtered",
+    "profit_by_period",
+    "kpi_series_endpoints",
+    "profit_trend_line",
+    "profit_over_time",
+    "saved_view_totals",
+    "saved_view_category_shares",
 ]
 # Jobs that write and refresh a stored star; checked the same way.
 SQL_CHECKED_STORED = [
