@@ -634,3 +634,27 @@ SELECT p.view_id, l.label AS category, CAST(SUM(CAST(f.total_profit AS DECIMAL(2
            AS profit_share
 FROM passing p JOIN fr f ON p.rid = f.rid JOIN labels l ON l.rid = f.rid AND l.field = 'category'
 GROUP BY p.view_id, l.label"""
+
+BUILD_STAR_FULL_SQL = STAR_CTES + "," + _profit_cost("dim_profit_cost", "fact_sales", "dim_product") + "\n" + _counts("")
+
+FORMATTED_KPI_LABELS_SQL = STAR_CTES + """
+, m AS (SELECT year(sale_date) AS y, SUM(quantity) AS units, SUM(CAST(total_profit AS DECIMAL(24,6))) AS profit
+        FROM fact_sales WHERE sale_date IS NOT NULL GROUP BY 1),
+h AS (SELECT CAST((SELECT p FROM grand) AS DOUBLE) AS total_profit,
+             CAST(SUM(profit) FILTER (WHERE y = (SELECT MAX(y) FROM m)) AS DOUBLE) AS cur_p,
+             CAST(SUM(profit) FILTER (WHERE y = (SELECT MAX(y) FROM m) - 1) AS DOUBLE) AS prev_p,
+             CAST(SUM(units) FILTER (WHERE y = (SELECT MAX(y) FROM m)) AS DOUBLE) AS cur_u,
+             CAST(SUM(units) FILTER (WHERE y = (SELECT MAX(y) FROM m) - 1) AS DOUBLE) AS prev_u FROM m),
+v AS (
+    SELECT 'total_profit' AS measure, total_profit AS value FROM h UNION ALL
+    SELECT 'latest_year_profit', cur_p FROM h UNION ALL
+    SELECT 'previous_year_profit', prev_p FROM h UNION ALL
+    SELECT 'pct_change_profit', (cur_p - prev_p) / NULLIF(prev_p, 0) FROM h UNION ALL
+    SELECT 'pct_change_units', (cur_u - prev_u) / NULLIF(prev_u, 0) FROM h
+)
+SELECT measure, value,
+       CASE WHEN value IS NULL THEN NULL
+            WHEN measure LIKE 'pct_%' THEN format('{:,.2f}', round(value * 100, 2)) || '%'
+            WHEN value < 0 THEN '- €' || format('{:,.2f}', round(abs(value), 2))
+            ELSE ' €' || format('{:,.2f}', round(value, 2)) END AS label
+FROM v"""

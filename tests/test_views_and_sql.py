@@ -31,10 +31,11 @@ SQL_CHECKED = [
     "profit_trend_line",
     "profit_over_time",
     "saved_view_totals",
-    "saved_view_category_shares",
+    "saved_view_category_shares", "formatted_kpi_labels",
 ]
 # Jobs that write and refresh a stored star; checked the same way.
 SQL_CHECKED_STORED = [
+    "build_star_full",
     "refresh_star_incremental",
     "dim_customer_incremental",
     "dim_location_incremental",
