@@ -132,6 +132,15 @@ def euro_label(x: Column | str) -> Column:
         v < 0, F.concat(F.lit("-"), body)).otherwise(body)
 
 
+def compact_euro_label(x: Column | str, unit: str) -> Column:
+    """An amount in thousands ('K') or millions ('M') with one decimal: ' €12.3K', '- €1.2M'."""
+    scale = {"K": 1e3, "M": 1e6}[unit]
+    v = to_double(x)
+    body = F.concat(F.lit(" €"), F.format_number(F.round(F.abs(v) / scale, 1), 1), F.lit(unit))
+    return F.when(v.isNull(), F.lit(None).cast("string")).when(
+        v < 0, F.concat(F.lit("-"), body)).otherwise(body)
+
+
 def percent_label(x: Column | str) -> Column:
     """A fraction as '-12.35%'; NULL stays NULL."""
     v = to_double(x)

@@ -182,6 +182,12 @@ def monthly_totals(fact: DataFrame) -> DataFrame:
     ).withColumn("year", F.year("month"))
 
 
+def latest_year_rows(fact: DataFrame) -> DataFrame:
+    """Fact rows dated in the table-wide latest year (the "Latest Year" filter)."""
+    y = fact.agg(F.max(sale_year("sale_date")).alias("_latest_year"))
+    return attach_one_row(fact, y).where(sale_year("sale_date") == F.col("_latest_year")).drop("_latest_year")
+
+
 def year_totals(star: Star) -> DataFrame:
     """One row of unfiltered headline figures for the latest year Y and Y-1."""
     yearly = monthly_totals(star.fact).groupBy("year").agg(

@@ -235,6 +235,15 @@ def load_star(store: TableStore) -> Star:
     return Star({name: store.read(name) for name in STAR_TABLES})
 
 
+def register_views(star: Mapping[str, DataFrame], prefix: str = "") -> list[str]:
+    """Publish every star table as a temporary view, so SQL users can query the star."""
+    names = []
+    for name, df in star.items():
+        df.createOrReplaceTempView(prefix + name)
+        names.append(prefix + name)
+    return names
+
+
 def table_counts(star: Mapping[str, DataFrame], names: list[str] | None = None) -> DataFrame:
     """One row per table: table_name, rows."""
     parts = [star[n].agg(F.count(F.lit(1)).cast("bigint").alias("rows"))

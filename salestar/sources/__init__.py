@@ -1,5 +1,5 @@
 """Sources and sinks: Parquet tables, the table store and the landing-file stage."""
 
-from salestar.sources import landing, tables
+from salestar.sources import csv_files, landing, tables
 
-__all__ = ["landing", "tables"]
+__all__ = ["csv_files", "landing", "tables"]
