@@ -106,7 +106,7 @@ def fact_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     raw = raw_sales(spark, sf_dir)
     store = new_store(spark, "fact_sales")
     product = store.replace(st.DIM_PRODUCT.table, st.dim_product(raw))
-    return store.replace(st.FACT, st.fact_sales(raw, product))
+    return store.replace(st.FACT, st.fact_sales(raw, product, broadcast=st.fits_broadcast(product)))
 
 
 def dim_profit_cost(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -114,7 +114,7 @@ def dim_profit_cost(spark: SparkSession, sf_dir: str) -> DataFrame:
     raw = raw_sales(spark, sf_dir)
     store = new_store(spark, "dim_profit_cost")
     product = store.replace(st.DIM_PRODUCT.table, st.dim_product(raw))
-    fact = store.replace(st.FACT, st.fact_sales(raw, product))
+    fact = store.replace(st.FACT, st.fact_sales(raw, product, broadcast=st.fits_broadcast(product)))
     return store.replace(st.PROFIT_COST, st.dim_profit_cost(fact, product))
 
 
@@ -180,12 +180,12 @@ def fact_sales_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
     raw, inc = raw_sales(spark, sf_dir), raw_increment(spark, sf_dir)
     store = new_store(spark, "fact_sales_incremental")
     product = store.replace(st.DIM_PRODUCT.table, st.dim_product(raw))
-    store.replace(st.FACT, st.fact_sales(raw, product))
+    store.replace(st.FACT, st.fact_sales(raw, product, broadcast=st.fits_broadcast(product)))
     product = store.append(st.DIM_PRODUCT.table,
                            above_high_water_mark(st.dim_product(inc), product, st.DIM_PRODUCT.key))
     stored = store.read(st.FACT)
-    return store.append(st.FACT, above_high_water_mark(st.fact_sales(st.raw_input(inc), product), stored,
-                                                       st.FACT_KEY))
+    priced = st.fact_sales(st.raw_input(inc), product, broadcast=st.fits_broadcast(product))
+    return store.append(st.FACT, above_high_water_mark(priced, stored, st.FACT_KEY))
 
 
 def refresh_star_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -209,12 +209,13 @@ def fact_sales_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     raw, inc = raw_sales(spark, sf_dir), st.raw_input(raw_increment(spark, sf_dir))
     store = new_store(spark, "fact_sales_upsert")
     product = store.replace(st.DIM_PRODUCT.table, st.dim_product(raw))
-    store.replace(st.FACT, st.fact_sales(raw, product))
+    store.replace(st.FACT, st.fact_sales(raw, product, broadcast=st.fits_broadcast(product)))
     pmerge = upsert_by_key(product, st.dim_product(inc), st.DIM_PRODUCT.key)
     store.replace(st.rejected_table(st.DIM_PRODUCT.table),
                   pmerge.rejected.withColumn("rejected_key", F.col(st.DIM_PRODUCT.key)))
     product = store.replace_from_self(st.DIM_PRODUCT.table, pmerge.merged)
-    fmerge = upsert_by_key(store.read(st.FACT), st.fact_sales(inc, product), st.FACT_KEY)
+    fmerge = upsert_by_key(store.read(st.FACT), st.fact_sales(inc, product, broadcast=st.fits_broadcast(product)),
+                           st.FACT_KEY)
     store.replace(st.rejected_table(st.FACT), fmerge.rejected.withColumn("rejected_key", F.col(st.FACT_KEY)))
     return store.replace_from_self(st.FACT, fmerge.merged)
 

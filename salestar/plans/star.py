@@ -138,10 +138,30 @@ def project_sales(raw: DataFrame) -> DataFrame:
     return raw.select(*RAW_SALE_COLUMNS)
 
 
-def fact_sales(raw: DataFrame, product: DataFrame) -> DataFrame:
-    """Every sale priced with the product dimension (inner join on product_id)."""
+# Largest product dimension (rows) that is broadcast to every task of the pricing
+# join: three narrow columns, about 24 bytes a row, so 4 million rows stay near 100 MB.
+BROADCAST_PRODUCT_ROWS = 4_000_000
+
+
+def fits_broadcast(product: DataFrame, max_rows: int = BROADCAST_PRODUCT_ROWS) -> bool:
+    """True when the (stored) product dimension holds at most ``max_rows`` rows.
+
+    Counting a stored Parquet table reads only file metadata.
+    """
+    return product.limit(max_rows + 1).count() <= max_rows
+
+
+def fact_sales(raw: DataFrame, product: DataFrame, broadcast: bool = False) -> DataFrame:
+    """Every sale priced with the product dimension (inner join on product_id).
+
+    With ``broadcast`` (a size the caller has checked, see ``fits_broadcast``) the
+    prices are shipped to every task and the sales are never shuffled, so a house
+    product in a large share of all sales costs nothing extra.  Otherwise the join
+    is left to adaptive execution, which broadcasts after measuring the product
+    side or splits the skewed partitions of a sort-merge join.
+    """
     prices = product.select("product_id", "unit_cost", "unit_price")
-    priced = project_sales(raw).join(prices, "product_id", "inner")
+    priced = project_sales(raw).join(F.broadcast(prices) if broadcast else prices, "product_id", "inner")
     return priced.select(
         *RAW_SALE_COLUMNS,
         revenue("quantity", "unit_price").alias("total_revenue"),
@@ -279,7 +299,7 @@ def build_star(raw: DataFrame, store: TableStore) -> Star:
     run_concurrently([
         (lambda spec=spec: store.replace(spec.table, build_dimension(raw, spec))) for spec in DIMENSIONS])
     product = store.read(DIM_PRODUCT.table)
-    fact = store.replace(FACT, fact_sales(raw, product))
+    fact = store.replace(FACT, fact_sales(raw, product, broadcast=fits_broadcast(product)))
     store.replace(PROFIT_COST, dim_profit_cost(fact, product))
     return load_star(store)
 
@@ -307,7 +327,8 @@ def refresh_star(delta_raw: DataFrame, store: TableStore) -> Star:
     run_concurrently([(lambda spec=spec: append_dimension(spec)) for spec in DIMENSIONS])
     product = store.read(DIM_PRODUCT.table)
     stored_fact = store.read(FACT)
-    store.append(FACT, above_high_water_mark(fact_sales(delta_raw, product), stored_fact, FACT_KEY))
+    priced = fact_sales(delta_raw, product, broadcast=fits_broadcast(product))
+    store.append(FACT, above_high_water_mark(priced, stored_fact, FACT_KEY))
     store.replace(PROFIT_COST, dim_profit_cost(store.read(FACT), store.read(DIM_PRODUCT.table)))
     return load_star(store)
 
@@ -329,7 +350,8 @@ def upsert_star(delta_raw: DataFrame, store: TableStore) -> tuple[Star, DataFram
     for name in KEYED_TABLES:
         key = TABLE_KEYS[name]
         if name == FACT:
-            delta = fact_sales(delta_raw, store.read(DIM_PRODUCT.table))
+            product = store.read(DIM_PRODUCT.table)
+            delta = fact_sales(delta_raw, product, broadcast=fits_broadcast(product))
         else:
             delta = build_dimension(delta_raw, DIMENSION_BY_TABLE[name])
         merge = upsert_by_key(store.read(name), delta, key)
