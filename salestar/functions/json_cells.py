@@ -42,17 +42,17 @@ def parse_cell(cell: Column | str) -> Column:
 
 
 def json_int(value: Column | str, field: str) -> Column:
-    """``value:field::int``: rounds half away from zero, accepts numeric strings."""
+    """Integer field of a JSON object: numbers round half away from zero, numeric strings are read."""
     return F.try_variant_get(_col(value), _path(field), "decimal(38,0)").try_cast("bigint")
 
 
 def json_float(value: Column | str, field: str) -> Column:
-    """``value:field::float``: a 64-bit double, accepts numeric strings."""
+    """Double field of a JSON object (numbers or numeric strings), unrounded."""
     return F.try_variant_get(_col(value), _path(field), "double")
 
 
 def json_string(value: Column | str, field: str) -> Column:
-    """``value:field::string``: text unquoted; other JSON values as JSON text."""
+    """Text field of a JSON object: strings unquoted, any other JSON value as its JSON text."""
     return F.try_variant_get(_col(value), _path(field), "string")
 
 
