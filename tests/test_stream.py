@@ -52,3 +52,15 @@ def test_stream_matches_sequential_runs_and_survives_restart(spark, data_dir):
     before = snapshot(streamed)
     apply_deliveries(inc.where(F.col("batch_no") == batches[0]), streamed)
     assert snapshot(streamed) == before
+
+
+def test_incremental_rollup_equals_full_rebuild(spark, data_dir):
+    for folder in ("sf0.001", "sf0.01"):
+        sf = os.path.join(data_dir, folder)
+        raw, inc = read_table(spark, sf, "raw_sales"), read_table(spark, sf, "raw_sales_increment")
+        store = TableStore(spark, new_run_folder(spark, "rollup"))
+        st.build_star(raw, store)
+        for b in sorted(r[0] for r in inc.select("batch_no").distinct().collect()):
+            star = st.refresh_star(inc.where(F.col("batch_no") == b), store)
+            rebuilt = st.dim_profit_cost(star.fact, star.product)
+            assert approx_rows(star.profit_cost.collect()) == approx_rows(rebuilt.collect()), (folder, b)
