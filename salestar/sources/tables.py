@@ -12,11 +12,15 @@ the files about to be replaced.
 
 from __future__ import annotations
 
+import logging
 import posixpath
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 # Columns of the staged sales table, in load order.
 RAW_SALE_COLUMNS = [
     "sale_id", "quantity", "sale_date", "location_id", "customer_id", "product_id",
@@ -37,12 +41,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The shared folder the session names in ``spark.checkpoint.dir``."""
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
+    """The shared folder the session names in ``spark.checkpoint.dir``.
+
+    On a cluster the setting is required.  A local-mode session (one machine, so a
+    local folder is shared by all its executor threads) without it gets a fresh
+    scratch folder, which is then also its checkpoint folder.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    folder = tempfile.mkdtemp(prefix="salestar-")
+    log.warning("spark.checkpoint.dir is not set; using %s for this local session", folder)
+    spark.sparkContext.setCheckpointDir(folder)
     return folder
 
 
