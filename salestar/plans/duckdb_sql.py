@@ -658,3 +658,20 @@ SELECT measure, value,
             WHEN value < 0 THEN '- €' || format('{:,.2f}', round(abs(value), 2))
             ELSE ' €' || format('{:,.2f}', round(value, 2)) END AS label
 FROM v"""
+
+DISCOUNT_AND_SHIPPING_EXPOSURE_SQL = STAR_CTES + """
+, per AS (SELECT promotion_id, shipping_id, COUNT(*) AS sales,
+                 SUM(CAST(total_revenue AS DECIMAL(24,6))) AS revenue, SUM(CAST(total_profit AS DECIMAL(24,6))) AS profit
+          FROM fact_sales GROUP BY promotion_id, shipping_id),
+ship AS (SELECT shipping_id, AVG(cost) AS unit_shipping
+         FROM (SELECT DISTINCT shipping_id, cost FROM dim_shipping WHERE shipping_id IS NOT NULL) GROUP BY shipping_id),
+versions AS (SELECT DISTINCT promotion_id, promotion_name, discount_rate FROM dim_promotion),
+j AS (SELECT v.promotion_name, per.sales, per.revenue, per.profit,
+             CAST(CAST(per.revenue AS DOUBLE) * COALESCE(v.discount_rate, 0.0) AS DECIMAL(24,6)) AS discount,
+             CAST(per.sales * COALESCE(s.unit_shipping, 0.0) AS DECIMAL(24,6)) AS ship
+      FROM per LEFT JOIN ship s ON per.shipping_id = s.shipping_id
+               LEFT JOIN versions v ON per.promotion_id = v.promotion_id)
+SELECT promotion_name, CAST(SUM(sales) AS BIGINT) AS sales, CAST(SUM(revenue) AS DOUBLE) AS total_revenue,
+       CAST(SUM(discount) AS DOUBLE) AS discount_amount, CAST(SUM(ship) AS DOUBLE) AS shipping_cost,
+       CAST(SUM(profit) AS DOUBLE) AS total_profit, CAST(SUM(profit) - SUM(discount) - SUM(ship) AS DOUBLE) AS net_profit
+FROM j GROUP BY promotion_name"""

@@ -493,6 +493,11 @@ def profit_cost_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.profit_cost_reconciliation(star_of(spark, sf_dir))
 
 
+def discount_and_shipping_exposure(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Discounts and shipping costs per promotion, which the profit measure leaves out."""
+    return reports.discount_and_shipping_exposure(star_of(spark, sf_dir))
+
+
 def sales_overview_dashboard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All eight dashboard sheets under one (empty) filter state, as one long table."""
     return reports.sales_overview_long(reports.sales_overview(star_of(spark, sf_dir)))

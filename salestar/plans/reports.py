@@ -394,6 +394,39 @@ def profit_cost_reconciliation(star: Star) -> DataFrame:
         to_double(gap).alias("profit_gap"))
 
 
+def discount_and_shipping_exposure(star: Star, filters: Filters | None = None) -> DataFrame:
+    """Per promotion name: what the profit measure leaves out, and profit net of it.
+
+    Profit is list price minus unit cost; the promotion's discount and the shipping
+    cost are not in it.  Per label: sales (fact rows), total_revenue, discount_amount
+    (revenue times the promotion version's discount rate; a missing rate counts as
+    no discount), shipping_cost (one cost per sale: the average of the distinct
+    costs recorded for its shipping option, 0 if none), total_profit and
+    net_profit.  A sale counts once under each distinct (name, rate) version of its
+    promotion, and under a NULL name when it has none.
+    """
+    fact = filter_fact(star, filters)
+    per = fact.groupBy("promotion_id", "shipping_id").agg(
+        F.count(F.lit(1)).alias("sales"), exact_sum("total_revenue").alias("revenue"),
+        exact_sum("total_profit").alias("profit"))
+    shipping = star.shipping.where(F.col("shipping_id").isNotNull()).select("shipping_id", "cost").distinct() \
+        .groupBy("shipping_id").agg(F.avg("cost").alias("unit_shipping"))
+    versions = star.promotion.select("promotion_id", "promotion_name", "discount_rate").distinct()
+    joined = per.join(shipping, "shipping_id", "left").join(versions, "promotion_id", "left")
+    discount = F.col("revenue").cast("double") * F.coalesce(F.col("discount_rate"), F.lit(0.0))
+    ship = F.col("sales") * F.coalesce(F.col("unit_shipping"), F.lit(0.0))
+    out = joined.groupBy("promotion_name").agg(
+        F.sum("sales").cast("bigint").alias("sales"), F.sum("revenue").alias("revenue"),
+        F.sum(discount.cast("decimal(24,6)")).alias("discount"), F.sum(ship.cast("decimal(24,6)")).alias("ship"),
+        F.sum("profit").alias("profit"))
+    return order_by_measure(out.select(
+        "promotion_name", "sales", to_double("revenue").alias("total_revenue"),
+        to_double("discount").alias("discount_amount"), to_double("ship").alias("shipping_cost"),
+        to_double("profit").alias("total_profit"),
+        to_double(F.col("profit") - F.col("discount") - F.col("ship")).alias("net_profit")),
+        "net_profit", "promotion_name")
+
+
 # --- hierarchy and filter domains ---------------------------------------------
 
 def geo_drilldown(star: Star, filters: Filters | None = None) -> DataFrame:

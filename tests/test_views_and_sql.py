@@ -31,7 +31,7 @@ SQL_CHECKED = [
     "profit_trend_line",
     "profit_over_time",
     "saved_view_totals",
-    "saved_view_category_shares", "formatted_kpi_labels",
+    "saved_view_category_shares", "formatted_kpi_labels", "discount_and_shipping_exposure",
 ]
 # Jobs that write and refresh a stored star; checked the same way.
 SQL_CHECKED_STORED = [
