@@ -675,3 +675,83 @@ SELECT promotion_name, CAST(SUM(sales) AS BIGINT) AS sales, CAST(SUM(revenue) AS
        CAST(SUM(discount) AS DOUBLE) AS discount_amount, CAST(SUM(ship) AS DOUBLE) AS shipping_cost,
        CAST(SUM(profit) AS DOUBLE) AS total_profit, CAST(SUM(profit) - SUM(discount) - SUM(ship) AS DOUBLE) AS net_profit
 FROM j GROUP BY promotion_name"""
+
+# --- staging landed CSV lines -------------------------------------------------------
+
+_FIELD = '"(?:[^"]|"")*"|[^,"]*'
+_RAW_NAMES = ["sale_id", "quantity", "sale_date", "location_id", "customer_id", "product_id", "promotion_id",
+              "shipping_id", "review_id", "customer", "location", "product", "promotion", "review", "shipping",
+              "payment"]
+
+
+def _cell(i: int) -> str:
+    """Field i (1-based) of a well-formed line, unquoted; an empty unquoted field is NULL."""
+    f = f"fields[{i}]"
+    return (f"CASE WHEN {f} = '' THEN NULL WHEN starts_with({f}, '\"') "
+            f"THEN replace({f}[2:length({f}) - 1], '\"\"', '\"') ELSE {f} END")
+
+
+def _staged_int(i: int) -> str:
+    return f"CASE WHEN regexp_full_match(c{i}, '-?[0-9]+') THEN TRY_CAST(c{i} AS BIGINT) END"
+
+
+_STAGE_CTES = f"""
+, lz_data AS (
+    SELECT DISTINCT file_name, line_no, line FROM landing_lines WHERE line_no > 1 AND line <> ''
+),
+lz_shaped AS (
+    SELECT *, (length(line) - length(replace(line, '"', ''))) % 2 = 1 AS unbalanced,
+           regexp_full_match(line, '(?:{_FIELD})(?:,(?:{_FIELD})){{15}}') AS well_formed,
+           CASE WHEN regexp_full_match(line, '(?:{_FIELD})(?:,(?:{_FIELD})){{15}}')
+                THEN regexp_extract_all(',' || line, ',({_FIELD})', 1) END AS fields
+    FROM lz_data
+),
+lz_cells AS (
+    SELECT file_name, line_no, unbalanced, well_formed, {", ".join(f"{_cell(i)} AS c{i}" for i in range(1, 17))}
+    FROM lz_shaped
+),
+lz_typed AS (
+    SELECT *, {", ".join(f"{_staged_int(i)} AS t{i}" for i in (1, 2, 4, 5, 6, 7, 8, 9))},
+           CASE WHEN regexp_full_match(c3, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-5][0-9]:[0-5][0-9]')
+                THEN CAST(TRY_STRPTIME(c3, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) END AS t3
+    FROM lz_cells
+),
+lz_parsed AS (
+    SELECT *, NOT unbalanced AND well_formed
+              AND {" AND ".join(f"(c{i} IS NULL OR t{i} IS NOT NULL)" for i in (1, 2, 3, 4, 5, 6, 7, 8, 9))} AS accepted
+    FROM lz_typed
+),
+lz_staged AS (
+    SELECT file_name, line_no, {", ".join(f"t{i} AS {n}" for i, n in zip(range(1, 10), _RAW_NAMES))},
+           {", ".join(f"c{i} AS {n}" for i, n in zip(range(10, 17), _RAW_NAMES[9:]))}
+    FROM lz_parsed WHERE accepted
+)"""
+
+STAGE_SALES_FILES_SQL = "WITH lz_start AS (SELECT 1)" + _STAGE_CTES + "\nSELECT * FROM lz_staged"
+
+VALIDATE_STAGED_LOAD_SQL = "WITH lz_start AS (SELECT 1)" + _STAGE_CTES + """
+, stats AS (
+    SELECT p.file_name, COUNT(*) AS data_lines, COUNT(*) FILTER (WHERE accepted) AS loaded_rows,
+           SUM(CASE WHEN accepted THEN """ + " + ".join(
+    f"(CASE WHEN c{i} IS NOT NULL AND NOT json_valid(c{i}) THEN 1 ELSE 0 END)" for i in range(10, 17)) + """
+               ELSE 0 END) AS bad_nested_cells,
+           COUNT(*) FILTER (WHERE accepted AND c1 IS NULL) AS null_sale_ids
+    FROM lz_parsed p GROUP BY p.file_name
+),
+files AS (SELECT DISTINCT file_name FROM landing_lines)
+SELECT f.file_name, CAST(COALESCE(data_lines, 0) AS BIGINT) AS data_lines,
+       CAST(COALESCE(loaded_rows, 0) AS BIGINT) AS loaded_rows,
+       CAST(COALESCE(data_lines, 0) - COALESCE(loaded_rows, 0) AS BIGINT) AS rejected_lines,
+       CAST(COALESCE(bad_nested_cells, 0) AS BIGINT) AS bad_nested_cells,
+       CAST(COALESCE(null_sale_ids, 0) AS BIGINT) AS null_sale_ids,
+       COALESCE(data_lines, 0) - COALESCE(loaded_rows, 0) = 0 AND COALESCE(bad_nested_cells, 0) = 0
+           AND COALESCE(null_sale_ids, 0) = 0 AS passed
+FROM files f LEFT JOIN stats s ON f.file_name = s.file_name"""
+
+LANDING_TO_STAR_SQL = (
+    STAR_CTES + _STAGE_CTES
+    + ",\nstaged_raw AS (SELECT * EXCLUDE (file_name, line_no) FROM lz_staged),"
+    + _step("", "staged_raw", "lt_in_", "lt_")
+    + "," + _profit_cost("lt_dim_profit_cost", "lt_fact_sales", "lt_dim_product")
+    + "\n" + _counts("lt_")
+)

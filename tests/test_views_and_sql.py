@@ -35,6 +35,7 @@ SQL_CHECKED = [
 ]
 # Jobs that write and refresh a stored star; checked the same way.
 SQL_CHECKED_STORED = [
+    "stage_sales_files", "validate_staged_load", "landing_to_star",
     "build_star_full",
     "refresh_star_incremental",
     "dim_customer_incremental",
