@@ -376,8 +376,8 @@ def upsert_star(delta_raw: DataFrame, store: TableStore) -> tuple[Star, DataFram
     """
     delta_raw = raw_input(delta_raw)
     spark = delta_raw.sparkSession
-    counts = []
-    for name in KEYED_TABLES:
+
+    def merge_table(name: str) -> int:
         key = TABLE_KEYS[name]
         if name == FACT:
             product = store.read(DIM_PRODUCT.table)
@@ -387,7 +387,13 @@ def upsert_star(delta_raw: DataFrame, store: TableStore) -> tuple[Star, DataFram
         merge = upsert_by_key(store.read(name), delta, key)
         rejected = store.replace(rejected_table(name), merge.rejected.withColumn("rejected_key", F.col(key)))
         store.replace_from_self(name, merge.merged)
-        counts.append((name, rejected.agg(F.count_distinct("rejected_key")).first()[0]))
+        return rejected.agg(F.count_distinct("rejected_key")).first()[0]
+
+    # The dimension merges are independent; the fact is priced against the merged
+    # product dimension, so it waits for them.
+    dimensions = [d.table for d in DIMENSIONS]
+    merged = run_concurrently([(lambda name=name: merge_table(name)) for name in dimensions])
+    counts = list(zip(dimensions, merged)) + [(FACT, merge_table(FACT))]
     store.replace(PROFIT_COST, dim_profit_cost(store.read(FACT), store.read(DIM_PRODUCT.table)))
     counts.append((PROFIT_COST, 0))
     rejected_counts = spark.createDataFrame(counts, "table_name string, rejected_keys bigint")

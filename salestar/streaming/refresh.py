@@ -3,7 +3,7 @@
 Deliveries are Parquet files in a folder.  The stream reads at most one file per
 micro-batch and, inside ``foreachBatch``, applies each delivery (``batch_no``) in
 ascending order as one incremental refresh: dimensions, then the fact, then the
-rollup rebuilt in full.  Progress is checkpointed per micro-batch in the given
+per-product rollup updated from the appended fact rows.  Progress is checkpointed per micro-batch in the given
 checkpoint folder, so a stopped job resumes with the next unprocessed files.
 
 Replaying a micro-batch is harmless: every table only takes keys above its stored
