@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salestar.sources.tables import shared_folder
+from salestar.sources.tables import new_run_folder, shared_folder
 
 BROADCAST_ROWS = 200_000
 
@@ -33,3 +33,25 @@ def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
 def unit_interval(*columns: Column | str) -> Column:
     """A number strictly between 0 and 1 that depends only on the values of the columns."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11).cast("double") * F.lit(2.0 ** -53) + F.lit(2.0 ** -54)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a table in a new folder beside the checkpoints and read it back."""
+    path = new_run_folder(df.sparkSession, "llm")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def marked_rows(rows: DataFrame, wanted: DataFrame, keys: list[str], bits: int = 1 << 23) -> DataFrame:
+    """The rows that may have a partner in ``wanted``, found without a shuffle.
+
+    Every key of ``wanted`` sets one bit of a bitmap of fixed size, which is broadcast. All rows with a partner stay,
+    and a share of the others that grows with the number of keys, so a join must follow. It spares wide rows the way.
+    """
+    place = F.pmod(F.xxhash64(*keys), F.lit(bits))
+    bitmap = (wanted.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket"))
+              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bitmap")))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bitmap", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (rows.join(F.broadcast(bitmap), F.bitmap_bucket_number(place) == F.col("bucket"))
+            .filter(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*[rows[c] for c in rows.columns]))

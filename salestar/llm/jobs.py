@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salestar.llm import sentencepiece_codec, source_mixing
+from salestar.llm import repeated_substrings, sentencepiece_codec, source_mixing
 from salestar.sources.tables import read_table
 
 MODEL_NAME = "piece_bpe_32k.model"
@@ -31,3 +31,8 @@ def encoded_documents(spark: SparkSession, folder: str, tokenizer_dir: str | Non
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus with its sources brought towards equal shares, as large as before, in shuffled order."""
     return source_mixing.mix(read_table(spark, folder, "documents"), copy_number="copy_number")
+
+
+def documents_without_repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats within the corpus in strings of 200 bytes, and a digest of the rest."""
+    return repeated_substrings.removal_summary(read_table(spark, folder, "documents"))
