@@ -10,8 +10,8 @@ Equal windows choose equal representatives, so a window whose representative is
 2. A run whose whole bytes occur again is repeated throughout, as in copied passages.
 3. What is left are the borders of repeated passages. There each window is ranked by its full length.
 
-Ranks are counted with map-side aggregation and looked up by a join on the rank, which Spark can split when one
-passage fills a large part of the corpus. Texts are shuffled only for documents that a fixed-size bitmap marks.
+Ranks are counted with map-side aggregation and stored, then looked up by a plain join on the rank, which Spark can
+split when one passage fills a large part of the corpus. Texts are shuffled only for documents that a fixed-size bitmap marks.
 """
 
 from __future__ import annotations
@@ -125,7 +125,7 @@ def repeated_windows(docs: DataFrame, length: int = 200, doc_id: str = "doc_id",
     runs = texts.mapInArrow(_runs(length), RUN)
     counted = runs.groupBy("rank").agg(F.count(F.lit(1)).alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"))
     copied = F.col("low") == F.col("high")
-    found = stored(runs.join(counted.filter("n > 1"), "rank").select(
+    found = stored(runs.join(stored(counted.filter("n > 1")), "rank").select(
         *KEY, "start", "windows", F.when(~copied, F.col("rank")).alias("rank"), F.when(~copied, F.col("whole")).alias("whole")))
 
     mixed = found.filter("rank IS NOT NULL")
@@ -136,7 +136,7 @@ def repeated_windows(docs: DataFrame, length: int = 200, doc_id: str = "doc_id",
     spans = stored(spans)
     windows = (marked_rows(texts, spans, KEY).dropDuplicates(KEY).join(spans, KEY)
                .mapInArrow(_windows(length), "rank long, doc long, doc_check int, start int, weight int"))
-    again = windows.groupBy("rank").agg(F.sum("weight").alias("n")).filter("n > 1").select("rank")
+    again = stored(windows.groupBy("rank").agg(F.sum("weight").alias("n")).filter("n > 1").select("rank"))
     borders = windows.filter("weight = 1").join(again, "rank").select(*KEY, "start", F.lit(1).alias("windows"))
 
     whole_runs = mixed.join(kinds.filter("n > 1").select("rank", "whole"), ["rank", "whole"])
