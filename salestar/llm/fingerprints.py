@@ -39,13 +39,13 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Ranges:
-    """Fingerprints of byte ranges of one block of bytes."""
+    """Fingerprints of ranges of one sequence of 64-bit codes, such as those of bytes or words."""
 
-    def __init__(self, data: np.ndarray):
-        size = 1 << max(16, int(len(data)).bit_length())
+    def __init__(self, codes: np.ndarray):
+        size = 1 << max(16, int(len(codes)).bit_length())
         powers, self._inverse = _powers(size)
-        self._sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(BYTE_CODES[data] * powers[:len(data)], out=self._sums[1:])
+        self._sums = np.zeros(len(codes) + 1, dtype=np.uint64)
+        np.cumsum(codes * powers[:len(codes)], out=self._sums[1:])
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Fingerprints of the ranges from each start to each end (exclusive)."""
@@ -79,3 +79,31 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str, size: int = CHUNK_BYT
             stop = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+
+
+class Words:
+    """The words of a block of texts: bytes without white space between them, never reaching over a text's end."""
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+        inside = np.concatenate([data > 32, [False]])
+        before = np.concatenate([[False], inside[:-1]])
+        edges = offsets[offsets < len(data)]
+        before[edges] = False
+        after = inside[1:].copy()
+        after[edges[edges > 0] - 1] = False
+        self.starts = np.flatnonzero(inside & ~before)
+        self.ends = np.flatnonzero(inside[:-1] & ~after) + 1
+        self.rows = np.searchsorted(offsets, self.starts, side="right") - 1
+        self.codes = Ranges(BYTE_CODES[data]).of(self.starts, self.ends)
+
+    def shingles(self, words: int) -> tuple[np.ndarray, np.ndarray]:
+        """Fingerprints of all runs of so many words, and their rows. A shorter text is one shingle as a whole."""
+        if not len(self.rows):
+            return self.codes, self.rows
+        first = np.flatnonzero(np.concatenate([[True], self.rows[1:] != self.rows[:-1]]))
+        last = np.append(first[1:], len(self.rows))
+        end = np.repeat(last, last - first)
+        start = np.arange(len(self.rows))
+        kept = (start + words <= end) | np.isin(start, first)
+        start = start[kept]
+        return Ranges(self.codes).of(start, np.minimum(start + words, end[kept])), self.rows[start]

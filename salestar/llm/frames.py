@@ -42,16 +42,24 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def marked_rows(rows: DataFrame, wanted: DataFrame, keys: list[str], bits: int = 1 << 23) -> DataFrame:
-    """The rows that may have a partner in ``wanted``, found without a shuffle.
+def marked(rows: DataFrame, wanted: DataFrame, keys: list[str], mark: str, bits: int = 1 << 23) -> DataFrame:
+    """Add a boolean column ``mark`` that is true for every row that has a partner in ``wanted``, without a shuffle.
 
-    Every key of ``wanted`` sets one bit of a bitmap of fixed size, which is broadcast. All rows with a partner stay,
-    and a share of the others that grows with the number of keys, so a join must follow. It spares wide rows the way.
+    Every key of ``wanted`` sets one bit of a bitmap of fixed size, which is broadcast. Some rows without a partner are
+    marked too, the more the more keys there are, so a join must follow. It spares the other rows the way.
     """
     place = F.pmod(F.xxhash64(*keys), F.lit(bits))
-    bitmap = (wanted.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket"))
-              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bitmap")))
+    bucket, bitmap = fresh(rows, "bucket"), fresh(rows, "bitmap")
+    bitmaps = (wanted.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias(bucket))
+               .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias(bitmap)))
     bit = F.bitmap_bit_position(place)
-    byte = F.conv(F.hex(F.substring("bitmap", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return (rows.join(F.broadcast(bitmap), F.bitmap_bucket_number(place) == F.col("bucket"))
-            .filter(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*[rows[c] for c in rows.columns]))
+    byte = F.conv(F.hex(F.substring(bitmap, (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
+    return (rows.join(F.broadcast(bitmaps), F.bitmap_bucket_number(place) == F.col(bucket), "left")
+            .select(*[rows[c] for c in rows.columns], found.alias(mark)))
+
+
+def marked_rows(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows that ``marked`` marks."""
+    mark = fresh(rows, "mark")
+    return marked(rows, wanted, keys, mark).filter(mark).drop(mark)

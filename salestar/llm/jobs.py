@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salestar.llm import repeated_substrings, sentencepiece_codec, source_mixing
+from salestar.llm import repeated_substrings, sentence_spans, sentencepiece_codec, source_mixing
 from salestar.sources.tables import read_table
 
 MODEL_NAME = "piece_bpe_32k.model"
@@ -36,3 +36,9 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats within the corpus in strings of 200 bytes, and a digest of the rest."""
     return repeated_substrings.removal_summary(read_table(spark, folder, "documents"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of several sentences that an earlier document has."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return sentence_spans.remove_repeated_spans(docs)

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salestar.llm.fingerprints import CHUNK_BYTES, Ranges, chunks, text_bytes
+from salestar.llm.fingerprints import BYTE_CODES, CHUNK_BYTES, Ranges, chunks, text_bytes
 from salestar.llm.frames import marked_rows, stored
 
 POSITION_BITS = 27
@@ -68,7 +68,7 @@ def _runs(length: int):
             count = len(data) - length + 1
             if count < 1:
                 continue
-            ranges = Ranges(data)
+            ranges = Ranges(BYTE_CODES[data])
             ranks = ranges.sliding(half)
             order = (ranks & ~mask) | np.arange(len(ranks), dtype=np.uint64)  # equal ranks: the leftmost
             chosen = (_smallest(order, length - half + 1)[:count] & mask).astype(np.int64)
@@ -105,7 +105,7 @@ def _windows(length: int):
                 first, windows, weight = (spans.field(n).to_numpy() for n in range(3))
                 at = np.repeat(first - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
                 low = int(at.min())
-                ranges = Ranges(data[low:int(at.max()) + length])
+                ranges = Ranges(BYTE_CODES[data[low:int(at.max()) + length]])
                 ranks = ranges.of(at - low, at - low + length)
                 repeated = [pa.array(np.full(len(at), one.column(name)[0].as_py())).cast(one.column(name).type)
                             for name in KEY]
