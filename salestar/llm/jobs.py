@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salestar.llm import repeated_substrings, sentence_spans, sentencepiece_codec, source_mixing
+from salestar.llm import near_duplicates, repeated_substrings, sentence_spans, sentencepiece_codec, source_mixing
 from salestar.sources.tables import read_table
 
 MODEL_NAME = "piece_bpe_32k.model"
@@ -42,3 +42,9 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
     """Every document without the passages of several sentences that an earlier document has."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return sentence_spans.remove_repeated_spans(docs)
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate class of every document, named by the smallest document id in it, and its size."""
+    classes = near_duplicates.label_classes(read_table(spark, folder, "documents"))
+    return classes.select("doc_id", "class_id", "class_size")
