@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salestar.llm import near_duplicates, repeated_substrings, sentence_spans, sentencepiece_codec, source_mixing
+from salestar.llm import (curve_neighbours, near_duplicates, repeated_substrings, sentence_spans, sentencepiece_codec,
+                          source_mixing, top_products)
 from salestar.sources.tables import read_table
 
 MODEL_NAME = "piece_bpe_32k.model"
@@ -48,3 +49,14 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document, named by the smallest document id in it, and its size."""
     classes = near_duplicates.label_classes(read_table(spark, folder, "documents"))
     return classes.select("doc_id", "class_id", "class_size")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 nearest other vectors of every hundredth embedding."""
+    return curve_neighbours.search(read_table(spark, folder, "embeddings"), "id % 100 = 0")
+
+
+def largest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 largest integer inner products of every hundredth embedding with the other ones."""
+    vectors = read_table(spark, folder, "embeddings")
+    return top_products.search(vectors, vectors.filter("vec_id % 100 = 0"))
