@@ -67,6 +67,13 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def lower_bytes(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with the capitals of ASCII and Latin-1 in lower case."""
+    capital = (data >= 65) & (data <= 90)
+    capital[1:] |= (data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[1:] != 0x97)
+    return data + capital.astype(np.uint8) * np.uint8(32)
+
+
 def chunks(batches: Iterator[pa.RecordBatch], column: str, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of one hold about ``size`` bytes at most, or a single row; bounds memory."""
     for batch in batches:
@@ -82,10 +89,13 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str, size: int = CHUNK_BYT
 
 
 class Words:
-    """The words of a block of texts: bytes without white space between them, never reaching over a text's end."""
+    """The words of a block of texts, never reaching over a text's end.
+
+    A word is a run of bytes other than white space, or of the bytes that ``inside`` marks.
+    """
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray):
-        inside = np.concatenate([data > 32, [False]])
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, inside: np.ndarray | None = None):
+        inside = np.concatenate([data > 32 if inside is None else inside, [False]])
         before = np.concatenate([[False], inside[:-1]])
         edges = offsets[offsets < len(data)]
         before[edges] = False

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salestar.llm import (curve_neighbours, near_duplicates, repeated_substrings, sentence_spans, sentencepiece_codec,
-                          source_mixing, top_products)
+from salestar.llm import (curve_neighbours, near_duplicates, passage_quality, personal_data, repeated_substrings,
+                          sentence_spans, sentencepiece_codec, source_mixing, top_products, toxicity)
 from salestar.sources.tables import read_table
 
 MODEL_NAME = "piece_bpe_32k.model"
@@ -60,3 +60,41 @@ def largest_products(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 largest integer inner products of every hundredth embedding with the other ones."""
     vectors = read_table(spark, folder, "embeddings")
     return top_products.search(vectors, vectors.filter("vec_id % 100 = 0"))
+
+
+def _counted(spans: str, kind: str) -> Column:
+    return F.size(F.filter(F.split(spans, ","), lambda span: span.startswith(kind + ":"))).cast("long")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds e-mail and IP addresses, card and phone numbers."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = personal_data.find(docs, personal_data.train(docs))
+    return found.select("doc_id", *[_counted("certain", kind).alias(f"n_{kind}") for kind in personal_data.KINDS],
+                        _hex(F.col("certain")).alias("base_sha256"), "spans")
+
+
+def _held_out(folds: int, fold: int) -> Column:
+    """Documents kept from training: those whose id falls in one fold of its CRC-32."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(False))
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> passage_quality.Attention:
+    """A quality model trained on the labelled documents that are not held out."""
+    known = labels.filter(~_held_out(5, 0)).select("doc_id", F.col("quality").alias("label"))
+    return passage_quality.train(docs.select("doc_id", "text").join(known, "doc_id"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of every document, and whether it is good enough to keep."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    scored = passage_quality.score(docs, quality_model(docs, read_table(spark, folder, "labels")))
+    return scored.select("doc_id", _held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity score of every document, and whether it counts as toxic."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    known = read_table(spark, folder, "labels").filter(~_held_out(3, 1)).select("doc_id", F.col("toxic").alias("label"))
+    scored = toxicity.ToxicityModel(docs.join(known, "doc_id")).score(docs)
+    return scored.select("doc_id", _held_out(3, 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
