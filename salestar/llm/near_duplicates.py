@@ -6,9 +6,9 @@ shingle that arrives first. Two signatures agree in a component with the probabi
 documents. Arrivals are only drawn until every component is filled, so long documents cost little more than short ones.
 
 Bands of components give candidates, and candidates are compared exactly. Within a bucket every document is compared
-with one pivot, the most connected of them, which settles groups of copies however large. Buckets that also hold
-documents unlike their pivot are compared in blocks by short sketches of the signatures, and only pairs that look alike
-become rows. Equal texts count once throughout.
+with one pivot, the most connected of them, which settles groups of copies however large. Buckets that still hold documents
+of several groups are compared in blocks by short sketches of the signatures, and only pairs of different groups that
+look alike become rows. Equal texts count once throughout.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ SIMILARITY = 0.8
 BANDS = 30
 BAND_SIZE = 6
 BLOCK = 1000
-SKETCH_SLACK = 0.25  # over seven standard errors of a similarity estimated from a sketch
+SKETCH_SLACK = 0.15  # five standard errors of a similarity estimated from a sketch
 ITEM = "struct<high:bigint,low:int>"
 
 
@@ -87,15 +87,17 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _look_alike(least: float):
-    """Pairs of one block whose sketches agree in this share of components and that are not both linked to the pivot."""
+    """Pairs of one block from different groups whose sketches agree in this share of components."""
 
     def run(table: pa.Table) -> pa.Table:
         sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(table.num_rows, -1)
-        unlike = table.column("unlike").to_numpy()
+        groups = table.column("component").to_numpy()
+        names, counts = np.unique(groups, return_counts=True)
+        unlike = groups != names[np.argmax(counts)]  # within the largest group there is nothing to compare
         left, right = [], []
         for row in np.flatnonzero(unlike):
             near = (sketches == sketches[row]).mean(axis=1) >= least
-            near[row] = False
+            near &= groups != groups[row]
             near[:row] &= ~unlike[:row]  # listed already
             found = np.flatnonzero(near)
             left.append(np.full(len(found), row))
@@ -156,16 +158,14 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, text: str
                     .select("bucket", F.col("top.item").alias("pivot")))
     tried = shared.join(pivots, "bucket")
     links = stored(_verified(_ordered(tried.filter("item != pivot")), texts, similarity))
-    known = links.select(F.col("a").alias("item"), F.col("b").alias("pivot")).unionAll(
-        links.select(F.col("b").alias("item"), F.col("a").alias("pivot"))).withColumn("linked", F.lit(True))
-    judged = stored(tried.join(known, ["item", "pivot"], "left").select(
-        "bucket", "item", "n", (F.col("linked").isNull() & (F.col("item") != F.col("pivot"))).alias("unlike")))
-
-    mixed = judged.join(stored(judged.filter("unlike").select("bucket").distinct()), "bucket").filter("n > 2")
+    groups = stored(components(links))
+    grouped = stored(shared.join(groups, "item", "left").select("bucket", "item", "n", F.xxhash64(F.coalesce("component", "item")).alias("component")))
+    several = stored(grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                     .filter("low != high").select("bucket"))
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     own = F.pmod(F.hash("item"), blocks)
-    blocked = (mixed.join(signed.select("item", "sketch"), "item")
-               .select("bucket", "item", "unlike", "sketch", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("with"))
+    blocked = (grouped.join(several, "bucket").join(signed.select("item", "sketch"), "item")
+               .select("bucket", "item", "component", "sketch", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("with"))
                .groupBy("bucket", F.least("own", "with").alias("one"), F.greatest("own", "with").alias("two")))
     alike = blocked.applyInArrow(_look_alike(similarity - SKETCH_SLACK), f"item {ITEM}, pivot {ITEM}")
     rest = _ordered(alike).join(links, ["a", "b"], "left_anti")
