@@ -25,7 +25,7 @@ from salestar.operators.quality import duplicate_keys as find_duplicate_keys
 from salestar.operators.quality import null_key_rows as count_null_key_rows
 from salestar.plans import reports, star as st, views
 from salestar.sources import landing
-from salestar.sources.tables import RAW_NESTED_COLUMNS, TableStore, new_run_folder, read_table
+from salestar.sources.tables import RAW_NESTED_COLUMNS, TableStore, new_run_folder, read_table, table_path
 from salestar.streaming import refresh as stream
 
 RAW = "raw_sales"
@@ -531,21 +531,27 @@ def landing_to_star(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stage new landing files, check them, and refresh the stored star with the accepted rows."""
     store = stored_star(spark, sf_dir, "landing_to_star")
     staging = landing.StagingArea(spark, store.path("_staging"))
-    result = staging.stage(read_table(spark, sf_dir, LANDING))
-    return st.table_counts(st.refresh_star(result.accepted, store))
+    staging.stage(read_table(spark, sf_dir, LANDING))
+    # All staged rows: those that an interrupted run staged but did not apply are still above the marks.
+    return st.table_counts(st.refresh_star(staging.staged(), store))
+
+
+def _pattern(sf_dir: str, name: str) -> str:
+    """A pattern that matches a table alone, be it one file or a folder; a stream takes no plain path of a file."""
+    return table_path(sf_dir, name)[:-1] + "[t]"
 
 
 def refresh_star_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the stored star current from the deliveries read as a stream."""
     store = stored_star(spark, sf_dir, "refresh_star_stream")
-    stream.refresh_star_stream(spark, sf_dir, f"{INCREMENT}.parquet", store, store.path("_stream_checkpoint"))
+    stream.refresh_star_stream(spark, _pattern(sf_dir, INCREMENT), store, store.path("_stream_checkpoint"))
     return st.table_counts(st.load_star(store))
 
 
 def stream_profit_by_category(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Profit by category, republished after every streamed delivery."""
     store = stored_star(spark, sf_dir, "stream_profit_by_category")
-    stream.refresh_star_stream(spark, sf_dir, f"{INCREMENT}.parquet", store, store.path("_stream_checkpoint"),
+    stream.refresh_star_stream(spark, _pattern(sf_dir, INCREMENT), store, store.path("_stream_checkpoint"),
                                publish=stream.publish_profit_by_category)
     return store.read(stream.PUBLISHED_PROFIT_BY_CATEGORY)
 

@@ -180,22 +180,6 @@ def dim_profit_cost(fact: DataFrame, product: DataFrame) -> DataFrame:
     return price_units(quantity_by_product(fact), product)
 
 
-def updated_profit_cost(previous: DataFrame, appended: DataFrame, product: DataFrame) -> DataFrame:
-    """``dim_profit_cost`` after fact rows were appended, without rescanning the fact.
-
-    Every stored fact row's product is in the stored rollup (the fact is an inner
-    join with the products), and each rollup row of a product carries that
-    product's full unit total, so the new totals are the stored totals plus the
-    appended rows' units (NULL only when both are NULL).
-    """
-    old = previous.groupBy("product_id").agg(F.max("total_quantity").alias("_old"))
-    new = quantity_by_product(appended).withColumnRenamed("total_quantity", "_new")
-    both = old.join(new, "product_id", "full")
-    units = F.when(F.col("_old").isNull() & F.col("_new").isNull(), F.lit(None).cast("bigint")).otherwise(
-        F.coalesce(F.col("_old"), F.lit(0)) + F.coalesce(F.col("_new"), F.lit(0)))
-    return price_units(both.select("product_id", units.alias("total_quantity")), product)
-
-
 def price_units(units: DataFrame, product: DataFrame) -> DataFrame:
     """Units per product priced with every version of the product."""
     prices = product.select("product_id", "unit_cost", "unit_price")
@@ -337,9 +321,8 @@ def refresh_star(delta_raw: DataFrame, store: TableStore) -> Star:
     """Incremental run: append rows above each table's stored maximum key.
 
     Dimensions go first, so new sales are priced against the refreshed product
-    dimension; stored rows never change.  The rollup ends up exactly as a full
-    rebuild over the refreshed fact would make it, but is updated from the appended
-    rows and the stored rollup, so a refresh never rescans the whole fact.
+    dimension; stored rows never change.  The rollup is rebuilt from the stored fact,
+    so that it is right again after a refresh that was stopped halfway.
     """
     delta_raw = raw_input(delta_raw)
 
@@ -355,11 +338,7 @@ def refresh_star(delta_raw: DataFrame, store: TableStore) -> Star:
     key = F.col(FACT_KEY)
     priced = fact_sales(delta_raw, product, broadcast=fits_broadcast(product))
     store.append(FACT, priced.where(key.isNotNull() & (F.lit(True) if mark is None else key > F.lit(mark))))
-    if mark is None or not store.exists(PROFIT_COST):
-        store.replace(PROFIT_COST, dim_profit_cost(store.read(FACT), product))
-    else:
-        appended = store.read(FACT).where(key > F.lit(mark))
-        store.replace_from_self(PROFIT_COST, updated_profit_cost(store.read(PROFIT_COST), appended, product))
+    store.replace(PROFIT_COST, dim_profit_cost(store.read(FACT), product))
     return load_star(store)
 
 

@@ -17,6 +17,7 @@ import posixpath
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
@@ -63,6 +64,16 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return posixpath.join(shared_folder(spark).rstrip("/"), "salestar", f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing is stored there; other read errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 class TableStore:
     """A folder of Parquet tables, addressed by name."""
 
@@ -74,11 +85,7 @@ class TableStore:
         return posixpath.join(self.root, name)
 
     def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-            return True
-        except Exception:
-            return False
+        return read_if_present(self.spark, self.path(name)) is not None
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))

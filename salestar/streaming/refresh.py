@@ -1,9 +1,9 @@
 """Keep a stored star current from deliveries read as a Structured Streaming source.
 
-Deliveries are Parquet files in a folder.  The stream reads at most one file per
-micro-batch and, inside ``foreachBatch``, applies each delivery (``batch_no``) in
-ascending order as one incremental refresh: dimensions, then the fact, then the
-per-product rollup updated from the appended fact rows.  Progress is checkpointed per micro-batch in the given
+Deliveries are Parquet files in a folder, one or several for each delivery.  A
+micro-batch takes all files that have arrived, so a delivery is never split between
+two.  Inside ``foreachBatch`` each delivery (``batch_no``) is applied in ascending
+order as one incremental refresh: dimensions, then the fact, then the per-product rollup.  Progress is checkpointed per micro-batch in the given
 checkpoint folder, so a stopped job resumes with the next unprocessed files.
 
 Replaying a micro-batch is harmless: every table only takes keys above its stored
@@ -50,17 +50,16 @@ def apply_deliveries(batch: DataFrame, store: TableStore, batch_column: str = "b
         batch.unpersist()
 
 
-def refresh_star_stream(spark: SparkSession, source_dir: str, file_glob: str | None, store: TableStore,
-                        checkpoint: str, publish: Callable[[TableStore], None] | None = None,
-                        batch_column: str = "batch_no") -> None:
-    """Run the stream until every delivery that has arrived is applied."""
-    reader = spark.readStream.option("maxFilesPerTrigger", 1)
-    sample = spark.read
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-        sample = sample.option("pathGlobFilter", file_glob)
-    schema = sample.parquet(source_dir).schema
-    deliveries = reader.schema(schema).parquet(source_dir)
+def refresh_star_stream(spark: SparkSession, source: str, store: TableStore, checkpoint: str,
+                        publish: Callable[[TableStore], None] | None = None, batch_column: str = "batch_no") -> None:
+    """Run the stream until every delivery that has arrived is applied.
+
+    ``source`` is a folder of Parquet files or a pattern that matches files or folders.  With ``publish`` the report
+    is published once before the first delivery.
+    """
+    deliveries = spark.readStream.schema(spark.read.parquet(source).schema).parquet(source)
+    if publish is not None:
+        publish(store)
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         apply_deliveries(df, store, batch_column, publish)

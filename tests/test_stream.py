@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import approx_rows
@@ -39,10 +40,10 @@ def test_stream_matches_sequential_runs_and_survives_restart(spark, data_dir):
     # Deliveries arrive as files; the stream is stopped after the first half and restarted.
     for b in batches[:half]:
         inc.where(F.col("batch_no") == b).coalesce(1).write.parquet(os.path.join(landing, f"batch={b:04d}"))
-    refresh_star_stream(spark, landing, None, streamed, checkpoint, publish=publish_profit_by_category)
+    refresh_star_stream(spark, landing, streamed, checkpoint, publish=publish_profit_by_category)
     for b in batches[half:]:
         inc.where(F.col("batch_no") == b).coalesce(1).write.parquet(os.path.join(landing, f"batch={b:04d}"))
-    refresh_star_stream(spark, landing, None, streamed, checkpoint, publish=publish_profit_by_category)
+    refresh_star_stream(spark, landing, streamed, checkpoint, publish=publish_profit_by_category)
     assert snapshot(streamed) == snapshot(expected)
 
     published = streamed.read("published_profit_by_category").collect()
@@ -64,3 +65,30 @@ def test_incremental_rollup_equals_full_rebuild(spark, data_dir):
             star = st.refresh_star(inc.where(F.col("batch_no") == b), store)
             rebuilt = st.dim_profit_cost(star.fact, star.product)
             assert approx_rows(star.profit_cost.collect()) == approx_rows(rebuilt.collect()), (folder, b)
+
+
+def test_layout_of_a_delivery_does_not_matter(spark, data_dir):
+    """One file, a folder of mixed files and the order of files give the same star."""
+    sf = os.path.join(data_dir, "sf0.001")
+    raw, inc = read_table(spark, sf, "raw_sales"), read_table(spark, sf, "raw_sales_increment")
+    found = []
+    for files in (1, 4):
+        store = TableStore(spark, new_run_folder(spark, "layout"))
+        st.build_star(raw, store)
+        inc.repartition(files).write.parquet(store.path("_deliveries"))
+        refresh_star_stream(spark, store.path("_deliveries"), store, store.path("_checkpoint"))
+        found.append(snapshot(store))
+    assert found[0] == found[1]
+
+
+def test_rollup_is_right_after_a_stopped_refresh(spark, data_dir, monkeypatch):
+    sf = os.path.join(data_dir, "sf0.001")
+    raw, inc = read_table(spark, sf, "raw_sales"), read_table(spark, sf, "raw_sales_increment")
+    store = TableStore(spark, new_run_folder(spark, "stopped"))
+    st.build_star(raw, store)
+    with monkeypatch.context() as patch:
+        patch.setattr(TableStore, "replace", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            st.refresh_star(inc, store)  # the fact is appended, the rollup is not written
+    star = st.refresh_star(inc, store)
+    assert approx_rows(star.profit_cost.collect()) == approx_rows(st.dim_profit_cost(star.fact, star.product).collect())
