@@ -7,8 +7,8 @@ documents. Arrivals are only drawn until every component is filled, so long docu
 
 Bands of components give candidates, and candidates are compared exactly. Within a bucket every document is compared
 with one pivot, the most connected of them, which settles groups of copies however large. Buckets that still hold documents
-of several groups are compared in blocks by short sketches of the signatures, and only pairs of different groups that
-look alike become rows. Equal texts count once throughout.
+of several groups are compared in blocks, and only links that join two groups become rows. Equal texts count once
+throughout.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ SIMILARITY = 0.8
 BANDS = 30
 BAND_SIZE = 6
 BLOCK = 1000
+BLOCK_SHINGLES = 4_000_000
 SKETCH_SLACK = 0.15  # five standard errors of a similarity estimated from a sketch
 ITEM = "struct<high:bigint,low:int>"
 
@@ -82,62 +83,77 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buckets = pa.ListArray.from_arrays(pa.array(np.arange(len(full) + 1) * BANDS, pa.int32()),
                                            pa.array(bucket[full].ravel().view(np.int64)))
         yield pa.RecordBatch.from_arrays([batch.column("item").take(pa.array(full)), buckets,
-                                          pa.array([sketch[row].tobytes() for row in full], pa.binary())],
-                                         ["item", "buckets", "sketch"])
+                                          pa.array([sketch[row].tobytes() for row in full], pa.binary()),
+                                          pa.array(np.bincount(rows)[full])], ["item", "buckets", "sketch", "size"])
 
 
-def _look_alike(least: float):
-    """Pairs of one block from different groups whose sketches agree in this share of components."""
-
-    def run(table: pa.Table) -> pa.Table:
-        sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(table.num_rows, -1)
-        groups = table.column("component").to_numpy()
-        names, counts = np.unique(groups, return_counts=True)
-        unlike = groups != names[np.argmax(counts)]  # within the largest group there is nothing to compare
-        left, right = [], []
-        for row in np.flatnonzero(unlike):
-            near = (sketches == sketches[row]).mean(axis=1) >= least
-            near &= groups != groups[row]
-            near[:row] &= ~unlike[:row]  # listed already
-            found = np.flatnonzero(near)
-            left.append(np.full(len(found), row))
-            right.append(found)
-        items = table.column("item").combine_chunks()
-        pick = lambda rows: items.take(pa.array(np.concatenate([np.zeros(0, np.int64), *rows]).astype(np.int64)))
-        return pa.table({"item": pick(left), "pivot": pick(right)})
-
-    return run
+def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The set of shingles of each text, as sorted 32-bit codes in one binary value."""
+    for batch in chunks(batches, "text"):
+        codes, rows = Words(*text_bytes(batch.column("text"))).shingles(SHINGLE_WORDS)
+        keys = np.unique(rows.astype(np.uint64) << np.uint64(32) | codes >> np.uint64(32))
+        ends = np.searchsorted(keys >> np.uint64(32), np.arange(1, batch.num_rows), side="left")
+        sets = np.split(keys.astype(np.uint32), ends)
+        yield pa.RecordBatch.from_arrays([batch.column("item"), pa.array([x.tobytes() for x in sets], pa.binary())],
+                                         ["item", "shingles"])
 
 
-def _ordered(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.greatest("item", "pivot").alias("a"), F.least("item", "pivot").alias("b")).distinct()
+def _alike(left: np.ndarray, right: np.ndarray, shared: np.ndarray, least: float) -> np.ndarray:
+    """Whether sets of these sizes that share so many members have at least this Jaccard similarity."""
+    return shared >= least * (left + right - shared)
 
 
 def _similar(least: float):
-    """Keep the pairs of texts whose sets of shingles have at least this Jaccard similarity."""
+    """Keep the pairs ``a``, ``b`` whose sets of shingles have at least this Jaccard similarity."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text"):
-            sets = []
-            for column in ("text", "other"):
-                codes, rows = Words(*text_bytes(batch.column(column))).shingles(SHINGLE_WORDS)
-                keys, first = np.unique(mix(codes + rows.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), return_index=True)
-                sets.append((keys, rows[first]))
-            (left, left_rows), (right, right_rows) = sets
-            sizes = [np.bincount(r, minlength=batch.num_rows) for r in (left_rows, right_rows)]
-            shared = np.bincount(left_rows[np.isin(left, right, assume_unique=True)], minlength=batch.num_rows)
-            alike = shared >= least * (sizes[0] + sizes[1] - shared)
-            yield batch.select(["a", "b"]).filter(pa.array(alike))
+        for batch in batches:
+            kept = []
+            for one, other in zip(batch.column("shingles"), batch.column("others")):
+                left, right = (np.frombuffer(x.as_buffer(), np.uint32) for x in (one, other))
+                kept.append(_alike(len(left), len(right), len(np.intersect1d(left, right, assume_unique=True)), least))
+            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
     return run
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The pairs ``a``, ``b`` whose texts are similar enough."""
-    one = texts.select(F.col("item").alias("a"), "text")
-    other = texts.select(F.col("item").alias("b"), F.col("text").alias("other"))
-    return pairs.join(one, "a").join(other, "b").select("a", "b", "text", "other").mapInArrow(
-        _similar(similarity), f"a {ITEM}, b {ITEM}")
+def _links_within(least: float):
+    """Links between the groups that meet in one block of a bucket.
+
+    Documents of different groups are compared by their sketches, then by their sets of shingles. A link joins two
+    groups, which are not compared any further, so a block gives fewer links than it has documents. Each pair is
+    compared once in all, in the first bucket that both share.
+    """
+
+    def run(table: pa.Table) -> pa.Table:
+        sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(table.num_rows, -1)
+        buckets = table.column("buckets").combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
+        bucket, own, other = table.column("bucket")[0].as_py(), table.column("own").to_numpy(), table.column("with").to_numpy()
+        across = (own != other).any()  # two blocks meet; pairs within either have a task of their own
+        sets = [np.frombuffer(x, np.uint32) for x in table.column("shingles").to_pylist()]
+        sizes = np.array([len(x) for x in sets])
+        codes, places = np.unique(np.concatenate(sets), return_inverse=True)
+        sets = np.split(places, np.cumsum(sizes)[:-1])
+        groups = np.unique(table.column("component").to_numpy(), return_inverse=True)[1]
+        member, fresh_rows = np.zeros(len(codes), dtype=bool), np.ones(table.num_rows, dtype=bool)
+        links = []
+        for row in np.flatnonzero(groups != np.argmax(np.bincount(groups))):
+            fresh_rows[row] = False
+            near = np.flatnonzero(fresh_rows & (groups != groups[row]) & (not across or own != own[row]))
+            near = near[(sketches[near] == sketches[row]).mean(axis=1) >= least - SKETCH_SLACK]
+            near = near[buckets[row][(buckets[near] == buckets[row]).argmax(axis=1)] == bucket]
+            member[sets[row]] = True
+            shared = np.array([np.count_nonzero(member[sets[x]]) for x in near], dtype=np.int64)
+            member[sets[row]] = False
+            for x in near[_alike(sizes[near], sizes[row], shared, least)]:
+                if groups[x] != groups[row]:
+                    links.append((row, x))
+                    groups[groups == groups[x]] = groups[row]
+        items = table.column("item").combine_chunks()
+        left, right = np.array(links, dtype=np.int64).reshape(-1, 2).T
+        return pa.table({"a": items.take(pa.array(left)), "b": items.take(pa.array(right))})
+
+    return run
 
 
 def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, text: str = "text") -> DataFrame:
@@ -147,29 +163,32 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, text: str
     in lower case, is at least ``similarity``; shorter texts are one shingle.
     """
     texts = docs.filter(F.length(text) > 0).select(item_of(text).alias("item"), F.lower(text).alias("text"))
-    signed = stored(texts.mapInArrow(_buckets, f"item {ITEM}, buckets array<long>, sketch binary").dropDuplicates(["item"]))
-    entries = signed.select("item", F.explode("buckets").alias("bucket"))
-    sizes = stored(entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"))
-    shared = stored(entries.join(sizes, "bucket"))
+    signed = stored(texts.mapInArrow(_buckets, f"item {ITEM}, buckets array<long>, sketch binary, size long").dropDuplicates(["item"]))
+    entries = signed.select("item", "size", F.explode("buckets").alias("bucket"))
+    sizes = stored(entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("shingles")).filter("n > 1"))
+    shared = stored(entries.drop("size").join(sizes, "bucket"))
     degree = stored(shared.groupBy("item").agg(F.sum("n").alias("degree")))
-    texts = stored(marked_rows(texts, degree, ["item"]).dropDuplicates(["item"]))
+    sets = stored(marked_rows(texts, degree, ["item"]).mapInArrow(_shingle_sets, f"item {ITEM}, shingles binary").dropDuplicates(["item"]))
 
     pivots = stored(shared.join(degree, "item").groupBy("bucket").agg(F.max(F.struct("degree", "item")).alias("top"))
                     .select("bucket", F.col("top.item").alias("pivot")))
-    tried = shared.join(pivots, "bucket")
-    links = stored(_verified(_ordered(tried.filter("item != pivot")), texts, similarity))
+    tried = (shared.join(pivots, "bucket").filter("item != pivot")
+             .select(F.greatest("item", "pivot").alias("a"), F.least("item", "pivot").alias("b")).distinct())
+    links = stored(tried.join(sets.withColumnRenamed("item", "a"), "a")
+                   .join(sets.select(F.col("item").alias("b"), F.col("shingles").alias("others")), "b")
+                   .select("a", "b", "shingles", "others").mapInArrow(_similar(similarity), f"a {ITEM}, b {ITEM}"))
     groups = stored(components(links))
-    grouped = stored(shared.join(groups, "item", "left").select("bucket", "item", "n", F.xxhash64(F.coalesce("component", "item")).alias("component")))
+    grouped = stored(shared.join(groups, "item", "left")
+                     .withColumn("component", F.xxhash64(F.coalesce("component", "item"))))
     several = stored(grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                      .filter("low != high").select("bucket"))
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.hash("item"), blocks)
-    blocked = (grouped.join(several, "bucket").join(signed.select("item", "sketch"), "item")
-               .select("bucket", "item", "component", "sketch", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("with"))
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
+    placed = (grouped.join(several, "bucket")
+              .select("bucket", "item", "component", F.pmod(F.hash("item"), blocks).alias("own"),
+                      F.explode(F.sequence(F.lit(0), blocks - 1)).alias("with")))
+    blocked = (placed.join(signed.select("item", "sketch", "buckets"), "item").join(sets, "item")
                .groupBy("bucket", F.least("own", "with").alias("one"), F.greatest("own", "with").alias("two")))
-    alike = blocked.applyInArrow(_look_alike(similarity - SKETCH_SLACK), f"item {ITEM}, pivot {ITEM}")
-    rest = _ordered(alike).join(links, ["a", "b"], "left_anti")
-    return components(links.unionAll(_verified(rest, texts, similarity)))
+    return components(links.unionAll(blocked.applyInArrow(_links_within(similarity), f"a {ITEM}, b {ITEM}")))
 
 
 def item_of(text: str) -> Column:
