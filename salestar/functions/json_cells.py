@@ -37,8 +37,16 @@ def _path(field: str) -> str:
 
 
 def parse_cell(cell: Column | str) -> Column:
-    """JSON text to VARIANT; NULL for SQL NULL and for invalid JSON."""
-    return F.try_parse_json(_col(cell))
+    """JSON text to VARIANT; NULL for SQL NULL and for invalid JSON.
+
+    The parser stops after the first JSON value and ignores what follows.  A cell is
+    therefore also parsed inside an array and inside an object: only text that is one
+    JSON value and nothing else is valid in both places.
+    """
+    c = _col(cell)
+    in_array = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), c, F.lit("}")))
+    return F.when(in_array.isNotNull() & in_object.isNotNull(), F.try_parse_json(c))
 
 
 def json_int(value: Column | str, field: str) -> Column:
@@ -62,13 +70,13 @@ EXTRACTORS = {"int": json_int, "float": json_float, "string": json_string}
 def is_valid_json(cell: Column | str) -> Column:
     """True when a non-NULL cell holds valid JSON text (NULL for a NULL cell)."""
     c = _col(cell)
-    return F.when(c.isNotNull(), F.try_parse_json(c).isNotNull())
+    return F.when(c.isNotNull(), parse_cell(c).isNotNull())
 
 
 def cell_shape(cell: Column | str) -> Column:
     """Classify a JSON text cell; surrounding whitespace does not matter."""
     c = _col(cell)
-    v = F.try_parse_json(c)
+    v = parse_cell(c)
     as_array = F.try_variant_get(v, "$", "array<variant>")
     as_object = F.try_variant_get(v, "$", "map<string,variant>")
     return (

@@ -133,10 +133,10 @@ def euro_label(x: Column | str) -> Column:
 
 
 def compact_euro_label(x: Column | str, unit: str) -> Column:
-    """An amount in thousands ('K') or millions ('M') with one decimal: ' €12.3K', '- €1.2M'."""
-    scale = {"K": 1e3, "M": 1e6}[unit]
+    """An amount in whole thousands ('K') or in millions with two decimals ('M'): ' €12K', '- €1.23M'."""
+    scale, places = {"K": (1e3, 0), "M": (1e6, 2)}[unit]
     v = to_double(x)
-    body = F.concat(F.lit(" €"), F.format_number(F.round(F.abs(v) / scale, 1), 1), F.lit(unit))
+    body = F.concat(F.lit(" €"), F.format_number(F.round(F.abs(v) / scale, places), places), F.lit(unit))
     return F.when(v.isNull(), F.lit(None).cast("string")).when(
         v < 0, F.concat(F.lit("-"), body)).otherwise(body)
 

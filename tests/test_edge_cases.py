@@ -47,6 +47,16 @@ def test_nested_cell_shapes_flatten_as_specified(spark):
     assert shapes["[null]"] == "array" and shapes[json.dumps(product(2))] == "object"
 
 
+def test_only_whole_json_values_are_valid(spark):
+    good = ['[{"ProductID": 1}]', "null", " 7 ", '"a, ]} b"', "{}", "[[1], [2]]"]
+    bad = ['[{"ProductID": 1}] xyz', "[1]]", "[1]],[2]", "1, 2", '1, "a": 2', '{"a": 1}}', "{}{}", "", " "]
+    df = spark.createDataFrame([(c,) for c in good + bad], "c string")
+    valid = {r.c: r.ok for r in df.select("c", json_cells.is_valid_json("c").alias("ok")).collect()}
+    assert valid == {**dict.fromkeys(good, True), **dict.fromkeys(bad, False)}
+    raw = raw_frame(spark, [sale(1, 1, "2024-01-01", 1, 1, 1, product_cell=bad[0])])
+    assert st.dim_product(raw).count() == 0
+
+
 def test_typed_fields_round_and_read_numeric_strings(spark):
     review = [{"ReviewID": "7", "ProductID": 2.5, "CustomerID": -2.5, "Rating": "4", "Comment": 12},
               {"ReviewID": 8, "Rating": 4.5, "Comment": {"a": 1}},

@@ -101,6 +101,17 @@ def test_nested_text_kept_verbatim(spark):
     assert row.product == "[]" and row.location is None
 
 
+def test_quoted_empty_cells_are_text(spark):
+    # Made-up lines: a nested cell, a date and an integer that are quoted but empty.
+    lines = [HEADER, line(customer='""'), line(sale_id="2", when='""'), line(sale_id='""')]
+    rows = {r.line_no: r for r in parse_lines(landing_frame(spark, {"landing/q.csv": lines})).collect()}
+    assert rows[2].reason is None and rows[2].customer == "" and rows[2].location is None
+    assert rows[3].reason is None and rows[3].sale_date is None
+    assert rows[4].reason == "bad_integer:sale_id"
+    report = validate_load(landing_frame(spark, {"landing/q.csv": lines})).first()
+    assert (report.loaded_rows, report.bad_nested_cells) == (2, 1)
+
+
 def test_validation_report(spark):
     files = {"landing/a.csv": FILE_A, "landing/b.csv": FILE_B}
     lines = landing_frame(spark, files)

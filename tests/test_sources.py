@@ -67,4 +67,4 @@ def test_compact_labels(spark):
     from salestar.functions.measures import compact_euro_label
     df = spark.createDataFrame([(12345.0,), (-1250000.0,), (None,)], "v double")
     got = [tuple(r) for r in df.select(compact_euro_label("v", "K"), compact_euro_label("v", "M")).collect()]
-    assert got == [(" €12.3K", " €0.0M"), ("- €1,250.0K", "- €1.3M"), (None, None)]
+    assert got == [(" €12K", " €0.01M"), ("- €1,250K", "- €1.25M"), (None, None)]
