@@ -7,8 +7,8 @@ Sources are ``<folder>/raw_sales.parquet`` (the staged sales),
 
 Jobs that store tables write them to a fresh folder under the session's shared
 ``spark.checkpoint.dir`` (see ``salestar.sources.tables.new_run_folder``), so
-runs never collide and executors can always reach the files.  Report jobs build
-the star lazily from the staged sales; nothing is collected to the driver except
+runs never collide and executors can always reach the files.  Report jobs store the
+product dimension and build the rest of the star lazily; nothing is collected to the driver except
 single scalars that decide control flow (a quality gate, a rejected-key count).
 """
 
@@ -34,17 +34,25 @@ LANDING = "landing_lines"
 SAVED_VIEWS = "saved_views"
 
 
+def _with_nested_cells(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    # JSON objects that repeat a key are valid; the last value counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return read_table(spark, sf_dir, name)
+
+
 def raw_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, RAW)
+    return _with_nested_cells(spark, sf_dir, RAW)
 
 
 def raw_increment(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, INCREMENT)
+    return _with_nested_cells(spark, sf_dir, INCREMENT)
 
 
 def star_of(spark: SparkSession, sf_dir: str) -> st.Star:
-    """The star built (lazily) from the staged sales."""
-    return st.star_from_raw(raw_sales(spark, sf_dir))
+    """The star over the staged sales: products are stored first, everything else is lazy."""
+    raw = raw_sales(spark, sf_dir)
+    product = new_store(spark, "products").replace(st.DIM_PRODUCT.table, st.dim_product(raw))
+    return st.star_from_raw(raw, product)
 
 
 def new_store(spark: SparkSession, label: str) -> TableStore:
@@ -499,8 +507,11 @@ def discount_and_shipping_exposure(spark: SparkSession, sf_dir: str) -> DataFram
 
 
 def sales_overview_dashboard(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All eight dashboard sheets under one (empty) filter state, as one long table."""
-    return reports.sales_overview_long(reports.sales_overview(star_of(spark, sf_dir)))
+    """All eight dashboard sheets as one long table, for stores in Germany and with
+    'Walk-in Customer' selected on the customer sheet, which itself keeps all customers."""
+    star = st.load_star(stored_star(spark, sf_dir, "sales_overview_dashboard"))
+    return reports.sales_overview_long(reports.sales_overview(
+        star, filters={"country": ["Germany"]}, selections={"customer_name": ["Walk-in Customer"]}))
 
 
 def saved_view_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -524,7 +535,7 @@ def stage_sales_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def validate_staged_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per landed file: lines read, rows loaded, lines rejected, malformed nested cells."""
-    return landing.validate_load(read_table(spark, sf_dir, LANDING))
+    return landing.validate_load(_with_nested_cells(spark, sf_dir, LANDING))
 
 
 def landing_to_star(spark: SparkSession, sf_dir: str) -> DataFrame:

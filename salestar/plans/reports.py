@@ -41,7 +41,12 @@ LABEL_FIELDS = {
 MONTH_FIELD = "kpi_month"
 MONTH_FORMAT = "yyyy-MM"
 
-Filters = Mapping[str, Sequence[str | None]]
+# Members per field, or (field, members) pairs where one field can have several filters.
+Filters = Mapping[str, Sequence[str | None]] | Sequence[tuple[str, Sequence[str | None]]]
+
+
+def filter_pairs(filters: Filters | None) -> list[tuple[str, Sequence[str | None]]]:
+    return list(filters.items() if isinstance(filters, Mapping) else filters or ())
 
 
 def kpi_month(ts: Column | str = "sale_date") -> Column:
@@ -51,9 +56,9 @@ def kpi_month(ts: Column | str = "sale_date") -> Column:
 # --- filters ----------------------------------------------------------------
 
 def filter_fact(star: Star, filters: Filters | None = None) -> DataFrame:
-    """Fact rows passing every field of ``filters`` (members ORed, fields ANDed)."""
+    """Fact rows passing every one of ``filters`` (members ORed, filters ANDed)."""
     fact = star.fact
-    for field, members in (filters or {}).items():
+    for field, members in filter_pairs(filters):
         members = list(dict.fromkeys(members))
         if field == MONTH_FIELD:
             m = kpi_month()
@@ -67,18 +72,13 @@ def filter_fact(star: Star, filters: Filters | None = None) -> DataFrame:
     return fact
 
 
-def cross_filters(filters: Filters | None, selections: Filters | None, own_field: str | None) -> dict:
-    """Shared filters plus the selections made on other sheets (a sheet ignores its own)."""
-    out = {k: list(v) for k, v in (filters or {}).items()}
-    for field, members in (selections or {}).items():
-        if field == own_field:
-            continue
-        if field in out:
-            # Both a dropdown and a selection on one field: a row must pass both.
-            out[field] = [m for m in out[field] if m in set(members)]
-        else:
-            out[field] = list(members)
-    return out
+def cross_filters(filters: Filters | None, selections: Filters | None, own_field: str | None) -> Filters:
+    """Shared filters plus the selections made on other sheets (a sheet ignores its own).
+
+    A dropdown and a selection on one field stay two filters: a row must pass both, and
+    one whose key has several labels may do so by different ones.
+    """
+    return filter_pairs(filters) + [(f, members) for f, members in filter_pairs(selections) if f != own_field]
 
 
 # --- totals -------------------------------------------------------------------

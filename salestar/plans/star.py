@@ -148,7 +148,7 @@ def fits_broadcast(product: DataFrame, max_rows: int = BROADCAST_PRODUCT_ROWS) -
 
     Counting a stored Parquet table reads only file metadata.
     """
-    return product.limit(max_rows + 1).count() <= max_rows
+    return product.count() <= max_rows
 
 
 def fact_sales(raw: DataFrame, product: DataFrame, broadcast: bool = False) -> DataFrame:
@@ -247,10 +247,15 @@ class Star(Mapping[str, DataFrame]):
         return {name: self._tables[name] for name in KEYED_TABLES}
 
 
-def star_from_raw(raw: DataFrame) -> Star:
-    """The star as lazy DataFrames over ``raw`` (nothing is written)."""
-    tables = {d.table: build_dimension(raw, d) for d in DIMENSIONS}
-    tables[FACT] = fact_sales(raw, tables["dim_product"])
+def star_from_raw(raw: DataFrame, product: DataFrame | None = None) -> Star:
+    """The star as lazy DataFrames over ``raw`` (nothing is written).
+
+    With a stored ``product`` dimension, whose size can be checked, the fact takes its
+    prices by broadcast where it fits, so sales are not shuffled by product.
+    """
+    tables = {d.table: build_dimension(raw, d) for d in DIMENSIONS if d is not DIM_PRODUCT or product is None}
+    tables.setdefault(DIM_PRODUCT.table, product)
+    tables[FACT] = fact_sales(raw, tables["dim_product"], broadcast=product is not None and fits_broadcast(product))
     tables[PROFIT_COST] = dim_profit_cost(tables[FACT], tables["dim_product"])
     return Star(tables)
 

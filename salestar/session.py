@@ -1,15 +1,14 @@
 """Session settings the plans are written for.
 
-The jobs never hint a broadcast or a partition count themselves.  They rely on
-adaptive query execution to
-
-* broadcast a join side only after its shuffle stage has run and its real size
-  is known to be under ``spark.sql.adaptive.autoBroadcastJoinThreshold`` (the
-  product dimension, label pairs, selected key sets), and otherwise keep a
-  sort-merge join;
-* split a skewed join partition (a house product in a large share of all sales,
-  a shared walk-in account, the NULL review keys of sales without a review) into
-  several tasks;
+The jobs hint a broadcast only for one-row aggregates and for a stored product
+dimension whose rows they have counted.  They rely on adaptive query execution to
+
+* broadcast any other join side only after its shuffle stage has run and its real
+  size is known to be under ``spark.sql.adaptive.autoBroadcastJoinThreshold`` (label
+  pairs, selected key sets), and otherwise keep a sort-merge join;
+* split a skewed join partition (a house product in a large share of all sales when
+  the product dimension is too large to broadcast, a shared walk-in account) into
+  several tasks, even where that costs another shuffle;
 * coalesce small shuffle partitions after aggregations that shrink the data.
 
 ``apply(builder)`` sets these on a ``SparkSession.Builder``; values already
@@ -24,6 +23,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",

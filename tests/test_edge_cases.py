@@ -16,6 +16,7 @@ from salestar.operators.incremental import above_high_water_mark, upsert_by_key
 from salestar.operators.quality import check_quantity
 from salestar.plans import reports
 from salestar.plans import star as st
+from salestar.sources.tables import TableStore, new_run_folder
 
 
 def product(pid, name="P", category="C", unit_cost=1.0, unit_price=2.0):
@@ -85,6 +86,25 @@ def test_two_versions_double_the_fact(spark):
     assert rollup == approx_rows([(10, 18, 90.0), (10, 18, 108.0)])
 
 
+def test_filter_and_selection_on_one_field_may_pass_by_different_labels(spark):
+    rows = [sale(i, 1, "2024-01-01", 1, 1, 10, product_cell=cell(product(10, category=c))) for i, c in enumerate("AB")]
+    star = st.star_from_raw(raw_frame(spark, rows))
+    both = reports.cross_filters({"category": ["A"]}, {"category": ["B"]}, None)
+    assert reports.total_profit_kpi(star, both).first().total_profit == 4.0  # two sales, each under two versions
+    neither = reports.cross_filters({"category": ["A"]}, {"category": ["C"]}, None)
+    assert reports.total_profit_kpi(star, neither).first().total_profit is None
+
+
+def test_a_stored_product_dimension_spares_the_sales_a_shuffle(spark):
+    rows = [sale(i, 1, "2024-01-01", 1, 1, 10, product_cell=cell(product(10))) for i in range(3)]
+    raw = raw_frame(spark, rows)
+    products = TableStore(spark, new_run_folder(spark, "products")).replace("dim_product", st.dim_product(raw))
+    fact = st.star_from_raw(raw, products).fact
+    plan = fact._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    assert approx_rows(fact.collect()) == approx_rows(st.star_from_raw(raw).fact.collect())
+
+
 def test_quantity_check_flags_only_negative(spark):
     rows = [sale(i, q, "2024-01-01", 1, 1, 10, product_cell=cell(product(10)))
             for i, q in enumerate([-1, 0, None, 5])]

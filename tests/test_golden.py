@@ -143,6 +143,38 @@ def test_selection_on_own_sheet_is_ignored(star):
     assert reports.total_profit_kpi(star, other).first().total_profit == 68.0
 
 
+def test_dashboard_under_a_filter_and_a_selection(star):
+    sheets = reports.sales_overview(star, {"category": ["Kitchen"]}, {"customer_name": ["Ada"]})
+    got = {}
+    for r in reports.sales_overview_long(sheets).collect():
+        got.setdefault(r.sheet, []).append((r.label or r.period, r.value))
+    # Kitchen sales: 1 and 4 by Ada (8 and 20), 3 and 6 by Bo (4 and 6).
+    assert got == {
+        "order_kpi": [(date(2024, 1, 1), 5.0)], "profit_kpi": [(date(2024, 1, 1), 20.0)],
+        "profit_by_customer": [("Ada", 28.0), ("Bo", 10.0)],  # ignores its own selection
+        "profit_by_location": [("France", 28.0)], "profit_by_category": [("Kitchen", 28.0)],
+        "profit_over_time": [(date(2023, 3, 1), 8.0), (date(2024, 1, 1), 20.0)],
+        "total_profit_kpi": [(None, 28.0)], "profit_by_product": [("Kettle", 28.0)]}
+
+
+def test_time_grains_and_yearly_changes(star):
+    ends = {r.series: tuple(r)[1:] for r in reports.kpi_series_endpoints(star).collect()}
+    assert ends == {"units": (date(2024, 1, 1), 5.0, date(2024, 3, 1), 1.0),
+                    "profit": (date(2024, 1, 1), 20.0, date(2024, 3, 1), 30.0)}
+    periods = [tuple(r) for r in reports.profit_by_period(star, grains=("quarter", "year")).collect()]
+    assert approx_rows(periods) == approx_rows([
+        ("quarter", date(2023, 1, 1), 8.0), ("quarter", date(2023, 10, 1), 40.0), ("quarter", date(2024, 1, 1), 70.0),
+        ("year", date(2023, 1, 1), 48.0), ("year", date(2024, 1, 1), 70.0)])
+    assert approx_rows(reports.yoy_profit_by_country(star).collect()) == approx_rows([
+        ("France", 60.0, 8.0, 6.5), ("Japan", 10.0, 40.0, -0.75)])
+
+
+def test_geography_adds_up(star):
+    assert approx_rows(reports.geo_drilldown(star).collect()) == approx_rows([
+        (0, "France", "Paris", 48.0), (0, "France", "Lyon", 20.0), (0, "Japan", "Osaka", 50.0),
+        (1, "France", None, 68.0), (1, "Japan", None, 50.0), (2, None, None, 118.0)])
+
+
 def test_kpi_headline_ignores_filters(star):
     rows = reports.order_kpi(star, {"country": ["Japan"]}).collect()
     assert [(r.month.month, r.units) for r in rows] == [(2, 4)]
