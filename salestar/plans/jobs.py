@@ -23,7 +23,7 @@ from salestar.operators.incremental import above_high_water_mark, append_above_m
 from salestar.operators.quality import check_quantity
 from salestar.operators.quality import duplicate_keys as find_duplicate_keys
 from salestar.operators.quality import null_key_rows as count_null_key_rows
-from salestar.plans import reports, star as st, views
+from salestar.plans import loads, reports, star as st, views
 from salestar.sources import landing
 from salestar.sources.tables import RAW_NESTED_COLUMNS, TableStore, new_run_folder, read_table, table_path
 from salestar.streaming import refresh as stream
@@ -541,10 +541,7 @@ def validate_staged_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 def landing_to_star(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stage new landing files, check them, and refresh the stored star with the accepted rows."""
     store = stored_star(spark, sf_dir, "landing_to_star")
-    staging = landing.StagingArea(spark, store.path("_staging"))
-    staging.stage(read_table(spark, sf_dir, LANDING))
-    # All staged rows: those that an interrupted run staged but did not apply are still above the marks.
-    return st.table_counts(st.refresh_star(staging.staged(), store))
+    return st.table_counts(loads.load_landed_files(read_table(spark, sf_dir, LANDING), store))
 
 
 def _pattern(sf_dir: str, name: str) -> str:

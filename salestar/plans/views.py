@@ -2,13 +2,12 @@
 
 A saved view is a set of (field, member) selections: members of one field are
 ORed, fields are ANDed, and a field without selections means all.  Rather than
-running one filtered query per view, the fact is first aggregated into *cells*
-(one row per product, store, customer and sale month) and each field's passing
-keys are resolved per view with equi-joins.  A cell passes a view when it passes
-as many distinct fields as the view constrains.  Only (cell, view) pairs that
-actually match are ever produced, so the work grows with the matches, not with
-cells x views.  Views without selections see the unfiltered totals, computed
-once.
+running one filtered query per view, each product, store, customer and month is
+given the list of views that select it.  The fact is then grouped by what its
+four lists hold together, which leaves few rows, and only those are matched to
+views.  A group passes a view that lists it once for every field the view
+constrains.  No step holds a row per sale and view.  Views without selections see
+the unfiltered totals, computed once.
 """
 
 from __future__ import annotations
@@ -20,66 +19,82 @@ from salestar.functions.measures import as_exact, share, to_double
 from salestar.operators.labels import attach_one_row, label_pairs
 from salestar.plans.reports import LABEL_FIELDS, MONTH_FIELD, kpi_month
 from salestar.plans.star import Star
+from salestar.sources.tables import shared_folder
 
-CELL_KEYS = ["product_id", "location_id", "customer_id", "kpi_month"]
+FILTER_KEYS = ["product_id", "location_id", "customer_id", MONTH_FIELD]
 
-
-def fact_cells(star: Star) -> DataFrame:
-    """The fact aggregated to the grain every view field can filter on."""
-    fact = star.fact.withColumn("kpi_month", kpi_month("sale_date"))
-    return fact.groupBy(*CELL_KEYS).agg(
-        F.sum(as_exact("total_profit")).alias("total_profit"), F.sum("quantity").alias("units"))
+# Most list entries, 16 bytes each, that are broadcast for one key: about 64 MB.
+BROADCAST_ENTRIES = 4_000_000
 
 
 def view_selections(views: DataFrame) -> DataFrame:
-    """Distinct (view_id, field, member) selections; repeated selections change nothing."""
-    return views.where(F.col("field").isNotNull()).select("view_id", "field", "member").distinct()
+    """Distinct selections (view, field, member); ``view`` holds the id and how many fields the view constrains."""
+    chosen = views.where(F.col("field").isNotNull()).select("view_id", "field", "member").distinct()
+    fields = chosen.groupBy("view_id").agg(F.count_distinct("field").alias("fields"))
+    return chosen.join(fields, "view_id").select(F.struct("view_id", "fields").alias("view"), "field", "member")
 
 
 def view_names(views: DataFrame) -> DataFrame:
     return views.groupBy("view_id").agg(F.min("view_name").alias("view_name"))
 
 
-def matching_cells(star: Star, views: DataFrame, cells: DataFrame) -> DataFrame:
-    """Cells (keys and sums) with a view_id, for every view whose fields they all pass.
+def selecting_views(star: Star, fact: DataFrame, selections: DataFrame, key: str) -> DataFrame:
+    """The keys (``_key``) of the fact that some view selects, each with the ``_views`` that do.
 
-    Cell keys may be NULL, so cells are matched with null-safe equality and carry
-    their sums along instead of being joined back.
+    A view is listed once for each of its fields that selects the key.  The result is
+    stored and counted, so that it is only broadcast when it is small.
     """
-    cols = cells.columns
-    sel = view_selections(views)
-    required = sel.groupBy("view_id").agg(F.count_distinct("field").alias("fields"))
-    matches = []
-    for field, (table, key, label) in LABEL_FIELDS.items():
-        chosen = sel.where(F.col("field") == field).select("view_id", F.col("member").alias("_member"))
-        keys = cells.select(F.col(key).alias("_key")).distinct()
-        pairs = label_pairs(star[table], key, [label]).select(F.col(key).alias("_key"), F.col(label).alias("_label"))
-        key_labels = keys.join(pairs, "_key", "left")
-        passing = key_labels.join(chosen, F.col("_label").eqNullSafe(F.col("_member"))).select(
-            "view_id", "_key").distinct()
-        hit = cells.join(passing, F.col(key).eqNullSafe(F.col("_key"))).select(*cols, "view_id")
-        matches.append(hit.withColumn("field", F.lit(field)))
-    months = sel.where(F.col("field") == MONTH_FIELD).select("view_id", F.col("member").alias("_m"))
-    hit = cells.join(months, cells["kpi_month"].eqNullSafe(months["_m"])).select(*cols, "view_id")
-    matches.append(hit.withColumn("field", F.lit(MONTH_FIELD)))
-    union = matches[0]
-    for m in matches[1:]:
-        union = union.unionByName(m)
-    passed = union.distinct().groupBy(*cols, "view_id").agg(F.count(F.lit(1)).alias("fields"))
-    return passed.join(required, ["view_id", "fields"]).select(*cols, "view_id")
+    keys = fact.select(key).distinct()
+    if key == MONTH_FIELD:
+        labelled = keys.select(F.col(key).alias("_key"), F.lit(key).alias("_field"), F.col(key).alias("_label"))
+    else:
+        fields = {field: (table, label) for field, (table, of, label) in LABEL_FIELDS.items() if of == key}
+        table = next(iter(fields.values()))[0]
+        pairs = keys.join(label_pairs(star[table], key, [label for _, label in fields.values()]), key, "left")
+        labels = F.array(*[F.struct(F.lit(field).alias("_field"), F.col(label).alias("_label"))
+                           for field, (_, label) in fields.items()])
+        labelled = pairs.select(F.col(key).alias("_key"), F.inline(labels))
+    matches = labelled.join(selections, (F.col("_field") == F.col("field")) & F.col("_label").eqNullSafe(F.col("member")))
+    lists = matches.select("_key", "_field", "view").distinct().groupBy("_key").agg(
+        F.array_sort(F.collect_list("view")).alias("_views"))
+    shared_folder(fact.sparkSession)
+    lists = lists.checkpoint()
+    entries = lists.agg(F.sum(F.size("_views"))).first()[0] or 0
+    return F.broadcast(lists) if entries <= BROADCAST_ENTRIES else lists
+
+
+def grouped_by_views(star: Star, views: DataFrame, *keys: str) -> DataFrame:
+    """Profit and units of the fact by ``listed`` (the views that select a sale, once per field) and ``keys``."""
+    fact = star.fact.withColumn(MONTH_FIELD, kpi_month("sale_date")).select(
+        *FILTER_KEYS, as_exact("total_profit").alias("total_profit"), F.col("quantity").alias("units"))
+    selections = view_selections(views)
+    sales = fact
+    for key in FILTER_KEYS:
+        lists = selecting_views(star, fact, selections, key).withColumnRenamed("_views", f"_views_{key}")
+        sales = sales.join(lists, F.col(key).eqNullSafe(F.col("_key")), "left").drop("_key")
+    listed = F.flatten(F.array_compact(F.array(*[f"_views_{key}" for key in FILTER_KEYS])))
+    return sales.groupBy(listed.alias("listed"), *keys).agg(
+        F.sum("total_profit").alias("total_profit"), F.sum("units").alias("units"))
+
+
+def per_view(groups: DataFrame) -> DataFrame:
+    """One row per group and view that the group passes, with its ``view_id``."""
+    passed = F.filter(F.array_distinct("listed"), lambda view: F.size(
+        F.filter("listed", lambda entry: entry == view)) == view["fields"])
+    return groups.withColumn("view", F.explode(passed)).withColumn("view_id", F.col("view.view_id"))
 
 
 def unconstrained_views(views: DataFrame) -> DataFrame:
     """Views without any selection."""
-    return view_names(views).join(view_selections(views).select("view_id").distinct(), "view_id", "left_anti")
+    chosen = views.where(F.col("field").isNotNull()).select("view_id").distinct()
+    return view_names(views).join(chosen, "view_id", "left_anti")
 
 
 def saved_view_totals(star: Star, views: DataFrame) -> DataFrame:
     """Per view: total_profit, units and the share of the unfiltered total."""
-    cells = fact_cells(star)
-    grand = cells.agg(F.sum("total_profit").alias("grand_profit"), F.sum("units").alias("grand_units"))
-    matched = matching_cells(star, views, cells)
-    constrained = matched.groupBy("view_id").agg(
+    groups = grouped_by_views(star, views)
+    grand = groups.agg(F.sum("total_profit").alias("grand_profit"), F.sum("units").alias("grand_units"))
+    constrained = per_view(groups).groupBy("view_id").agg(
         F.sum("total_profit").alias("total_profit"), F.sum("units").alias("units"))
     free = attach_one_row(unconstrained_views(views).select("view_id"), grand).select(
         "view_id", F.col("grand_profit").alias("total_profit"), F.col("grand_units").alias("units"))
@@ -92,16 +107,13 @@ def saved_view_totals(star: Star, views: DataFrame) -> DataFrame:
 
 def saved_view_category_shares(star: Star, views: DataFrame) -> DataFrame:
     """Per view and category label: profit of passing rows and its share of the unfiltered total."""
-    cells = fact_cells(star)
-    per_product = cells.groupBy("product_id").agg(F.sum("total_profit").alias("total_profit"))
+    per_product = grouped_by_views(star, views, "product_id")
     grand_p = per_product.agg(F.sum("total_profit")).scalar()
     categories = label_pairs(star.product, "product_id", ["category"])
-    matched = matching_cells(star, views, cells)
-    per_view_product = matched.groupBy("view_id", "product_id").agg(F.sum("total_profit").alias("total_profit"))
-    constrained = per_view_product.join(categories, "product_id", "left").groupBy("view_id", "category").agg(
-        F.sum("total_profit").alias("total_profit"))
-    unfiltered = per_product.join(categories, "product_id", "left").groupBy("category").agg(
+    groups = per_product.join(categories, "product_id", "left").groupBy("listed", "category").agg(
         F.sum("total_profit").alias("total_profit"))
+    constrained = per_view(groups).groupBy("view_id", "category").agg(F.sum("total_profit").alias("total_profit"))
+    unfiltered = groups.groupBy("category").agg(F.sum("total_profit").alias("total_profit"))
     # Views without selections show the unfiltered sheet; the output is exactly
     # (categories x such views), both small aggregates.
     free = unconstrained_views(views).select("view_id").crossJoin(unfiltered)

@@ -10,13 +10,13 @@ Names, e-mail addresses and phone numbers are made up for the test.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import approx_rows, cell, raw_frame, sale
-from salestar.plans import reports
+from salestar.plans import jobs, reports
 from salestar.plans import star as st
 from salestar.sources.tables import TableStore, new_run_folder
 
@@ -199,3 +199,57 @@ def test_rebuild_takes_in_everything(spark):
     star = st.rebuild_star([deliveries(spark, {1}), deliveries(spark, {2})], store)
     assert star.fact.count() == 7
     assert star.fact.agg(F.sum("total_profit")).first()[0] == 118.0
+
+
+@pytest.fixture(scope="module")
+def folder(spark, tmp_path_factory):
+    """The first delivery, with two sales of no known product, and the second one, which also corrects sale 2."""
+    path = str(tmp_path_factory.mktemp("sales"))
+    odd = [sale(8, 1, "2024-01-05", 1, 1, None), sale(9, 1, "2024-01-05", 1, 1, 99)]
+    deliveries(spark, {1}).unionByName(raw_frame(spark, odd)).write.parquet(f"{path}/raw_sales.parquet")
+    correction = raw_frame(spark, [golden_row(2, "2023-12-31", 9, 20, 2, 2)])
+    later = deliveries(spark, {2}).unionByName(correction).withColumn("batch_no", F.lit(1))
+    later.write.parquet(f"{path}/raw_sales_increment.parquet")
+    return path
+
+
+def test_sales_that_drop_out(spark, folder):
+    when = datetime(2024, 1, 5)
+    assert approx_rows(jobs.sales_without_product(spark, folder).collect()) == approx_rows(
+        [(8, None, 1, when, "null_product"), (9, 99, 1, when, "unknown_product")])
+    skipped = jobs.late_sales_skipped(spark, folder).select("sale_id", "quantity", "kind").collect()
+    assert approx_rows(skipped) == [(2, 9, "correction"), (3, 1, "late")]
+
+
+def test_difference_between_a_rebuild_and_increments(spark, folder):
+    assert approx_rows(jobs.full_vs_incremental_diff(spark, folder).collect()) == [
+        (2, 2, 1, 130.0, 40.0), (3, 1, 0, 4.0, None), (6, 1, 0, 6.0, None)]
+
+
+def test_merge_by_key_takes_corrections_and_late_sales(spark, folder):
+    fact = jobs.fact_sales_upsert(spark, folder)
+    assert sorted((r.sale_id, r.quantity) for r in fact.collect()) == [
+        (1, 2), (2, 9), (3, 1), (4, 5), (5, 1), (6, 3), (7, 1)]
+    assert fact.agg(F.sum("total_profit")).first()[0] == 168.0
+    assert {r.table_name: (r.rows, r.rejected_keys) for r in jobs.upsert_star_by_key(spark, folder).collect()} == {
+        "dim_customer": (3, 0), "dim_location": (3, 0), "dim_product": (4, 0), "dim_promotion": (1, 0),
+        "dim_review": (7, 0), "dim_shipping": (1, 0), "fact_sales": (7, 0), "dim_profit_cost": (4, 0)}
+
+
+@pytest.mark.parametrize("returned", [False, True])
+def test_refresh_waits_for_a_clean_star(spark, returned):
+    store = TableStore(spark, new_run_folder(spark, "golden-gated"))
+    first = deliveries(spark, {1})
+    if returned:
+        first = first.where("sale_id != 5").unionByName(raw_frame(spark, [golden_row(5, "2024-02-10", -1, 20, 1, 1)]))
+    st.build_star(first, store)
+    star, refreshed, failing = st.gated_refresh(deliveries(spark, {2}), store)
+    assert refreshed is not returned
+    assert [r.check_name for r in failing] == (["non_negative_quantity"] if returned else [])
+    assert sorted(r.sale_id for r in star.fact.collect()) == ([1, 2, 4, 5] if returned else [1, 2, 4, 5, 7])
+
+
+def test_wide_rows_carry_every_label(star):
+    rows = reports.star_join_wide(star).where("sale_id = 2").collect()
+    assert len(rows) == 1
+    assert {"Bo", "Japan", "Lamp", "Lighting", "PROMO_1", "Post", 5, 40.0} <= set(rows[0].asDict().values())

@@ -6,11 +6,13 @@ import csv
 import re
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
-from conftest import approx_rows
+from conftest import approx_rows, raw_frame
+from salestar.plans import loads, star
 from salestar.sources.landing import StagingArea, parse_lines, validate_load
-from salestar.sources.tables import RAW_COLUMNS, new_run_folder
+from salestar.sources.tables import RAW_COLUMNS, TableStore, new_run_folder
 
 HEADER = ",".join(RAW_COLUMNS)
 CUSTOMER = '"[{""CustomerID"": 7, ""CustomerName"": ""O\'Brien, Ann""}]"'
@@ -153,3 +155,26 @@ def test_uncommitted_load_is_invisible(spark):
     assert area.staged().count() == 0
     area.stage(landing_frame(spark, {"landing/x.csv": [HEADER, line()]}))
     assert area.staged().count() == 1
+
+
+def test_landed_files_reach_a_stored_star_once_even_after_a_stop(spark, monkeypatch):
+    kettle = '"[{""ProductID"": 10, ""UnitCost"": 6, ""UnitPrice"": 10}]"'
+    store = TableStore(spark, new_run_folder(spark, "landed"))
+    star.build_star(raw_frame(spark, []), store)
+    files = {"landing/a.csv": [HEADER, line(sale_id="1", product=kettle), line(sale_id="2", product=kettle)]}
+
+    def sold():
+        rollup = [tuple(r) for r in store.read(star.PROFIT_COST).select("product_id", "total_quantity").collect()]
+        return sorted(r.sale_id for r in store.read(star.FACT).collect()), rollup
+
+    with monkeypatch.context() as patch:
+        patch.setattr(loads, "refresh_star", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            loads.load_landed_files(landing_frame(spark, files), store)
+    assert sold() == ([], [])
+    for _ in range(2):
+        loads.load_landed_files(landing_frame(spark, files), store)
+        assert sold() == ([1, 2], [(10, 4)])
+    files["landing/b.csv"] = [HEADER, line(sale_id="3", product=kettle)]
+    loads.load_landed_files(landing_frame(spark, files), store)
+    assert sold() == ([1, 2, 3], [(10, 6)])
