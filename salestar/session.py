@@ -1,7 +1,8 @@
 """Session settings the plans are written for.
 
-The jobs hint a broadcast only for one-row aggregates and for a stored product
-dimension whose rows they have counted.  They rely on adaptive query execution to
+The jobs hint a broadcast only for one-row aggregates and for stored tables whose
+rows they have counted: the product dimension, and the keys that saved views select.
+They rely on adaptive query execution to
 
 * broadcast any other join side only after its shuffle stage has run and its real
   size is known to be under ``spark.sql.adaptive.autoBroadcastJoinThreshold`` (label
