@@ -200,7 +200,7 @@ def item_of(text: str) -> Column:
 def label_classes(docs: DataFrame, similarity: float = SIMILARITY, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``docs``: its id as ``doc_id``, its ``item``, and ``class_id``, the smallest id in its class.
 
-    Equal texts (ignoring case) are one class, near-duplicates join classes, and links chain. NULL and empty texts are
+    ``component`` tells classes apart whose smallest ids are equal, as where one id stands for several texts. Equal texts (ignoring case) are one class, near-duplicates join classes, and links chain. NULL and empty texts are
     copies of each other.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), item_of(text).alias("item"))
@@ -208,21 +208,21 @@ def label_classes(docs: DataFrame, similarity: float = SIMILARITY, doc_id: str =
                .select("doc_id", "item", F.coalesce("component", "item").alias("component")))
     grouped = stored(grouped)
     firsts = stored(grouped.groupBy("component").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size")))
-    return grouped.join(firsts, "component").select("doc_id", "item", "class_id", "class_size")
+    return grouped.join(firsts, "component").select("doc_id", "item", "component", "class_id", "class_size")
 
 
 def keep_first(docs: DataFrame, similarity: float = SIMILARITY, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` without near-duplicates: of each class one row with its smallest id stays."""
-    item, first, mark = fresh(docs, "item"), fresh(docs, "first"), fresh(docs, "mark")
+    item, first, stays, mark = (fresh(docs, name) for name in ("item", "first", "stays", "mark"))
     grouped = stored(label_classes(docs, similarity, doc_id, text).filter("class_size > 1"))
-    chosen = (grouped.filter(F.col("doc_id").eqNullSafe(F.col("class_id"))).groupBy("class_id")
-              .agg(F.min("item").alias("item")).select("item", F.col("class_id").alias(first)))
+    chosen = (grouped.filter(F.col("doc_id").eqNullSafe(F.col("class_id"))).groupBy("component")
+              .agg(F.min("item").alias("item"), F.min("class_id").alias(first)).select("item", first, F.lit(True).alias(stays)))
     fate = stored(grouped.select("item").distinct().join(chosen, "item", "left")
-                  .select(F.col("item").alias(item + "_"), first, F.lit(True).alias("copied")))
+                  .select(F.col("item").alias(item + "_"), first, F.coalesce(stays, F.lit(False)).alias(stays)))
     rows = docs.withColumn(item, item_of(text))
     flagged = marked(rows, fate.select(F.col(item + "_").alias(item)), [item], mark)
     judged = flagged.filter(mark).join(fate, F.col(item) == F.col(item + "_"), "left")
-    alone = judged.filter("copied IS NULL")
-    kept = judged.filter(F.col("copied") & F.col(doc_id).eqNullSafe(F.col(first))).dropDuplicates([item])
+    alone = judged.filter(F.col(stays).isNull())
+    kept = judged.filter(F.col(stays) & F.col(doc_id).eqNullSafe(F.col(first))).dropDuplicates([item])
     return (flagged.filter(~F.col(mark)).select(*docs.columns).unionAll(alone.select(*docs.columns))
             .unionAll(kept.select(*docs.columns)))

@@ -82,6 +82,14 @@ def test_near_duplicate_classes(corpus):
     assert sorted(str(r.doc_id) for r in kept.collect()) == sorted(map(str, [1, 4, 5, 6, 8, 9, None, 11]))
 
 
+def test_one_row_of_each_class_stays_where_ids_clash_or_are_missing(spark):
+    near = lambda seed: prose(seed, 200).replace(prose(seed, 200).split()[50], "changed", 1)
+    rows = [(7, prose(21, 200)), (8, near(21)), (7, prose(22, 200)), (9, near(22)), (None, prose(23, 200)), (None, near(23))]
+    kept = near_duplicates.keep_first(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(str(r.doc_id) for r in kept) == ["7", "7", "None"]
+    assert {rows[0][1], rows[2][1]} < {r.text for r in kept}
+
+
 def test_signature_estimates_the_similarity():
     codes = near_duplicates.mix(np.concatenate([np.arange(1, 1001), np.arange(101, 1101)]).astype(np.uint64))
     one, two = near_duplicates.signatures(codes, np.repeat([0, 1], 1000), np.ones(2000), 2, 4096)
