@@ -69,7 +69,8 @@ def certain_spans(text: str) -> list[tuple[int, int, int]]:
 
 def possible_spans(text: str, certain: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Looser matches that touch no certain span."""
-    found = [(0, *m.span()) for m in SPOKEN_EMAIL.finditer(text)] if "at]" in text or "at)" in text else []
+    lower = text.lower()
+    found = [(0, *m.span()) for m in SPOKEN_EMAIL.finditer(text)] if "at]" in lower or "at)" in lower else []
     if DIGIT.search(text):
         found += [(3, *m.span()) for m in LOCAL_PHONE.finditer(text)]
     return [s for s in found if all(s[2] <= c[1] or s[1] >= c[2] for c in certain)]

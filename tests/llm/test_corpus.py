@@ -118,6 +118,18 @@ def test_personal_data_is_found_and_masked(spark):
     assert masked[1] == "é write to <EMAIL> or 10.0.0.300, <IP>; card <CARD>, call <PHONE>." and masked[2] is None
 
 
+def test_spelled_out_addresses_are_masked_in_any_case(spark):
+    # Addresses are made up for this test.
+    spelled = ["ann [at] example [dot] com", "ben [AT] example [DOT] com", "CAT (At) EXAMPLE.COM"]
+    docs = spark.createDataFrame([(i, f"Please contact {s} today.") for i, s in enumerate(spelled)]
+                                 + [(9, "Mail dan@mail.example.com or eve@mail.example.com.")], "doc_id long, text string")
+    for row in spelled:
+        assert personal_data.possible_spans(row, []) == [(0, 0, len(row))]
+    for kept in (docs, docs.filter("doc_id IN (1, 9)")):
+        masked = [r.text for r in personal_data.mask(kept, personal_data.train(kept)).filter("doc_id < 9").collect()]
+        assert set(masked) == {"Please contact <EMAIL> today."}
+
+
 def test_classifiers_on_held_out_documents(spark):
     # Insults and shouting are made up for this test.
     bad = lambda i: " ".join(w.upper() + "!!" for w in prose(i, 80).split())
