@@ -1,8 +1,8 @@
 """Group near-duplicate documents with ProbMinHash signatures.
 
-A document is a weighted set of word shingles. Every shingle is the source of random arrivals, seeded by its own
-fingerprint, at a rate equal to its weight; each arrival falls on one component of the signature, which keeps the
-shingle that arrives first. Two signatures agree in a component with the probability Jaccard similarity of the
+A document is a set of word shingles. Every shingle is the source of random arrivals, seeded by its own fingerprint, at
+a rate equal to its weight; each arrival falls on one component of the signature, which keeps the shingle that arrives
+first. A shingle weighs the same however often it occurs, because candidates are compared as plain sets. Two signatures agree in a component with the probability Jaccard similarity of the
 documents. Arrivals are only drawn until every component is filled, so long documents cost little more than short ones.
 
 Bands of components give candidates, and candidates are compared exactly. Within a bucket every document is compared
@@ -34,11 +34,10 @@ SKETCH_SLACK = 0.15  # five standard errors of a similarity estimated from a ske
 ITEM = "struct<high:bigint,low:int>"
 
 
-def weighted(codes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct codes of each row, their rows, and their weights: one plus the logarithm of how often they occur."""
-    _, first, counts = np.unique(mix(codes + rows.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)),
-                                 return_index=True, return_counts=True)
-    return codes[first], rows[first], 1.0 + np.log(counts)
+def distinct(codes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes of each row, and their rows."""
+    first = np.unique(mix(codes + rows.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), return_index=True)[1]
+    return codes[first], rows[first]
 
 
 def signatures(codes: np.ndarray, rows: np.ndarray, weights: np.ndarray, count: int, size: int) -> np.ndarray:
@@ -72,9 +71,9 @@ def signatures(codes: np.ndarray, rows: np.ndarray, weights: np.ndarray, count:
 def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches, "text"):
         data, offsets = text_bytes(batch.column("text"))
-        codes, rows, weights = weighted(*Words(data, offsets).shingles(SHINGLE_WORDS))
+        codes, rows = distinct(*Words(data, offsets).shingles(SHINGLE_WORDS))
         size = BANDS * BAND_SIZE
-        signature = signatures(codes, rows, weights, batch.num_rows, size).reshape(-1, BANDS, BAND_SIZE)
+        signature = signatures(codes, rows, np.ones(len(codes)), batch.num_rows, size).reshape(-1, BANDS, BAND_SIZE)
         bucket = np.arange(BANDS, dtype=np.uint64) + np.zeros((batch.num_rows, 1), dtype=np.uint64)
         for part in range(BAND_SIZE):
             bucket = mix(bucket * np.uint64(31) + signature[:, :, part])

@@ -90,6 +90,13 @@ def test_one_row_of_each_class_stays_where_ids_clash_or_are_missing(spark):
     assert {rows[0][1], rows[2][1]} < {r.text for r in kept}
 
 
+def test_lines_repeated_often_do_not_hide_near_duplicates(spark):
+    page = lambda i, last: prose(i, 60) + f" one two three four {last}" * 50
+    rows = [(2 * i + j, page(100 + i, f"{last}{i}")) for i in range(20) for j, last in enumerate(("five", "six"))]
+    classes = near_duplicates.label_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in classes} == {i: i - i % 2 for i in range(40)}
+
+
 def test_signature_estimates_the_similarity():
     codes = near_duplicates.mix(np.concatenate([np.arange(1, 1001), np.arange(101, 1101)]).astype(np.uint64))
     one, two = near_duplicates.signatures(codes, np.repeat([0, 1], 1000), np.ones(2000), 2, 4096)
