@@ -1,9 +1,7 @@
 """Find and remove every long string of bytes that occurs more than once in a corpus.
 
-The method is that of suffix arrays built by prefix doubling: strings get a rank (here a fingerprint), the rank of a
-string of twice the length comes from its two halves, and a position leaves the work as soon as its rank is unique.
-Sorting every byte position of a large corpus would cost many times its size, so the first round ranks a sample that
-provably suffices. Each window of ``length`` bytes is represented by the smallest-ranked half-length string in it.
+Strings are compared by their ranks, which are 64-bit fingerprints. Ranking every byte position of a large corpus would
+cost many times its size, so only chosen strings are ranked, which provably suffices. Each window of ``length`` bytes is represented by the smallest-ranked half-length string in it.
 Equal windows choose equal representatives, so a window whose representative is unique is unique itself.
 
 1. Neighbouring windows with the same representative form a *run*. Runs with a unique representative leave.
