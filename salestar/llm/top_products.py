@@ -1,8 +1,8 @@
-"""Exact search for the largest inner products with vector-approximation files.
+"""Exact search for the largest inner products with vector approximations.
 
-Each block of vectors has an approximation: every component is cut to one of at most 64 cells. A scan of the cells
-gives an upper and a lower bound of every product. The exact vectors are then read in the order of their upper bounds
-until no unread one can reach the k-th best product found, so most of them are never read.
+A block of vectors is approximated whenever a block of queries searches it: every component is cut to one of at most 64
+cells. The cells give an upper and a lower bound of every product. Exact products are then computed in the order of their
+upper bounds until no other one can reach the k-th best found, so most of them are never computed.
 """
 
 from __future__ import annotations
