@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salestar.llm import (curve_neighbours, near_duplicates, passage_quality, personal_data, repeated_substrings,
-                          sentence_spans, sentencepiece_codec, source_mixing, top_products, toxicity)
+from salestar.llm import (curve_neighbours, exact_copies, merkle_manifest, near_duplicates, passage_quality, personal_data,
+                          repeated_substrings, sentence_spans, sentencepiece_codec, source_mixing, target_resampling,
+                          top_products, toxicity)
 from salestar.sources.tables import read_table
 
 MODEL_NAME = "piece_bpe_32k.model"
@@ -98,3 +99,29 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     known = read_table(spark, folder, "labels").filter(~_held_out(3, 1)).select("doc_id", F.col("toxic").alias("label"))
     scored = toxicity.ToxicityModel(docs.join(known, "doc_id")).score(docs)
     return scored.select("doc_id", _held_out(3, 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of the documents with equal texts stays, for every document."""
+    return exact_copies.label_copies(read_table(spark, folder, "documents"))
+
+
+def manifest_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Build a manifest of the documents, lose the line breaks of every other one, and verify them all against it.
+
+    ``verified`` is false for the documents that this changed.
+    """
+    docs = read_table(spark, folder, "documents")
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    leaf = merkle_manifest.digest_of(*map(F.col, ("doc_id", "source", "lang", "n_chars", "text")))
+    found = merkle_manifest.digest_of(*map(F.col, ("doc_id", "source", "lang", "n_chars")), F.replace("text", F.lit("\n"), F.lit("")))
+    rows = docs.select("doc_id", "source", leaf.alias("leaf"), F.when(altered, found).otherwise(leaf).alias("found"))
+    proved = merkle_manifest.proofs(rows)
+    return proved.select("doc_id", "leaf", "subroot", "root", merkle_manifest.siblings_digest(F.col("path")).alias("proof_sha256"),
+                         merkle_manifest.folded(F.col("found"), F.col("path")).alias("folded_root")).withColumn(
+                             "verified", F.col("folded_root") == F.col("root"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw the tenth of the documents that resembles the benchmark texts, and score them all."""
+    return target_resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
