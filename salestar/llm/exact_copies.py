@@ -1,7 +1,7 @@
 """Find documents with equal texts by deterministic block naming.
 
-White space is removed and the rest cut into blocks of a fixed size. All blocks of the corpus are sorted, and equal ones get
-one integer name: the place of the first of them. Then adjacent names are paired, the pairs are sorted and named in the
+White space is removed and the rest cut into blocks of a fixed size. All blocks of the corpus are sorted (by a hash, then by
+their bytes), and equal ones get one integer name: the place of the first of them. Then adjacent names are paired, the pairs are sorted and named in the
 same way, and so on until every document has a single name. Each step compares whole blocks or whole pairs, so two
 documents share a name exactly if their texts are equal; no digest decides it.
 
@@ -45,8 +45,8 @@ def identities(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", bloc
 
     Rows are told apart by their id and a 128-bit hash of their text; those that repeat both have one identity anyway.
     """
-    names = ranked(_blocks(docs, doc_id, text, block_bytes), ["block"], [*ROW, "place"], start="name",
-                   drop=["block"]).drop("position")
+    blocks = _blocks(docs, doc_id, text, block_bytes).withColumns({"h1": F.xxhash64("block"), "h2": F.xxhash64(F.lit(1), "block")})
+    names = ranked(blocks, ["block"], [*ROW, "place"], start="name", drop=["block", "h1", "h2"], hashes=["h1", "h2"]).drop("position")
     heads = names.filter("place = 0").select(*ROW, "chars", "sha256", "left", "name")
     named, step = heads.filter("left = 1").select("id", "chars", "sha256", F.lit(0).alias("round"), "name"), 0
     names, finished = names.filter("left > 1").select(*ROW, "left", "place", "name"), []

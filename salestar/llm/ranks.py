@@ -63,25 +63,30 @@ def _numbered(keys: list[str], kept: list[str]) -> Callable[[Iterator[pa.RecordB
 
 
 def ranked(df: DataFrame, keys: Sequence[str], ties: Sequence[str] = (), position: str = "position",
-           start: str = "start", drop: Sequence[str] = ()) -> DataFrame:
+           start: str = "start", drop: Sequence[str] = (), hashes: Sequence[str] = ()) -> DataFrame:
     """Sort ``df`` by ``keys`` and then ``ties`` (ascending, NULL first) and add where every row stands.
 
     ``position`` counts the rows before a row, and ``start`` the rows before the first one with equal ``keys``: a number
     that equal keys share and different keys never do. Columns in ``drop`` are left out of the result, which is stored.
     Rows of one key are spread over tasks as far as they differ in ``ties``. An empty table gives an empty one.
+
+    Spark samples the columns that it deals rows out by on the driver. For large keys, give columns with ``hashes`` of them,
+    128 bits or more: rows are sorted by these first, and dealt out by them in place of the keys. The keys themselves are
+    still compared, so different ones never share a ``start``.
     """
     kept = [field for field in df.schema if field.name not in drop]
     names = [field.name for field in kept]
     inner = df.select(*[F.col(name).alias(f"c{i}") for i, name in enumerate(df.columns)])
     short = {name: f"c{i}" for i, name in enumerate(df.columns)}
-    order = [short[name] for name in (*keys, *ties)]
+    order = [short[name] for name in (*hashes, *keys, *ties)]
+    ranges = [short[name] for name in (*(hashes or keys), *ties)]
     key_type = StructType([StructField(f"k{i}", df.schema[key].dataType) for i, key in enumerate(keys)])
     schema = StructType([StructField(short[field.name], field.dataType) for field in kept] + [
         StructField("task", IntegerType()), StructField("place", LongType()), StructField("begin", LongType()),
         StructField("edge", StructType([StructField("rows", LongType()), StructField("begin", LongType()),
                                         StructField("first", key_type), StructField("last", key_type)]))])
     run = _numbered([short[key] for key in keys], [short[name] for name in names])
-    rows = stored(inner.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(run, schema))
+    rows = stored(inner.repartitionByRange(*ranges).sortWithinPartitions(*order).mapInArrow(run, schema))
 
     tasks = Window.orderBy("task")  # one row for each partition
     before = tasks.rowsBetween(Window.unboundedPreceding, -1)
