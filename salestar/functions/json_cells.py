@@ -39,14 +39,19 @@ def _path(field: str) -> str:
 def parse_cell(cell: Column | str) -> Column:
     """JSON text to VARIANT; NULL for SQL NULL and for invalid JSON.
 
-    The parser stops after the first JSON value and ignores what follows.  A cell is
-    therefore also parsed inside an array and inside an object: only text that is one
-    JSON value and nothing else is valid in both places.
+    The parser stops after the first JSON value and ignores what follows.  The cell is
+    therefore parsed inside an array, before a number that depends on the cell: only if
+    the cell is one JSON value and nothing else does that number come second.
     """
     c = _col(cell)
-    in_array = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), c, F.lit("}")))
-    return F.when(in_array.isNotNull() & in_object.isNotNull(), F.try_parse_json(c))
+    seal = F.xxhash64(c)
+    sealed = F.try_parse_json(F.concat(F.lit("["), c, F.lit(","), seal.cast("string"), F.lit("]")))
+
+    def opened(s: Column) -> Column:
+        return F.when(F.try_variant_get(s["cell"], "$[1]", "bigint") == s["seal"], F.try_variant_get(s["cell"], "$[0]", "variant"))
+
+    # In an array, so that the cell is parsed once for both lookups.
+    return F.transform(F.array(F.struct(seal.alias("seal"), sealed.alias("cell"))), opened)[0]
 
 
 def json_int(value: Column | str, field: str) -> Column:

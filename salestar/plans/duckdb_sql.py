@@ -755,3 +755,37 @@ LANDING_TO_STAR_SQL = (
     + "," + _profit_cost("lt_dim_profit_cost", "lt_fact_sales", "lt_dim_product")
     + "\n" + _counts("lt_")
 )
+
+# The star before and after each of the four deliveries.
+_RUNS = ["", "s1_", "s2_", "s3_", "s4_"]
+
+_HEADLINE = """
+SELECT {run} AS run_no, {batch} AS batch_no, CAST(y AS INT) AS latest_year, CAST(units AS BIGINT) AS latest_year_units,
+       CAST(units0 AS BIGINT) AS previous_year_units, (units - units0) / NULLIF(CAST(units0 AS DOUBLE), 0) AS pct_change_units,
+       profit AS latest_year_profit, profit0 AS previous_year_profit, (profit - profit0) / NULLIF(profit0, 0) AS pct_change_profit
+FROM (SELECT MAX(y) AS y, SUM(quantity) FILTER (WHERE year(sale_date) = y) AS units,
+             SUM(quantity) FILTER (WHERE year(sale_date) = y - 1) AS units0,
+             CAST(SUM(CAST(total_profit AS DECIMAL(24,6))) FILTER (WHERE year(sale_date) = y) AS DOUBLE) AS profit,
+             CAST(SUM(CAST(total_profit AS DECIMAL(24,6))) FILTER (WHERE year(sale_date) = y - 1) AS DOUBLE) AS profit0
+      FROM {fact}, (SELECT MAX(year(sale_date)) AS y FROM {fact}))"""
+
+KPI_AFTER_EACH_DELIVERY_SQL = STREAM_CTES + "\nUNION ALL ".join(
+    _HEADLINE.format(run=run, batch=run or "CAST(NULL AS INT)", fact=f"{prefix}fact_sales") for run, prefix in enumerate(_RUNS))
+
+NIGHTLY_LOAD_HISTORY_SQL = (
+    STREAM_CTES + "".join("," + _profit_cost(f"{p}dim_profit_cost", f"{p}fact_sales", f"{p}dim_product") for p in _RUNS[:4])
+    + _STAGE_CTES + ",\nstaged_raw AS (SELECT * EXCLUDE (file_name, line_no) FROM lz_staged),"
+    + _step("s4_", "staged_raw", "lt_in_", "lt_") + "," + _profit_cost("lt_dim_profit_cost", "lt_fact_sales", "lt_dim_product")
+    + ",\nruns AS (" + "\nUNION ALL ".join(
+        f"SELECT {run} AS run_no, * FROM ({_counts(prefix)}) UNION ALL SELECT {run}, 'staged_sales', {staged}"
+        for run, prefix, staged in [*[(run, prefix, 0) for run, prefix in enumerate(_RUNS)],
+                                    *[(run, "lt_", "(SELECT COUNT(*) FROM lz_staged)") for run in (5, 6)]])
+    + ")\nSELECT *, rows - LAG(rows, 1, 0) OVER (PARTITION BY table_name ORDER BY run_no) AS rows_added FROM runs")
+
+PUBLISH_STAR_VIEWS_SQL = (
+    STAR_CTES + _ALL_CTES + "," + _profit_cost("dim_profit_cost", "fact_sales", "dim_product")
+    + "," + _profit_cost("later_dim_profit_cost", "fact_sales", "all_dim_product") + "\n" + "\nUNION ALL ".join(
+        f"SELECT '{t}' AS table_name, '{'table' if t == 'fact_sales' else 'view'}' AS kind, "
+        f"(SELECT COUNT(*) FROM {t}) AS rows_before, (SELECT COUNT(*) FROM {later}) AS rows_after"
+        for t, later in [*[(t, f"all_{t}") for t, _ in _DIM_KEYS], ("fact_sales", "fact_sales"),
+                         ("dim_profit_cost", "later_dim_profit_cost")]))

@@ -23,7 +23,7 @@ from salestar.operators.incremental import above_high_water_mark, append_above_m
 from salestar.operators.quality import check_quantity
 from salestar.operators.quality import duplicate_keys as find_duplicate_keys
 from salestar.operators.quality import null_key_rows as count_null_key_rows
-from salestar.plans import loads, reports, star as st, views
+from salestar.plans import history, loads, reports, star as st, views
 from salestar.sources import landing
 from salestar.sources.tables import RAW_NESTED_COLUMNS, TableStore, new_run_folder, read_table, table_path
 from salestar.streaming import refresh as stream
@@ -126,6 +126,24 @@ def dim_profit_cost(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store.replace(st.PROFIT_COST, st.dim_profit_cost(fact, product))
 
 
+def publish_star_views(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish the fact as a table and all else as views; rows of each before and after a delivery joins the source."""
+    store = new_store(spark, "publish_star_views")
+    source = store.path("staged_sales")
+    raw_sales(spark, sf_dir).write.parquet(source)
+    views_of_star = st.publish_views(source, store)
+
+    def counted(column: str) -> DataFrame:
+        now = st.table_counts({name: spark.table(name) for name in st.STAR_TABLES})
+        return store.replace(column, now.withColumnRenamed("rows", column))
+
+    before = counted("rows_before")
+    st.raw_input(raw_increment(spark, sf_dir)).write.mode("append").parquet(source)
+    st.follow_source(spark, views_of_star)
+    kind = F.when(F.col("table_name").isin(views_of_star), "view").otherwise("table").alias("kind")
+    return before.join(counted("rows_after"), "table_name").select("table_name", kind, "rows_before", "rows_after")
+
+
 def high_water_marks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Largest key of each incrementally loaded table: the mark the next load filters on."""
     star = star_of(spark, sf_dir)
@@ -242,6 +260,17 @@ def quality_gated_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     return st.table_counts(star).withColumn("refreshed", F.lit(refreshed))
 
 
+def kpi_after_each_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Yearly headlines after the first load and after each delivery, from monthly totals that every run adds to."""
+    return history.load_with_headlines(raw_sales(spark, sf_dir), raw_increment(spark, sf_dir), new_store(spark, "headlines"))
+
+
+def nightly_load_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the first load, each later delivery and the landed files added to each table of one kept star."""
+    return history.load_with_history(raw_sales(spark, sf_dir), raw_increment(spark, sf_dir),
+                                     read_table(spark, sf_dir, LANDING), new_store(spark, "nightly"))
+
+
 def rebuild_star_from_all_deliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replace every stored table with a full build over the staged sales and all deliveries."""
     store = stored_star(spark, sf_dir, "rebuild_star")

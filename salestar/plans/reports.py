@@ -190,7 +190,12 @@ def latest_year_rows(fact: DataFrame) -> DataFrame:
 
 def year_totals(star: Star) -> DataFrame:
     """One row of unfiltered headline figures for the latest year Y and Y-1."""
-    yearly = monthly_totals(star.fact).groupBy("year").agg(
+    return headline_totals(monthly_totals(star.fact))
+
+
+def headline_totals(monthly: DataFrame) -> DataFrame:
+    """The headline figures of ``year_totals`` from totals with their ``year``, of months or parts of them."""
+    yearly = monthly.groupBy("year").agg(
         F.sum("units").alias("units"), F.sum("total_profit").alias("total_profit"))
     flagged = attach_one_row(yearly, yearly.agg(F.max("year").alias("y")))
     latest, previous = F.col("year") == F.col("y"), F.col("year") == F.col("y") - 1

@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salestar.functions.measures import cost, profit, revenue
@@ -274,6 +274,27 @@ def register_views(star: Mapping[str, DataFrame], prefix: str = "") -> list[str]
     return names
 
 
+def publish_views(source: str, store: TableStore) -> list[str]:
+    """Store the fact, and publish every other table of the star as a view; returns the names of the views.
+
+    ``source`` is the Parquet folder of the staged sales.  The dimensions are views over it, and the rollup is a view over
+    the stored fact and the product view, so they follow new deliveries without a rebuild: add rows to ``source`` and call
+    ``follow_source``.  The fact keeps the sales and prices of its last build.
+    """
+    raw = store.spark.read.parquet(source)
+    views = Star({spec.table: build_dimension(raw, spec) for spec in DIMENSIONS})
+    prices = store.replace("fact_prices", views.product.select("product_id", "unit_cost", "unit_price"))
+    fact = store.replace(FACT, fact_sales(raw, prices, broadcast=fits_broadcast(prices)))
+    register_views({FACT: fact})
+    return register_views({**views, PROFIT_COST: dim_profit_cost(fact, views.product)})
+
+
+def follow_source(spark: SparkSession, views: list[str]) -> None:
+    """Let published views read the files that their source has now."""
+    for name in views:
+        spark.catalog.refreshTable(name)
+
+
 def table_counts(star: Mapping[str, DataFrame], names: list[str] | None = None) -> DataFrame:
     """One row per table: table_name, rows."""
     parts = [star[n].agg(F.count(F.lit(1)).cast("bigint").alias("rows"))

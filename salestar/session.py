@@ -28,6 +28,8 @@ SETTINGS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
+    # Nested cells whose objects repeat a key are valid; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -30,7 +30,7 @@ CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
+    "nullValue": "\u0000",  # what the parser puts for an empty unquoted cell; a quoted one stays text
     "timestampNTZFormat": TIMESTAMP_FORMAT,
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT,

@@ -178,3 +178,37 @@ def test_landed_files_reach_a_stored_star_once_even_after_a_stop(spark, monkeypa
     files["landing/b.csv"] = [HEADER, line(sale_id="3", product=kettle)]
     loads.load_landed_files(landing_frame(spark, files), store)
     assert sold() == ([1, 2, 3], [(10, 6)])
+
+
+def write_files(folder, files: dict) -> None:
+    for name, lines in files.items():
+        path = folder / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("".join(text + "\n" for text in lines), encoding="utf-8", newline="")
+
+
+def test_folder_of_files_gives_the_rows_of_their_lines(spark, tmp_path):
+    """Files cut into splits of a few lines; names with characters that paths and patterns treat apart."""
+    long_file = [HEADER, "", *[line(sale_id=str(i), customer='""') for i in range(500)], "cut,line"]
+    files = {"landing/a.csv": FILE_A, "landing/b + 1%[x].csv": FILE_B, "long.csv": long_file}
+    incoming = tmp_path / "in coming"
+    write_files(incoming, files)
+    area = StagingArea(spark, new_run_folder(spark, "folder-test"))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        area.stage_folder(str(incoming))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    parsed = parse_lines(landing_frame(spark, files))
+    want = parsed.selectExpr("file_name", "line_no", "reason IS NULL", "sale_id", "quantity", "if(reason IS NULL, customer, NULL)")
+    got = area.lines().select("file_name", "line_no", "accepted", "sale_id", "quantity", "customer")
+    rejected = parsed.where("reason IS NOT NULL").select("file_name", "line_no", "reason")
+    assert approx_rows(got.where("accepted").collect()) == approx_rows(want.where("reason IS NULL").collect())
+    assert approx_rows(area.rejected().select("file_name", "line_no", "reason").collect()) == approx_rows(rejected.collect())
+    assert got.where("NOT accepted").where("sale_id IS NULL AND quantity IS NULL").count() == rejected.count() > 0
+    assert got.where("file_name = 'long.csv' AND customer = ''").count() == 500
+
+    assert area.stage_folder(str(incoming)) is None  # nothing new
+    write_files(incoming, {"later.csv": [HEADER, line(sale_id="9")]})
+    assert area.stage_folder(str(incoming)).accepted.count() == 1
