@@ -35,6 +35,11 @@ def above_high_water_mark(delta: DataFrame, target: DataFrame, key: str) -> Data
     return delta.where(k.isNotNull() & F.coalesce(k > high_water_mark(target, key), F.lit(True)))
 
 
+def above_mark(delta: DataFrame, key: str, mark: int | None) -> DataFrame:
+    """As ``above_high_water_mark``, for a mark that is known; the filter can reach the scan of the delta."""
+    return delta.where(F.col(key).isNotNull() if mark is None else F.col(key) > F.lit(mark))
+
+
 def append_above_mark(target: DataFrame, delta: DataFrame, key: str) -> DataFrame:
     """The stored rows unchanged plus the delta rows above the mark."""
     return target.unionByName(above_high_water_mark(delta, target, key))

@@ -54,16 +54,31 @@ def totals_by_label(fact: DataFrame, dim: DataFrame, key: str, labels: Sequence[
     return resum_by(labelled, labels, sums.keys())
 
 
+def is_member(label: Column, members: Sequence[str | None]) -> Column:
+    """True if a label is one of ``members``; NULL matches NULL."""
+    cond = F.lit(False)
+    for m in members:
+        cond = cond | (label.isNull() if m is None else F.coalesce(label == F.lit(m), F.lit(False)))
+    return cond
+
+
 def keys_with_label(dim: DataFrame, key: str, label: str, members: Sequence[str | None]) -> DataFrame:
     """Distinct non-NULL keys having at least one label among ``members`` (NULL matches NULL)."""
-    lab = F.col(label)
-    cond = None
-    for m in members:
-        c = lab.isNull() if m is None else (lab == F.lit(m))
-        cond = c if cond is None else (cond | c)
-    if cond is None:
-        cond = F.lit(False)
-    return dim.where(F.col(key).isNotNull() & cond).select(key).distinct()
+    return dim.where(F.col(key).isNotNull() & is_member(F.col(label), members)).select(key).distinct()
+
+
+def flag_by_label(fact: DataFrame, dim: DataFrame, key: str, tests: Mapping[str, tuple[str, Sequence[str | None]]]) -> DataFrame:
+    """Add a boolean column for each test (label, members): whether ``filter_by_label`` would keep the row.
+
+    All tests on one key take one join.  It needs the selected keys only, unless a NULL
+    member also selects the keys that the dimension does not know.
+    """
+    flags = dim.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).agg(
+        *[F.bool_or(is_member(F.col(label), members)).alias(name) for name, (label, members) in tests.items()])
+    if not any(None in members for _, members in tests.values()):
+        flags = flags.where(F.greatest(*[F.col(name) for name in tests], F.lit(False)))
+    joined = fact.join(flags, F.col(key) == F.col("_key"), "left").drop("_key")
+    return joined.withColumns({name: F.coalesce(name, F.lit(None in members)) for name, (_, members) in tests.items()})
 
 
 def filter_by_label(fact: DataFrame, dim: DataFrame, key: str, label: str,

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from salestar.functions.json_cells import cell_shape
 from salestar.functions.measures import exact_sum, to_double
-from salestar.operators.incremental import above_high_water_mark, append_above_mark, max_key, upsert_by_key
+from salestar.operators.incremental import above_high_water_mark, append_above_mark, max_key
 from salestar.operators.quality import check_quantity
 from salestar.operators.quality import duplicate_keys as find_duplicate_keys
 from salestar.operators.quality import null_key_rows as count_null_key_rows
@@ -59,10 +59,10 @@ def new_store(spark: SparkSession, label: str) -> TableStore:
     return TableStore(spark, new_run_folder(spark, label))
 
 
-def stored_star(spark: SparkSession, sf_dir: str, label: str) -> TableStore:
+def stored_star(spark: SparkSession, sf_dir: str, label: str, for_merges: bool = False) -> TableStore:
     """A fresh store holding the full build over the staged sales."""
     store = new_store(spark, label)
-    st.build_star(raw_sales(spark, sf_dir), store)
+    st.build_star(raw_sales(spark, sf_dir), store, for_merges)
     return store
 
 
@@ -223,32 +223,30 @@ def refresh_star_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
 def dim_customer_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the delivered customers into the stored customer dimension by key."""
     store = new_store(spark, "dim_customer_upsert")
-    name, key = st.DIM_CUSTOMER.table, st.DIM_CUSTOMER.key
-    stored = store.replace(name, st.dim_customer(raw_sales(spark, sf_dir)))
-    merge = upsert_by_key(stored, st.dim_customer(raw_increment(spark, sf_dir)), key)
+    store.replace(st.DIM_CUSTOMER.table, st.dim_customer(raw_sales(spark, sf_dir)), st.DIM_CUSTOMER.key)
+    return _merge(store, st.DIM_CUSTOMER.table, st.dim_customer(raw_increment(spark, sf_dir)), st.DIM_CUSTOMER.key)
+
+
+def _merge(store: TableStore, name: str, delta: DataFrame, key: str) -> DataFrame:
+    """The table after a merge; rejected rows are stored beside it."""
+    merge = store.merge(name, delta, key)
     store.replace(st.rejected_table(name), merge.rejected.withColumn("rejected_key", F.col(key)))
-    return store.replace_from_self(name, merge.merged)
+    return merge.merged
 
 
 def fact_sales_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge re-sent and new sales into the stored fact by sale_id (products merged first)."""
     raw, inc = raw_sales(spark, sf_dir), st.raw_input(raw_increment(spark, sf_dir))
     store = new_store(spark, "fact_sales_upsert")
-    product = store.replace(st.DIM_PRODUCT.table, st.dim_product(raw))
-    store.replace(st.FACT, st.fact_sales(raw, product, broadcast=st.fits_broadcast(product)))
-    pmerge = upsert_by_key(product, st.dim_product(inc), st.DIM_PRODUCT.key)
-    store.replace(st.rejected_table(st.DIM_PRODUCT.table),
-                  pmerge.rejected.withColumn("rejected_key", F.col(st.DIM_PRODUCT.key)))
-    product = store.replace_from_self(st.DIM_PRODUCT.table, pmerge.merged)
-    fmerge = upsert_by_key(store.read(st.FACT), st.fact_sales(inc, product, broadcast=st.fits_broadcast(product)),
-                           st.FACT_KEY)
-    store.replace(st.rejected_table(st.FACT), fmerge.rejected.withColumn("rejected_key", F.col(st.FACT_KEY)))
-    return store.replace_from_self(st.FACT, fmerge.merged)
+    product = store.replace(st.DIM_PRODUCT.table, st.dim_product(raw), st.DIM_PRODUCT.key)
+    store.replace(st.FACT, st.fact_sales(raw, product, broadcast=st.fits_broadcast(product)), st.FACT_KEY)
+    product = _merge(store, st.DIM_PRODUCT.table, st.dim_product(inc), st.DIM_PRODUCT.key)
+    return _merge(store, st.FACT, st.fact_sales(inc, product, broadcast=st.fits_broadcast(product)), st.FACT_KEY)
 
 
 def upsert_star_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge all later deliveries into the stored star by key; rows and rejected keys per table."""
-    store = stored_star(spark, sf_dir, "upsert_star_by_key")
+    store = stored_star(spark, sf_dir, "upsert_star_by_key", for_merges=True)
     star, rejected = st.upsert_star(raw_increment(spark, sf_dir), store)
     return st.table_counts(star).join(rejected, "table_name").select("table_name", "rows", "rejected_keys")
 

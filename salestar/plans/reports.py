@@ -25,10 +25,12 @@ from salestar.functions.measures import (
     percent_label, sale_day, sale_month, sale_year, share, to_double,
 )
 from salestar.operators.labels import (
-    aggregate_by, attach_labels, attach_one_row, filter_by_label, order_by_measure, totals_by_label,
+    aggregate_by, attach_labels, attach_one_row, filter_by_label, flag_by_label, is_member, order_by_measure, resum_by,
+    totals_by_label,
 )
 from salestar.operators.trend import linear_trend
 from salestar.plans.star import Star
+from salestar.sources.tables import shared_folder
 
 # Shared dashboard filters: field -> (dimension table, key, label column).
 LABEL_FIELDS = {
@@ -61,11 +63,7 @@ def filter_fact(star: Star, filters: Filters | None = None) -> DataFrame:
     for field, members in filter_pairs(filters):
         members = list(dict.fromkeys(members))
         if field == MONTH_FIELD:
-            m = kpi_month()
-            cond = F.lit(False)
-            for v in members:
-                cond = cond | (m.isNull() if v is None else (m == F.lit(v)))
-            fact = fact.where(cond)
+            fact = fact.where(is_member(kpi_month(), members))
         else:
             table, key, label = LABEL_FIELDS[field]
             fact = filter_by_label(fact, star[table], key, label, members)
@@ -98,14 +96,18 @@ def total_profit_kpi(star: Star, filters: Filters | None = None) -> DataFrame:
 def profit_by_label(star: Star, table: str, key: str, label: str,
                     filters: Filters | None = None, ordered: bool = True) -> DataFrame:
     """Profit per label with its share of the unfiltered total, largest first."""
-    fact = filter_fact(star, filters)
-    totals = totals_by_label(fact, star[table], key, [label], {"total_profit": F.col("total_profit")},
-                             exact=["total_profit"])
-    out = totals.select(label, to_double("total_profit").alias("total_profit"),
-                        share("total_profit", grand_profit(star)).alias("profit_share"))
+    per_key = aggregate_by(filter_fact(star, filters), [key], {"total_profit": F.col("total_profit")}, exact=["total_profit"])
+    out = _profit_shares(per_key, star[table], key, label, grand_profit(star))
     return order_by_measure(out, "total_profit", label) if ordered else out
 
 
+def _profit_shares(per_key: DataFrame, dim: DataFrame, key: str, label: str, grand: Column) -> DataFrame:
+    """Profit per label, from exact profit per key, with its share of the ``grand`` total."""
+    totals = resum_by(attach_labels(per_key, dim, key, [label]), [label], ["total_profit"])
+    return totals.select(label, to_double("total_profit").alias("total_profit"),
+                         share("total_profit", grand).alias("profit_share"))
+
+
 def profit_by_customer(star: Star, filters: Filters | None = None) -> DataFrame:
     return profit_by_label(star, "dim_customer", "customer_id", "customer_name", filters)
 
@@ -209,23 +211,26 @@ def headline_totals(monthly: DataFrame) -> DataFrame:
 
 
 def _kpi(star: Star, measure: str, filters: Filters | None) -> DataFrame:
+    return _kpi_series(measure, year_totals(star), monthly_totals(filter_fact(star, filters)), bool(filters))
+
+
+def _kpi_series(measure: str, headline: DataFrame, monthly: DataFrame, filtered: bool) -> DataFrame:
+    """The months of the latest year beside the headline, which comes from the unfiltered sales."""
     if measure == "units":
         value = F.col("units").cast("bigint").alias("units")
         latest, previous, name = "latest_year_units", "previous_year_units", "units"
     else:
         value = to_double("total_profit").alias("total_profit")
         latest, previous, name = "latest_year_profit", "previous_year_profit", "profit"
-    head = year_totals(star).select(
+    head = headline.select(
         "latest_year", latest, previous,
         pct_change(latest, previous).alias(f"pct_change_{name}"),
         pct_change_positive(latest, previous).alias(f"pct_change_{name}_positive"),
         pct_change_negative(latest, previous).alias(f"pct_change_{name}_negative"))
-    fact = filter_fact(star, filters)
-    monthly = attach_one_row(monthly_totals(fact), head)
-    series = monthly.where(F.col("year") == F.col("latest_year"))
-    if filters:
+    series = attach_one_row(monthly, head).where(F.col("year") == F.col("latest_year"))
+    if filtered:
         # The headline year stays global; the shown year is the latest among passing rows.
-        shown = fact.agg(F.max(sale_year("sale_date")).cast("int").alias("shown_year"))
+        shown = monthly.agg(F.max("year").cast("int").alias("shown_year"))
         series = attach_one_row(series, shown).withColumn("latest_year", F.col("shown_year"))
     return series.select(
         "month", value, "latest_year", latest, previous, f"pct_change_{name}",
@@ -271,7 +276,10 @@ def profit_trend_line(star: Star, filters: Filters | None = None) -> DataFrame:
 
 def profit_over_time(star: Star, filters: Filters | None = None) -> DataFrame:
     """Daily profit with the fitted trend value of each day."""
-    daily = daily_profit(star, filters)
+    return _with_trend(daily_profit(star, filters))
+
+
+def _with_trend(daily: DataFrame) -> DataFrame:
     points = daily.where(F.col("total_profit").isNotNull()).select(
         days_since_epoch("day").alias("x"), F.col("total_profit").alias("y"))
     line = linear_trend(points, "x", "y").select("slope", "intercept")
@@ -507,20 +515,68 @@ SHEET_SELECTION_FIELD = {
 }
 
 
+OVERVIEW_KEYS = ["day", "customer_id", "location_id", "product_id"]
+
+
+def overview_totals(star: Star, states: Mapping[str, Filters]) -> DataFrame:
+    """Totals of the fact per day, customer, store and product, for several filter states in one pass.
+
+    Every sale carries a flag for each filter, so the fact is read once.  A row belongs to the key whose ``by_<key>`` is 1
+    and holds ``rows_``, ``units_`` and exact ``profit_`` of the sales that pass each named state.
+    """
+    tests = list(dict.fromkeys((field, tuple(members)) for state in states.values() for field, members in filter_pairs(state)))
+    flags = {test: f"_passes_{i}" for i, test in enumerate(tests)}
+    fact = star.fact.select("customer_id", "location_id", "product_id", "quantity", "total_profit",
+                            sale_day("sale_date").alias("day"), kpi_month().alias(MONTH_FIELD))
+    fact = fact.withColumns({flags[t]: is_member(F.col(MONTH_FIELD), t[1]) for t in tests if t[0] == MONTH_FIELD})
+    for table, key in dict.fromkeys(LABEL_FIELDS[field][:2] for field, _ in tests if field != MONTH_FIELD):
+        of_key = {flags[t]: (LABEL_FIELDS[t[0]][2], t[1]) for t in tests if t[0] != MONTH_FIELD and LABEL_FIELDS[t[0]][1] == key}
+        fact = flag_by_label(fact, star[table], key, of_key)
+    sums = []
+    for name, state in states.items():
+        passes = F.lit(True)
+        for field, members in filter_pairs(state):
+            passes = passes & F.col(flags[field, tuple(members)])
+        sums += [F.count_if(passes).alias(f"rows_{name}"), F.sum(F.when(passes, F.col("quantity"))).alias(f"units_{name}"),
+                 exact_sum(F.when(passes, F.col("total_profit"))).alias(f"profit_{name}")]
+    return fact.groupingSets([[key] for key in OVERVIEW_KEYS], *OVERVIEW_KEYS).agg(
+        *[(1 - F.grouping(key)).alias(f"by_{key}") for key in OVERVIEW_KEYS], *sums)
+
+
 def sales_overview(star: Star, filters: Filters | None = None,
                    selections: Filters | None = None) -> dict[str, DataFrame]:
-    """All eight sheets under one filter state; each sheet ignores its own selection."""
-    def f(sheet: str) -> dict:
-        return cross_filters(filters, selections, SHEET_SELECTION_FIELD[sheet])
+    """All eight sheets under one filter state; each sheet ignores its own selection.
+
+    The fact is read once, when this is called; the sheets come from its totals per day and key, which are stored.
+    """
+    states = {sheet: cross_filters(filters, selections, field) for sheet, field in SHEET_SELECTION_FIELD.items()}
+    shared_folder(star.fact.sparkSession)
+    totals = overview_totals(star, {**states, "all": []}).checkpoint()
+
+    def of(sheet: str, key: str) -> DataFrame:
+        return totals.where((F.col(f"by_{key}") == 1) & (F.col(f"rows_{sheet}") > 0)).select(
+            key, F.col(f"units_{sheet}").alias("units"), F.col(f"profit_{sheet}").alias("total_profit"))
+
+    def months(sheet: str) -> DataFrame:
+        dated = of(sheet, "day").where(F.col("day").isNotNull())
+        return resum_by(dated, [sale_month("day").alias("month")], ["units", "total_profit"]).withColumn("year", F.year("month"))
+
+    def shares(sheet: str, key: str, label: str) -> DataFrame:
+        table, grand = LABEL_FIELDS[label][0], of("all", "day").agg(F.sum("total_profit")).scalar()
+        return order_by_measure(_profit_shares(of(sheet, key), star[table], key, label, grand), "total_profit", label)
+
+    headline = headline_totals(months("all"))
+    daily = of("profit_over_time", "day").where(F.col("day").isNotNull()).select("day", to_double("total_profit").alias("total_profit"))
     return {
-        "order_kpi": order_kpi(star, f("order_kpi")),
-        "profit_kpi": profit_kpi(star, f("profit_kpi")),
-        "profit_by_customer": profit_by_customer(star, f("profit_by_customer")),
-        "profit_by_location": profit_by_location(star, f("profit_by_location")),
-        "profit_by_category": profit_by_category(star, f("profit_by_category")),
-        "profit_over_time": profit_over_time(star, f("profit_over_time")),
-        "total_profit_kpi": total_profit_kpi(star, f("total_profit_kpi")),
-        "profit_by_product": profit_by_product(star, f("profit_by_product")),
+        "order_kpi": _kpi_series("units", headline, months("order_kpi"), bool(states["order_kpi"])),
+        "profit_kpi": _kpi_series("profit", headline, months("profit_kpi"), bool(states["profit_kpi"])),
+        "profit_by_customer": shares("profit_by_customer", "customer_id", "customer_name"),
+        "profit_by_location": shares("profit_by_location", "location_id", "country"),
+        "profit_by_category": shares("profit_by_category", "product_id", "category"),
+        "profit_over_time": _with_trend(daily),
+        "total_profit_kpi": of("total_profit_kpi", "day").agg(to_double(F.sum("total_profit")).alias("total_profit"),
+                                                              F.sum("units").cast("bigint").alias("units")),
+        "profit_by_product": shares("profit_by_product", "product_id", "product_name"),
     }
 
 

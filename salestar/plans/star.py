@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from salestar.functions.measures import cost, profit, revenue
 from salestar.operators.flatten import distinct_rows, extract_fields, flatten_nested
-from salestar.operators.incremental import above_high_water_mark, split_delta, upsert_by_key
+from salestar.operators.incremental import above_mark, split_delta, upsert_by_key
 from salestar.operators.quality import quality_report
 from salestar.sources.tables import RAW_COLUMNS, RAW_SALE_COLUMNS, TableStore
 
@@ -325,12 +325,17 @@ def run_concurrently(steps: list[Callable[[], object]]) -> list:
         return [f.result() for f in futures]
 
 
-def build_star(raw: DataFrame, store: TableStore) -> Star:
-    """Full build: write the six dimensions, then the fact, then the rollup."""
-    run_concurrently([
-        (lambda spec=spec: store.replace(spec.table, build_dimension(raw, spec))) for spec in DIMENSIONS])
+def build_star(raw: DataFrame, store: TableStore, for_merges: bool = False) -> Star:
+    """Full build: write the six dimensions, then the fact, then the rollup.
+
+    With ``for_merges`` the keyed tables are stored by ranges of their keys, as ``upsert_star`` uses them.
+    """
+    def write(name: str, df: DataFrame) -> DataFrame:
+        return store.replace(name, df, TABLE_KEYS[name] if for_merges else None)
+
+    run_concurrently([(lambda spec=spec: write(spec.table, build_dimension(raw, spec))) for spec in DIMENSIONS])
     product = store.read(DIM_PRODUCT.table)
-    fact = store.replace(FACT, fact_sales(raw, product, broadcast=fits_broadcast(product)))
+    fact = write(FACT, fact_sales(raw, product, broadcast=fits_broadcast(product)))
     store.replace(PROFIT_COST, dim_profit_cost(fact, product))
     return load_star(store)
 
@@ -353,17 +358,16 @@ def refresh_star(delta_raw: DataFrame, store: TableStore) -> Star:
     delta_raw = raw_input(delta_raw)
 
     def append_dimension(spec: DimensionSpec) -> DataFrame:
-        stored = store.read(spec.table)
-        return store.append(spec.table, above_high_water_mark(build_dimension(delta_raw, spec), stored, spec.key))
+        mark = store.largest_key(spec.table, spec.key)
+        return store.append(spec.table, above_mark(build_dimension(delta_raw, spec), spec.key, mark))
 
     run_concurrently([(lambda spec=spec: append_dimension(spec)) for spec in DIMENSIONS])
     product = store.read(DIM_PRODUCT.table)
     # The fact's mark is taken once as a literal: the filter then reaches the
     # Parquet scan of the delivery, and it names exactly the rows this run appends.
-    mark = store.read(FACT).agg(F.max(FACT_KEY)).first()[0]
-    key = F.col(FACT_KEY)
+    mark = store.largest_key(FACT, FACT_KEY)
     priced = fact_sales(delta_raw, product, broadcast=fits_broadcast(product))
-    store.append(FACT, priced.where(key.isNotNull() & (F.lit(True) if mark is None else key > F.lit(mark))))
+    store.append(FACT, above_mark(priced, FACT_KEY, mark))
     store.replace(PROFIT_COST, dim_profit_cost(store.read(FACT), product))
     return load_star(store)
 
@@ -389,9 +393,8 @@ def upsert_star(delta_raw: DataFrame, store: TableStore) -> tuple[Star, DataFram
             delta = fact_sales(delta_raw, product, broadcast=fits_broadcast(product))
         else:
             delta = build_dimension(delta_raw, DIMENSION_BY_TABLE[name])
-        merge = upsert_by_key(store.read(name), delta, key)
+        merge = store.merge(name, delta, key)
         rejected = store.replace(rejected_table(name), merge.rejected.withColumn("rejected_key", F.col(key)))
-        store.replace_from_self(name, merge.merged)
         return rejected.agg(F.count_distinct("rejected_key")).first()[0]
 
     # The dimension merges are independent; the fact is priced against the merged

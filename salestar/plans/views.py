@@ -3,9 +3,9 @@
 A saved view is a set of (field, member) selections: members of one field are
 ORed, fields are ANDed, and a field without selections means all.  Rather than
 running one filtered query per view, each product, store, customer and month is
-given the list of views that select it.  The fact is then grouped by what its
-four lists hold together, which leaves few rows, and only those are matched to
-views.  A group passes a view that lists it once for every field the view
+given the list of views that select it.  Many share a list, so each different list has
+a number, and a sale carries four numbers.  The fact is grouped by these, which leaves
+few rows, and only those get their lists back and are matched to views.  A group passes a view that lists it once for every field the view
 constrains.  No step holds a row per sale and view.  Views without selections see
 the unfiltered totals, computed once.
 """
@@ -23,8 +23,8 @@ from salestar.sources.tables import shared_folder
 
 FILTER_KEYS = ["product_id", "location_id", "customer_id", MONTH_FIELD]
 
-# Most list entries, 16 bytes each, that are broadcast for one key: about 64 MB.
-BROADCAST_ENTRIES = 4_000_000
+# Most selected keys (with the number of their list, 16 bytes or so) that are broadcast: about 64 MB.
+BROADCAST_KEYS = 4_000_000
 
 
 def view_selections(views: DataFrame) -> DataFrame:
@@ -38,11 +38,11 @@ def view_names(views: DataFrame) -> DataFrame:
     return views.groupBy("view_id").agg(F.min("view_name").alias("view_name"))
 
 
-def selecting_views(star: Star, fact: DataFrame, selections: DataFrame, key: str) -> DataFrame:
-    """The keys (``_key``) of the fact that some view selects, each with the ``_views`` that do.
+def selecting_views(star: Star, fact: DataFrame, selections: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The keys (``_key``) of the fact that some view selects, each with the number of its ``_list``, and the ``_views`` of each list.
 
-    A view is listed once for each of its fields that selects the key.  The result is
-    stored and counted, so that it is only broadcast when it is small.
+    A view is listed once for each of its fields that selects the key.  The results are
+    stored and counted, so that the keys are only broadcast when they are few.
     """
     keys = fact.select(key).distinct()
     if key == MONTH_FIELD:
@@ -59,8 +59,9 @@ def selecting_views(star: Star, fact: DataFrame, selections: DataFrame, key: str
         F.array_sort(F.collect_list("view")).alias("_views"))
     shared_folder(fact.sparkSession)
     lists = lists.checkpoint()
-    entries = lists.agg(F.sum(F.size("_views"))).first()[0] or 0
-    return F.broadcast(lists) if entries <= BROADCAST_ENTRIES else lists
+    numbered = lists.select("_views").distinct().withColumn("_list", F.monotonically_increasing_id()).checkpoint()
+    selected = lists.join(numbered, "_views").select("_key", "_list").checkpoint()
+    return F.broadcast(selected) if selected.count() <= BROADCAST_KEYS else selected, numbered
 
 
 def grouped_by_views(star: Star, views: DataFrame, *keys: str) -> DataFrame:
@@ -68,13 +69,16 @@ def grouped_by_views(star: Star, views: DataFrame, *keys: str) -> DataFrame:
     fact = star.fact.withColumn(MONTH_FIELD, kpi_month("sale_date")).select(
         *FILTER_KEYS, as_exact("total_profit").alias("total_profit"), F.col("quantity").alias("units"))
     selections = view_selections(views)
-    sales = fact
+    sales, lists = fact, {}
     for key in FILTER_KEYS:
-        lists = selecting_views(star, fact, selections, key).withColumnRenamed("_views", f"_views_{key}")
-        sales = sales.join(lists, F.col(key).eqNullSafe(F.col("_key")), "left").drop("_key")
-    listed = F.flatten(F.array_compact(F.array(*[f"_views_{key}" for key in FILTER_KEYS])))
-    return sales.groupBy(listed.alias("listed"), *keys).agg(
+        selected, lists[key] = selecting_views(star, fact, selections, key)
+        sales = sales.join(selected.withColumnRenamed("_list", f"_list_{key}"), F.col(key).eqNullSafe(F.col("_key")), "left").drop("_key")
+    groups = sales.groupBy(*[f"_list_{key}" for key in FILTER_KEYS], *keys).agg(
         F.sum("total_profit").alias("total_profit"), F.sum("units").alias("units"))
+    for key, numbered in lists.items():
+        groups = groups.join(numbered.withColumnsRenamed({"_list": f"_list_{key}", "_views": f"_views_{key}"}), f"_list_{key}", "left")
+    listed = F.flatten(F.array_compact(F.array(*[f"_views_{key}" for key in FILTER_KEYS])))
+    return groups.select(listed.alias("listed"), *keys, "total_profit", "units")
 
 
 def per_view(groups: DataFrame) -> DataFrame:

@@ -253,3 +253,16 @@ def test_wide_rows_carry_every_label(star):
     rows = reports.star_join_wide(star).where("sale_id = 2").collect()
     assert len(rows) == 1
     assert {"Bo", "Japan", "Lamp", "Lighting", "PROMO_1", "Post", 5, 40.0} <= set(rows[0].asDict().values())
+
+
+def test_dashboard_reads_the_sales_once_and_equals_the_single_sheets(spark, star, tmp_path):
+    """Every sheet of the dashboard equals the same report under its own filters."""
+    filters, selections = {"category": ["Kitchen", None], "kpi_month": ["2024-01", "2023-03"]}, {"country": ["France"], "category": ["Kitchen"]}
+    states = {sheet: reports.cross_filters(filters, selections, field) for sheet, field in reports.SHEET_SELECTION_FIELD.items()}
+    star.fact.write.parquet(str(tmp_path / "fact"))
+    star = st.Star({**star, st.FACT: spark.read.parquet(str(tmp_path / "fact"))})
+    plan = reports.overview_totals(star, states)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
+    for sheet, got in reports.sales_overview(star, filters, selections).items():
+        want = getattr(reports, sheet)(star, states[sheet])
+        assert got.columns == want.columns and approx_rows(got.collect()) == approx_rows(want.collect()), sheet
