@@ -23,9 +23,10 @@ def components(links: DataFrame) -> DataFrame:
     state = None
     while state != (state := _state(links)):
         both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
+        # Stored, so that Spark can split the links of a frequent item over several tasks of the join.
+        lowest = stored(both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low")))
         large = stored(both.join(lowest, "a").filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
-        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
+        lowest = stored(large.groupBy("a").agg(F.min("b").alias("low")))
         joined = large.join(lowest, "a").select("a", "b", "low")
         links = stored(joined.filter("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
                        .unionAll(lowest.select("a", F.col("low").alias("b"))).distinct())

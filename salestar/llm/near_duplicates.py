@@ -7,8 +7,9 @@ documents. Arrivals are only drawn until every component is filled, so long docu
 
 Bands of components give candidates, and candidates are compared exactly. Within a bucket every document is compared
 with one pivot, the most connected of them, which settles groups of copies however large. Buckets that still hold documents
-of several groups are compared in blocks, and only links that join two groups become rows. Equal texts count once
-throughout.
+of several groups are compared in blocks, and only links that join two groups become rows. There the documents outside the
+largest group go to every block and those inside it to few, so a few strangers among many copies cost little. Equal texts
+count once throughout.
 """
 
 from __future__ import annotations
@@ -155,6 +156,29 @@ def _links_within(least: float):
     return run
 
 
+def meeting_places(grouped: DataFrame) -> DataFrame:
+    """Deal the documents of each bucket with several groups out to blocks: one row for each block that a document meets.
+
+    A document has its ``own`` block and meets those in ``with``. Documents outside the bucket's largest group meet all
+    blocks. Those inside it only meet the blocks of the others, never each other.
+    """
+    parts = grouped.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("shingles"))
+    buckets = parts.groupBy("bucket").agg(F.max(F.struct("n", "shingles", "component")).alias("top"), F.count(F.lit(1)).alias("groups"),
+                                          F.sum("n").alias("n"), F.sum("shingles").alias("shingles")).filter("groups > 1")
+
+    def blocks(n: Column, shingles: Column) -> Column:
+        return F.ceil(F.greatest(n / BLOCK, shingles / BLOCK_SHINGLES)).cast("int")
+
+    outside = blocks(F.col("n") - F.col("top.n"), F.col("shingles") - F.col("top.shingles")).alias("outside")
+    buckets = stored(buckets.select("bucket", F.col("top.component").alias("largest"), outside,
+                                    blocks(F.col("top.n"), F.col("top.shingles")).alias("inside")))
+    largest, place = F.col("component") == F.col("largest"), F.hash("item")
+    own = F.when(largest, F.col("outside") + F.pmod(place, F.col("inside"))).otherwise(F.pmod(place, F.col("outside")))
+    met = F.when(largest, F.col("outside")).otherwise(F.col("outside") + F.col("inside"))
+    return grouped.join(buckets, "bucket").select("bucket", "item", "component", own.alias("own"),
+                                                  F.explode(F.sequence(F.lit(0), met - 1)).alias("with"))
+
+
 def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, text: str = "text") -> DataFrame:
     """``item`` and ``component`` for every distinct text that is linked to another one.
 
@@ -164,8 +188,8 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, text: str
     texts = docs.filter(F.length(text) > 0).select(item_of(text).alias("item"), F.lower(text).alias("text"))
     signed = stored(texts.mapInArrow(_buckets, f"item {ITEM}, buckets array<long>, sketch binary, size long").dropDuplicates(["item"]))
     entries = signed.select("item", "size", F.explode("buckets").alias("bucket"))
-    sizes = stored(entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("shingles")).filter("n > 1"))
-    shared = stored(entries.drop("size").join(sizes, "bucket"))
+    sizes = stored(entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"))
+    shared = stored(entries.join(sizes, "bucket"))
     degree = stored(shared.groupBy("item").agg(F.sum("n").alias("degree")))
     sets = stored(marked_rows(texts, degree, ["item"]).mapInArrow(_shingle_sets, f"item {ITEM}, shingles binary").dropDuplicates(["item"]))
 
@@ -179,13 +203,7 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, text: str
     groups = stored(components(links))
     grouped = stored(shared.join(groups, "item", "left")
                      .withColumn("component", F.xxhash64(F.coalesce("component", "item"))))
-    several = stored(grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                     .filter("low != high").select("bucket"))
-    blocks = F.ceil(F.greatest(F.col("n") / BLOCK, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
-    placed = (grouped.join(several, "bucket")
-              .select("bucket", "item", "component", F.pmod(F.hash("item"), blocks).alias("own"),
-                      F.explode(F.sequence(F.lit(0), blocks - 1)).alias("with")))
-    blocked = (placed.join(signed.select("item", "sketch", "buckets"), "item").join(sets, "item")
+    blocked = (meeting_places(grouped).join(signed.select("item", "sketch", "buckets"), "item").join(sets, "item")
                .groupBy("bucket", F.least("own", "with").alias("one"), F.greatest("own", "with").alias("two")))
     return components(links.unionAll(blocked.applyInArrow(_links_within(similarity), f"a {ITEM}, b {ITEM}")))
 

@@ -127,8 +127,8 @@ def repeated_windows(docs: DataFrame, length: int = 200, doc_id: str = "doc_id",
         *KEY, "start", "windows", F.when(~copied, F.col("rank")).alias("rank"), F.when(~copied, F.col("whole")).alias("whole")))
 
     mixed = found.filter("rank IS NOT NULL")
-    kinds = mixed.groupBy("rank", "whole").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct(*KEY, "start", "windows")).alias("one"))
+    kinds = stored(mixed.groupBy("rank", "whole").agg(  # stored, so that Spark can split the join on a frequent rank
+        F.count(F.lit(1)).alias("n"), F.min(F.struct(*KEY, "start", "windows")).alias("one")))
     spans = (kinds.select("one.*", F.least("n", F.lit(2)).cast("int").alias("weight")).groupBy(*KEY)
              .agg(F.collect_list(F.struct("start", "windows", "weight")).alias("spans")))
     spans = stored(spans)

@@ -148,3 +148,37 @@ def test_classifiers_on_held_out_documents(spark):
     assert np.mean([(r.score >= 0.5) == (r.good == 1) for r in quality]) > 0.95
     toxic = toxicity.ToxicityModel(train, label="rude").score(test).collect()
     assert np.mean([(r.score >= 0.5) == (r.rude == 1) for r in toxic]) > 0.95
+
+
+def test_many_near_copies_and_a_stranger(spark, monkeypatch):
+    """Documents inside a bucket's largest group meet only the blocks of the others; the classes equal brute force."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 20)
+    draw, base = random.Random(5), prose(20, 120).lower().split()
+    texts = []
+    for i in range(300):
+        words = list(base)
+        for _ in range(i % 4):
+            words[draw.randrange(120)] = f"w{i}"
+        texts.append(" ".join(words))
+    for i in range(6):  # half the words in common with the copies: near each other, not to them
+        texts.append(" ".join(base[:70] + prose(40, 60).lower().split()[:59] + [f"s{i}"]))
+
+    def shingles(text):
+        words = text.split()
+        return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+
+    sets, group = [shingles(t) for t in texts], list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if group[i] != group[j] and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_duplicates.label_classes(docs).collect()} == dict(enumerate(group))
+
+    for copies in (200, 400):  # one bucket: the copies and a stranger
+        rows = [(1, i, 7 if i else 8, 10) for i in range(copies + 1)]
+        grouped = spark.createDataFrame(rows, "bucket long, item long, component long, size long")
+        met = near_duplicates.meeting_places(grouped)
+        assert met.filter("component = 7").count() == copies
+        assert met.filter("component = 8").count() == 1 + copies // 20
