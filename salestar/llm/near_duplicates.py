@@ -230,15 +230,15 @@ def label_classes(docs: DataFrame, similarity: float = SIMILARITY, doc_id: str =
 
 def keep_first(docs: DataFrame, similarity: float = SIMILARITY, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` without near-duplicates: of each class one row with its smallest id stays."""
-    item, first, stays, mark = (fresh(docs, name) for name in ("item", "first", "stays", "mark"))
+    item, of_item, first, stays, mark = (fresh(docs, name) for name in ("item", "of_item", "first", "stays", "mark"))
     grouped = stored(label_classes(docs, similarity, doc_id, text).filter("class_size > 1"))
     chosen = (grouped.filter(F.col("doc_id").eqNullSafe(F.col("class_id"))).groupBy("component")
               .agg(F.min("item").alias("item"), F.min("class_id").alias(first)).select("item", first, F.lit(True).alias(stays)))
     fate = stored(grouped.select("item").distinct().join(chosen, "item", "left")
-                  .select(F.col("item").alias(item + "_"), first, F.coalesce(stays, F.lit(False)).alias(stays)))
+                  .select(F.col("item").alias(of_item), first, F.coalesce(stays, F.lit(False)).alias(stays)))
     rows = docs.withColumn(item, item_of(text))
-    flagged = marked(rows, fate.select(F.col(item + "_").alias(item)), [item], mark)
-    judged = flagged.filter(mark).join(fate, F.col(item) == F.col(item + "_"), "left")
+    flagged = marked(rows, fate.select(F.col(of_item).alias(item)), [item], mark)
+    judged = flagged.filter(mark).join(fate, F.col(item) == F.col(of_item), "left")
     alone = judged.filter(F.col(stays).isNull())
     kept = judged.filter(F.col(stays) & F.col(doc_id).eqNullSafe(F.col(first))).dropDuplicates([item])
     return (flagged.filter(~F.col(mark)).select(*docs.columns).unionAll(alone.select(*docs.columns))

@@ -182,3 +182,12 @@ def test_many_near_copies_and_a_stranger(spark, monkeypatch):
         met = near_duplicates.meeting_places(grouped)
         assert met.filter("component = 7").count() == copies
         assert met.filter("component = 8").count() == 1 + copies // 20
+
+
+def test_one_near_duplicate_stays_whatever_the_columns_are_called(spark):
+    names = ["item", "item_", "of_item", "first", "stays", "mark"]
+    docs = spark.createDataFrame([(i, prose(1, 40), *range(6)) for i in range(3)] + [(9, prose(2, 40), *range(6))],
+                                 ["doc_id", "text", *names])
+    kept = near_duplicates.keep_first(docs)
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 9]
+    assert near_duplicates.keep_first(docs.limit(0)).count() == 0
