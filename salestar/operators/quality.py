@@ -76,6 +76,26 @@ def quality_report(tables: Mapping[str, DataFrame], keys: Mapping[str, str],
     return report.withColumn("passed", F.col("failures") == 0)
 
 
+def relationship(fact: DataFrame, dim: DataFrame, name: str, key: str) -> DataFrame:
+    """One row for dimension ``name``: how many fact rows find no, one or several of its rows by ``key``.
+
+    NULL keys are counted apart and allowed.  Both sides are counted per key first, so a frequent key is one row of the join.
+    """
+    sold = fact.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    known = dim.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("versions"))
+    unknown = F.col(key).isNotNull() & F.col("versions").isNull()
+    classes = {"null_rows": F.col(key).isNull(), "unmatched_rows": unknown, "single_rows": F.col("versions") == 1,
+               "ambiguous_rows": F.col("versions") > 1}
+    counts = [F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0)).cast("bigint").alias(c) for c, cond in classes.items()]
+    out = sold.join(known, key, "left").agg(*counts, F.count_if(unknown).cast("bigint").alias("unmatched_keys"))
+    return out.select(F.lit(name).alias("dimension"), "*", ((F.col("unmatched_rows") == 0) & (F.col("ambiguous_rows") == 0)).alias("passed"))
+
+
+def relationships(fact: DataFrame, dims: Mapping[str, DataFrame], keys: Mapping[str, str]) -> DataFrame:
+    """``relationship`` for each dimension."""
+    return _union([relationship(fact, dim, name, keys[name]) for name, dim in dims.items()])
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:

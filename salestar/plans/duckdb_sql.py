@@ -789,3 +789,10 @@ PUBLISH_STAR_VIEWS_SQL = (
         f"(SELECT COUNT(*) FROM {t}) AS rows_before, (SELECT COUNT(*) FROM {later}) AS rows_after"
         for t, later in [*[(t, f"all_{t}") for t, _ in _DIM_KEYS], ("fact_sales", "fact_sales"),
                          ("dim_profit_cost", "later_dim_profit_cost")]))
+
+DIMENSION_RELATIONSHIP_CHECK_SQL = INCREMENTAL_CTES + "\nUNION ALL ".join(f"""
+SELECT '{t}' AS dimension, COUNT(*) FILTER (WHERE f.{k} IS NULL) AS null_rows,
+       COUNT(*) FILTER (WHERE f.{k} IS NOT NULL AND n IS NULL) AS unmatched_rows, COUNT(*) FILTER (WHERE n = 1) AS single_rows,
+       COUNT(*) FILTER (WHERE n > 1) AS ambiguous_rows, COUNT(DISTINCT f.{k}) FILTER (WHERE n IS NULL) AS unmatched_keys,
+       COUNT(*) FILTER (WHERE f.{k} IS NOT NULL AND (n IS NULL OR n > 1)) = 0 AS passed
+FROM ref_fact_sales f LEFT JOIN (SELECT {k}, COUNT(*) AS n FROM ref_{t} GROUP BY {k}) d ON f.{k} = d.{k}""" for t, k in _DIM_KEYS)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from salestar.functions.json_cells import cell_shape
 from salestar.functions.measures import exact_sum, to_double
 from salestar.operators.incremental import above_high_water_mark, append_above_mark, max_key
-from salestar.operators.quality import check_quantity
+from salestar.operators.quality import check_quantity, relationships
 from salestar.operators.quality import duplicate_keys as find_duplicate_keys
 from salestar.operators.quality import null_key_rows as count_null_key_rows
 from salestar.plans import history, loads, reports, star as st, views
@@ -330,6 +330,12 @@ def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return st.star_quality(star_of(spark, sf_dir))
 
 
+def dimension_relationship_check(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """After a refresh: sales whose keys are missing, unmatched or ambiguous in each dimension."""
+    star = st.refresh_star(raw_increment(spark, sf_dir), stored_star(spark, sf_dir, "relationships"))
+    return relationships(star.fact, {d.table: star[d.table] for d in st.DIMENSIONS}, st.TABLE_KEYS)
+
+
 def duplicate_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Key values found in more than one row of any keyed star table."""
     return find_duplicate_keys(star_of(spark, sf_dir).keyed(), st.TABLE_KEYS)
