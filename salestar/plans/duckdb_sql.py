@@ -796,3 +796,14 @@ SELECT '{t}' AS dimension, COUNT(*) FILTER (WHERE f.{k} IS NULL) AS null_rows,
        COUNT(*) FILTER (WHERE n > 1) AS ambiguous_rows, COUNT(DISTINCT f.{k}) FILTER (WHERE n IS NULL) AS unmatched_keys,
        COUNT(*) FILTER (WHERE f.{k} IS NOT NULL AND (n IS NULL OR n > 1)) = 0 AS passed
 FROM ref_fact_sales f LEFT JOIN (SELECT {k}, COUNT(*) AS n FROM ref_{t} GROUP BY {k}) d ON f.{k} = d.{k}""" for t, k in _DIM_KEYS)
+
+CUSTOMER_COHORT_RETENTION_SQL = STAR_CTES + """,
+dated AS (SELECT customer_id, CAST(date_trunc('month', sale_date) AS DATE) AS month, total_profit FROM fact_sales
+          WHERE customer_id IS NOT NULL AND sale_date IS NOT NULL),
+firsts AS (SELECT customer_id, MIN(month) AS cohort_month FROM dated GROUP BY 1),
+sizes AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM firsts GROUP BY 1)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INT) AS months_since,
+       COUNT(DISTINCT customer_id) AS customers, ANY_VALUE(cohort_size) AS cohort_size,
+       COUNT(DISTINCT customer_id) / CAST(ANY_VALUE(cohort_size) AS DOUBLE) AS retention,
+       CAST(SUM(CAST(total_profit AS DECIMAL(24,6))) AS DOUBLE) AS total_profit
+FROM dated JOIN firsts USING (customer_id) JOIN sizes USING (cohort_month) GROUP BY cohort_month, month"""

@@ -464,6 +464,11 @@ def repeat_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.repeat_customers(star_of(spark, sf_dir))
 
 
+def customer_cohort_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Returning customers and their profit by first-purchase month."""
+    return reports.cohort_retention(star_of(spark, sf_dir))
+
+
 def category_performance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Units, revenue, cost, profit and margin per category."""
     return reports.category_performance(star_of(spark, sf_dir))

@@ -174,6 +174,23 @@ def repeat_customers(star: Star, filters: Filters | None = None) -> DataFrame:
     return order_by_measure(per.where(F.col("sales") > 1), "total_profit", "customer_id")
 
 
+def cohort_retention(star: Star) -> DataFrame:
+    """How many customers of each first-purchase month buy in that and later months, and the profit they bring.
+
+    Customers are told apart by key.  The fact is reduced to one row per customer and month first.
+    """
+    dated = star.fact.where(F.col("customer_id").isNotNull() & F.col("sale_date").isNotNull())
+    active = dated.groupBy("customer_id", sale_month("sale_date").alias("month")).agg(exact_sum("total_profit").alias("profit"))
+    first = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    months = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    cells = active.join(first, "customer_id").groupBy("cohort_month", months).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("profit").alias("profit"))
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return cells.join(sizes, "cohort_month").select(
+        "cohort_month", "months_since", "customers", "cohort_size", share("customers", "cohort_size").alias("retention"),
+        to_double("profit").alias("total_profit")).orderBy("cohort_month", "months_since")
+
+
 # --- time -------------------------------------------------------------------
 
 def monthly_totals(fact: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ SQL_CHECKED_STORED = [
     "refresh_star_stream",
     "stream_profit_by_category",
     "publish_star_views", "kpi_after_each_delivery", "nightly_load_history",
-    "dimension_relationship_check",
+    "dimension_relationship_check", "customer_cohort_retention",
 ]
 
 
