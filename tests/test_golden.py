@@ -266,3 +266,24 @@ def test_dashboard_reads_the_sales_once_and_equals_the_single_sheets(spark, star
     for sheet, got in reports.sales_overview(star, filters, selections).items():
         want = getattr(reports, sheet)(star, states[sheet])
         assert got.columns == want.columns and approx_rows(got.collect()) == approx_rows(want.collect()), sheet
+
+
+def test_filters_offer_every_member(star):
+    assert approx_rows(reports.filter_domain(star).collect()) == approx_rows(
+        [("category", m) for m in ("Kitchen", "Lighting", "Furniture")] + [("country", m) for m in ("France", "Japan")]
+        + [("customer_name", m) for m in ("Ada", "Bo")] + [("product_name", m) for m in ("Kettle", "Mug", "Lamp", "Desk")])
+
+
+def test_customers_come_back_by_cohort(star):
+    march, december, january = date(2023, 3, 1), date(2023, 12, 1), date(2024, 1, 1)
+    assert [tuple(r) for r in reports.cohort_retention(star).collect()] == [
+        (march, 0, 1, 1, 1.0, 8.0), (march, 11, 1, 1, 1.0, 10.0), (march, 12, 1, 1, 1.0, 30.0),
+        (december, 0, 1, 1, 1.0, 40.0), (december, 2, 1, 1, 1.0, 10.0), (january, 0, 1, 1, 1.0, 20.0)]
+
+
+def test_forecast_follows_the_monthly_trend(star):
+    # Months 638, 647, 648, 649 and 650 since 1970 bring 8, 40, 20, 20 and 30: slope 148.8 / 93.2 through (646.4, 23.6).
+    rows = reports.profit_forecast(star, horizon_months=2).collect()
+    assert [r.total_profit for r in rows] == [8.0, 40.0, 20.0, 20.0, 30.0, None, None]
+    assert [(r.month, round(r.forecast_profit, 4)) for r in rows if r.is_forecast] == [
+        (date(2024, 4, 1), 30.9442), (date(2024, 5, 1), 32.5408)]
