@@ -92,3 +92,24 @@ def test_rollup_is_right_after_a_stopped_refresh(spark, data_dir, monkeypatch):
             st.refresh_star(inc, store)  # the fact is appended, the rollup is not written
     star = st.refresh_star(inc, store)
     assert approx_rows(star.profit_cost.collect()) == approx_rows(st.dim_profit_cost(star.fact, star.product).collect())
+
+
+def test_a_stopped_batch_goes_on_with_the_next_delivery(spark, monkeypatch):
+    """Deliveries are taken in order, NULL first, and those on record are skipped."""
+    applied = []
+
+    def refresh(delivery, store):
+        number = delivery.first().batch_no
+        if number == 2 and applied == [None, 1]:
+            raise RuntimeError("stopped")
+        applied.append(number)
+
+    monkeypatch.setattr("salestar.streaming.refresh.refresh_star", refresh)
+    store = TableStore(spark, new_run_folder(spark, "progress"))
+    batch = spark.createDataFrame([(2,), (None,), (1,), (3,), (1,)], "batch_no int")
+    with pytest.raises(RuntimeError, match="stopped"):
+        apply_deliveries(batch, store, progress=store.path("_progress"))
+    applied.append("restart")
+    assert apply_deliveries(batch, store, progress=store.path("_progress")) == [2, 3]
+    assert applied == [None, 1, "restart", 2, 3]
+    assert apply_deliveries(batch, store, progress=store.path("_progress")) == []
