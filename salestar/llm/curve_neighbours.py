@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 
 from salestar.llm import hilbert
 from salestar.llm.frames import stored
-from salestar.llm.vector_blocks import best, matrix, packed, query_blocks, unpacked, usable
+from salestar.llm.vector_blocks import best, matrix, packed, query_blocks, unpacked, usable, usual_length
 
 CURVES = 4
 DIMENSIONS = 8
 BITS = 7
 WINDOW = 200
-FOUND = "query_id long, vec_id long, score double"
+FOUND = "query_id long, vec_id long, row long, score double"
 
 
 def curve_keys(vectors: np.ndarray, curve: int) -> np.ndarray:
@@ -37,21 +37,22 @@ def curve_keys(vectors: np.ndarray, curve: int) -> np.ndarray:
 
 
 def _nearest(query_id: int, query: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and distances of the nearest vectors of a block, ties by smaller id."""
+    """Places and distances of the nearest vectors of a block, ties by smaller id."""
     distance = np.sqrt(((vectors - query) ** 2).sum(axis=1))
     distance[ids == query_id] = np.inf
     limit = np.partition(distance, k - 1)[k - 1] if len(ids) > k else np.inf
     near = np.flatnonzero((distance <= limit) & (distance < np.inf))
     near = near[np.lexsort((ids[near], distance[near]))[:k]]
-    return ids[near], distance[near]
+    return near, distance[near]
 
 
-def _batch(rows: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+def _batch(ids: np.ndarray, rows: np.ndarray, found: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """What was found among these rows: per query its id, the places of its neighbours and their distances."""
     join = lambda parts, kind: np.concatenate([np.zeros(0, kind), *parts])
+    places = join([places for _, places, _ in found], np.int64)
     return pa.RecordBatch.from_arrays([
-        pa.array(join([np.full(len(ids), query) for query, ids, _ in rows], np.int64)),
-        pa.array(join([ids for _, ids, _ in rows], np.int64)),
-        pa.array(join([scores for *_, scores in rows], np.float64))], ["query_id", "vec_id", "score"])
+        pa.array(join([np.full(len(places), query) for query, places, _ in found], np.int64)), pa.array(ids[places]),
+        pa.array(rows[places]), pa.array(join([scores for *_, scores in found], np.float64))], ["query_id", "vec_id", "row", "score"])
 
 
 def _windows(k: int):
@@ -78,8 +79,13 @@ def _answers(held: pa.Table, start: int, stop: int, k: int) -> pa.RecordBatch:
     table = held.combine_chunks()
     ids, vectors = table.column("id").to_numpy(), matrix(table.column("vector").combine_chunks())
     asked = start + np.flatnonzero(table.column("asked").to_numpy()[start:stop])
-    around = lambda row: slice(max(0, row - WINDOW), row + WINDOW + 1)
-    return _batch([(ids[row], *_nearest(ids[row], vectors[row], ids[around(row)], vectors[around(row)], k)) for row in asked])
+    rows, found = table.column("row").to_numpy(), []
+    for row in asked:
+        first = max(0, row - WINDOW)
+        around = slice(first, row + WINDOW + 1)
+        places, distances = _nearest(ids[row], vectors[row], ids[around], vectors[around], k)
+        found.append((rows[row], first + places, distances))
+    return _batch(ids, rows, found)
 
 
 def _within_limits(k: int):
@@ -89,12 +95,13 @@ def _within_limits(k: int):
         for batch in batches:
             for row in range(batch.num_rows):
                 ids, vectors = unpacked(batch.column("ids")[row], batch.column("matrix")[row])
+                vectors, rows = vectors[:, :-1], vectors[:, -1].astype(np.int64)
                 query_ids, queries = unpacked(batch.column("query_ids")[row], batch.column("query_matrix")[row])
                 queries, limits = queries[:, :-1], queries[:, -1]
                 centre = vectors.mean(axis=0)
                 radius = np.sqrt(((vectors - centre) ** 2).sum(axis=1).max())
                 reach = np.sqrt(((queries - centre) ** 2).sum(axis=1)) - radius <= limits * (1 + 1e-9)
-                yield _batch([(query_ids[q], *_nearest(query_ids[q], queries[q], ids, vectors, k)) for q in np.flatnonzero(reach)])
+                yield _batch(ids, rows, [(query_ids[q], *_nearest(query_ids[q], queries[q], ids, vectors, k)) for q in np.flatnonzero(reach)])
 
     return run
 
@@ -102,10 +109,13 @@ def _within_limits(k: int):
 def search(vectors: DataFrame, asked: str, k: int = 10, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """The ``k`` nearest other rows by Euclidean distance for every row whose id satisfies ``asked``, an SQL condition on ``id``.
 
-    Returns ``query_id``, ``rank``, ``vec_id`` and ``score`` (the distance), ties by smaller id. Vectors that are NULL,
-    empty or zero or hold a NULL or non-finite component take no part. All others must have the same length.
+    Returns ``query_id``, ``rank``, ``vec_id`` and ``score`` (the distance), ties by smaller id. Rows with the query's
+    own id are no candidates; any other row counts, also one that repeats another. A repeated query id is asked once, with the
+    smallest of its vectors. Vectors that are NULL, empty or zero, hold a NULL or non-finite component or differ from the usual length take no part.
     """
-    rows = usable(vectors, vec_id, vector).filter(F.exists("vector", lambda x: x != 0)).withColumn("asked", F.expr(asked))
+    rows = usable(vectors, vec_id, vector).filter(F.exists("vector", lambda x: x != 0))
+    rows = (rows.filter(F.size("vector") == F.lit(usual_length(rows)))
+            .select("*", F.expr(asked).alias("asked"), F.monotonically_increasing_id().alias("row")))
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,14 +125,19 @@ def search(vectors: DataFrame, asked: str, k: int = 10, vec_id: str = "vec_id",
                     yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(batch.num_rows, curve, np.int32)), pa.array(keys)],
                                                      [*batch.schema.names, "curve", "key"])
 
-    placed = stored(rows.mapInArrow(keyed, "id long, vector array<double>, asked boolean, curve int, key long"))
+    placed = stored(rows.mapInArrow(keyed, "id long, vector array<double>, asked boolean, row long, curve int, key long"))
     ordered = placed.repartitionByRange("curve", "key", "id").sortWithinPartitions("curve", "key", "id")
-    near = stored(ordered.select("id", "vector", "asked").mapInArrow(_windows(k), FOUND).distinct())
+    first = placed.filter("curve = 0")
+    queries = stored(first.filter("asked").groupBy("id").agg(F.min(F.struct("vector", "row")).alias("one")).select("id", "one.*"))
+    near = ordered.select("id", "vector", "asked", "row").mapInArrow(_windows(k), FOUND).dropDuplicates(["query_id", "row"])
+    near = stored(near.withColumnRenamed("query_id", "asked_row")  # the windows name queries by their rows
+                  .join(queries.select(F.col("id").alias("query_id"), F.col("row").alias("asked_row")), "asked_row")
+                  .select("query_id", "vec_id", "row", "score"))
     limits = (best(near, k, F.asc("score")).groupBy("query_id").agg(F.max("score").alias("limit"), F.count(F.lit(1)).alias("n"))
               .select(F.col("query_id").alias("id"), F.when(F.col("n") >= k, F.col("limit")).otherwise(float("inf")).alias("limit")))
-    first = placed.filter("curve = 0")
-    queries = (first.filter("asked").join(limits, "id", "left")
+    queries = (queries.join(limits, "id", "left")
                .select("id", F.concat("vector", F.array(F.coalesce("limit", F.lit(float("inf"))))).alias("vector")))
-    blocks = packed(first.repartitionByRange("key", "id").sortWithinPartitions("key", "id"), 1024)
-    rest = stored(blocks).crossJoin(query_blocks(queries)).mapInArrow(_within_limits(k), FOUND)
-    return best(near.unionAll(rest).distinct(), k, F.asc("score"))
+    numbered = first.withColumn("vector", F.concat("vector", F.array(F.col("row").cast("double"))))
+    blocks = packed(numbered.repartitionByRange("key", "id").sortWithinPartitions("key", "id"), 1024)
+    rest = stored(blocks).crossJoin(query_blocks(stored(queries))).mapInArrow(_within_limits(k), FOUND)
+    return best(near.unionAll(rest).dropDuplicates(["query_id", "row"]), k, F.asc("score"))

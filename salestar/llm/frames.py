@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,11 @@ def unit_interval(*columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11).cast("double") * F.lit(2.0 ** -53) + F.lit(2.0 ** -54)
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once a row however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` as a table in a new folder beside the checkpoints and read it back."""
     path = new_run_folder(df.sparkSession, "llm")

@@ -3,21 +3,26 @@
 Strict patterns find the certain spans. Looser patterns propose further ones, and labellers vote on every candidate:
 its shape, its checksum or number ranges, a gazetteer of domains and prefixes, the words before it, and what it
 touches. Expectation-maximisation estimates how reliable each labeller is from how they agree, without any labelled
-text; its posteriors train a classifier of spans. Only the counts of vote patterns, at most a few hundred, leave Spark.
+text. Its posteriors are the labels from which a classifier learns to judge a span by its own text and by what
+surrounds it, so that it can tell spans apart on which the labellers agree. Only the counts of vote patterns, at most a
+few hundred, and a bounded sample of spans for each leave Spark.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salestar.llm.fingerprints import chunks
+from salestar.llm.frames import stored
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -28,6 +33,7 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 SPOKEN_EMAIL = re.compile(r"[A-Za-z0-9._%+-]{1,64} ?[\[(]at[\])] ?[A-Za-z0-9-]{1,63}(?: ?(?:\.|[\[(]dot[\])]) ?[A-Za-z0-9-]{1,63}){1,4}", re.I)
 LOCAL_PHONE = re.compile(r"\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])")
 DIGIT = re.compile("[0-9]")
+WORD = re.compile(r"[^\W\d_]+")
 # Top-level domains, issuer digits of payment cards and common country codes.
 DOMAINS = {"com", "org", "net", "edu", "gov", "io", "de", "fr", "es", "uk", "it", "nl"}
 ISSUERS = ("3", "4", "5", "6")
@@ -37,6 +43,8 @@ CUES = {"email": ("mail", "contact", "write"), "ip": ("ip", "server", "host", "a
         "card": ("card", "visa", "credit", "payment"), "phone": ("phone", "call", "tel", "mobile", "fax", "contact")}
 OTHER = ("token", "key", "version", "isbn", "order", "id", "password", "secret")
 ACCEPT = 0.9
+SAMPLE = 100
+WORD_BINS = 32
 
 
 def luhn(digits: str) -> bool:
@@ -108,43 +116,77 @@ def reliabilities(patterns: dict[str, int], rounds: int = 50) -> dict[str, float
     return dict(zip(names, posterior.tolist()))
 
 
-def span_classifier(patterns: dict[str, int], posterior: dict[str, float], steps: int = 500) -> dict[str, float]:
-    """Probability of each pattern by a logistic regression on the posteriors, with the kind as a feature too."""
-    names = sorted(patterns)
-    if not names:
-        return {}
-    features = np.array([[1.0, *(n.startswith(k) for k in KINDS), *(c == "1" for c in n.split(":")[1]),
-                          *(c == "0" for c in n.split(":")[1])] for n in names])
-    share = np.array([patterns[n] for n in names], dtype=float)
-    share /= share.sum()
-    target, weights = np.array([posterior[n] for n in names]), np.zeros(features.shape[1])
+def traits(text: str, kind: int, start: int, end: int) -> list[float]:
+    """What the classifier sees of a span: its kind, its make-up, and the words beside it, hashed."""
+    span = text[start:end]
+    digits = DIGIT.findall(span)
+    letters = sum(map(str.isalpha, span))
+    beside = [0.0] * (2 * WORD_BINS)
+    for word in WORD.findall(text[max(0, start - 40):start])[-2:]:
+        beside[zlib.crc32(word.lower().encode()) % WORD_BINS] = 1.0
+    for word in WORD.findall(text[end:end + 20])[:1]:
+        beside[WORD_BINS + zlib.crc32(word.lower().encode()) % WORD_BINS] = 1.0
+    return [1.0, *(float(kind == k) for k in range(len(KINDS))), len(digits) / len(span), letters / len(span),
+            len(set(digits)) / 10, min(len(span), 40) / 40, float(text[max(0, start - 1):start].isalnum()),
+            float(text[end:end + 1].isalnum()), *beside]
+
+
+def span_classifier(features: np.ndarray, labels: np.ndarray, weights: np.ndarray, steps: int = 25) -> np.ndarray:
+    """Coefficients of a logistic regression on labels between 0 and 1, by Newton's method."""
+    found = np.zeros(features.shape[1])
+    penalty = np.full(len(found), 1e-3)
+    penalty[0] = 1e-6
+    weights = weights / weights.sum()
     for _ in range(steps):
-        guess = 1 / (1 + np.exp(-features @ weights))
-        weights -= 2.0 * (features.T @ (share * (guess - target)) + 1e-4 * weights)
-    return dict(zip(names, (1 / (1 + np.exp(-features @ weights))).tolist()))
+        guess = 1 / (1 + np.exp(-features @ found))
+        slope = features.T @ (weights * (guess - labels)) + penalty * found
+        curvature = (features * (weights * guess * (1 - guess))[:, None]).T @ features + np.diag(penalty)
+        found -= np.clip(np.linalg.solve(curvature, slope), -2, 2)
+    return found
+
 
+def train(docs: DataFrame, text: str = "text", sample: int = SAMPLE) -> np.ndarray | None:
+    """Coefficients of the span classifier; None if the corpus has no candidate.
 
-def train(docs: DataFrame, text: str = "text") -> dict[str, float]:
-    """Probability of personal data for every pattern of votes in the corpus."""
+    The labellers' reliabilities come from all candidates. The classifier learns from at most ``sample`` different spans
+    of each pattern of votes, weighted by how frequent the pattern is.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
-            found = []
+            patterns, places, seen = [], [], []
             for text_ in batch.column("text").to_pylist():
                 certain = certain_spans(text_ or "")
-                found += [votes(text_, *s, True) for s in certain]
-                found += [votes(text_, *s, False) for s in possible_spans(text_ or "", certain)]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], ["pattern"])
-
-    counted = docs.select(F.col(text).alias("text")).mapInArrow(run, "pattern string").groupBy("pattern").count()
-    patterns = {r["pattern"]: r["count"] for r in counted.collect()}  # at most 4 x 2 x 2 x 2 x 3 x 2
-    return span_classifier(patterns, reliabilities(patterns)) if patterns else {}
-
-
-def all_spans(text: str, model: dict[str, float]) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
+                for strict, spans in ((True, certain), (False, possible_spans(text_ or "", certain))):
+                    for span in spans:
+                        patterns.append(votes(text_, *span, strict))
+                        seen.append(traits(text_, *span))
+                        places.append(zlib.crc32(np.array(seen[-1]).tobytes()))
+            yield pa.RecordBatch.from_arrays([pa.array(patterns, pa.string()), pa.array(places, pa.int64()),
+                                              pa.array(seen, pa.list_(pa.float64()))], ["pattern", "place", "traits"])
+
+    found = stored(docs.select(F.col(text).alias("text")).mapInArrow(run, "pattern string, place long, traits array<double>"))
+    patterns = {r["pattern"]: r["count"] for r in found.groupBy("pattern").count().collect()}  # at most 4 x 2 x 2 x 2 x 3 x 2
+    if not patterns:
+        return None
+    posterior = reliabilities(patterns)
+    order = Window.partitionBy("pattern").orderBy("place")
+    taken = (found.dropDuplicates(["pattern", "place"]).withColumn("n", F.row_number().over(order))
+             .filter(F.col("n") <= sample).select("pattern", "traits").collect())
+    per_pattern = Counter(row.pattern for row in taken)
+    return span_classifier(np.array([row.traits for row in taken]), np.array([posterior[row.pattern] for row in taken]),
+                           np.array([patterns[row.pattern] / per_pattern[row.pattern] for row in taken]))
+
+
+def probability(model: np.ndarray | None, text: str, span: tuple[int, int, int]) -> float:
+    """How likely a span is personal data."""
+    return 0.0 if model is None else float(1 / (1 + np.exp(-np.dot(traits(text, *span), model))))
+
+
+def all_spans(text: str, model: np.ndarray | None) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
     """The certain spans, and these with the accepted further ones, each by kind and start."""
     certain = certain_spans(text)
-    more = [s for s in possible_spans(text, certain) if model.get(votes(text, *s, False), 0.0) >= ACCEPT]
+    more = [s for s in possible_spans(text, certain) if probability(model, text, s) >= ACCEPT]
     return certain, sorted(certain + more) if more else certain
 
 
@@ -152,7 +194,7 @@ def written(spans: list[tuple[int, int, int]]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for kind, start, end in spans)
 
 
-def find(docs: DataFrame, model: dict[str, float], text: str = "text") -> DataFrame:
+def find(docs: DataFrame, model: np.ndarray | None, text: str = "text") -> DataFrame:
     """Replace ``text`` by its spans ``certain`` and ``spans``, written ``kind:start:end`` in characters.
 
     NULL and empty texts have none. Spans of one kind never overlap; those of different kinds may.
@@ -170,7 +212,7 @@ def find(docs: DataFrame, model: dict[str, float], text: str = "text") -> DataFr
     return docs.select(*[f.name for f in kept], text).mapInArrow(run, schema)
 
 
-def masked(text: str | None, model: dict[str, float]) -> str | None:
+def masked(text: str | None, model: np.ndarray | None) -> str | None:
     """The text with every span replaced by its kind in angle brackets; overlapping spans become one."""
     if not text:
         return text
@@ -182,7 +224,7 @@ def masked(text: str | None, model: dict[str, float]) -> str | None:
     return "".join([*parts, text[done:]])
 
 
-def mask(docs: DataFrame, model: dict[str, float], text: str = "text") -> DataFrame:
+def mask(docs: DataFrame, model: np.ndarray | None, text: str = "text") -> DataFrame:
     """The rows of ``docs`` with personal data in ``text`` masked."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,11 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salestar.llm.fingerprints import BYTE_CODES, CHUNK_BYTES, Ranges, chunks, text_bytes
+from salestar.llm.fingerprints import BYTE_CODES, CHUNK_BYTES, Ranges, chunks, mix, text_bytes
 from salestar.llm.frames import marked_rows, stored
 
 POSITION_BITS = 27
 KEY = ["doc", "doc_check"]
+CHECK_CODES = mix(BYTE_CODES)  # for a second fingerprint, where one alone would decide
 RUN = "rank long, whole long, doc long, doc_check int, start int, windows int"
 
 
@@ -105,11 +106,13 @@ def _windows(length: int):
                 low = int(at.min())
                 ranges = Ranges(BYTE_CODES[data[low:int(at.max()) + length]])
                 ranks = ranges.of(at - low, at - low + length)
+                checks = Ranges(CHECK_CODES[data[low:int(at.max()) + length]]).of(at - low, at - low + length)
                 repeated = [pa.array(np.full(len(at), one.column(name)[0].as_py())).cast(one.column(name).type)
                             for name in KEY]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(ranks.view(np.int64)), *repeated, pa.array(at.astype(np.int32)),
-                    pa.array(np.repeat(weight, windows).astype(np.int32))], ["rank", *KEY, "start", "weight"])
+                    pa.array(ranks.view(np.int64)), pa.array(checks.astype(np.uint32).view(np.int32)), *repeated,
+                    pa.array(at.astype(np.int32)), pa.array(np.repeat(weight, windows).astype(np.int32))],
+                    ["rank", "rank_check", *KEY, "start", "weight"])
 
     return run
 
@@ -133,9 +136,9 @@ def repeated_windows(docs: DataFrame, length: int = 200, doc_id: str = "doc_id",
              .agg(F.collect_list(F.struct("start", "windows", "weight")).alias("spans")))
     spans = stored(spans)
     windows = (marked_rows(texts, spans, KEY).dropDuplicates(KEY).join(spans, KEY)
-               .mapInArrow(_windows(length), "rank long, doc long, doc_check int, start int, weight int"))
-    again = stored(windows.groupBy("rank").agg(F.sum("weight").alias("n")).filter("n > 1").select("rank"))
-    borders = windows.filter("weight = 1").join(again, "rank").select(*KEY, "start", F.lit(1).alias("windows"))
+               .mapInArrow(_windows(length), "rank long, rank_check int, doc long, doc_check int, start int, weight int"))
+    again = stored(windows.groupBy("rank", "rank_check").agg(F.sum("weight").alias("n")).filter("n > 1").drop("n"))
+    borders = windows.filter("weight = 1").join(again, ["rank", "rank_check"]).select(*KEY, "start", F.lit(1).alias("windows"))
 
     whole_runs = mixed.join(kinds.filter("n > 1").select("rank", "whole"), ["rank", "whole"])
     place = [*KEY, "start", "windows"]

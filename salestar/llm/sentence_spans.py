@@ -1,141 +1,78 @@
 """Remove passages of several sentences that an earlier document already has.
 
-From every sentence a span runs forward, and to every sentence one runs backward, each just long enough to say
-something of its own. Spans are fingerprinted, their fingerprints joined over the whole corpus, and every sentence is
-removed that lies in a span which is not the first of its kind. Spans depend on the words inside them alone, so a
-passage gives the same ones wherever it is pasted.
+A window of a fixed number of sentences slides over every text. All windows are fingerprinted, their fingerprints joined
+over the whole corpus, and every sentence is removed that lies in a window which is not the first of its kind. Everything
+is built from Spark's own functions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from salestar.llm.fingerprints import Ranges, Words, chunks, text_bytes
-from salestar.llm.frames import fresh, marked, stored
+from salestar.llm.frames import fresh, marked, once, stored
 
+SENTENCES = 3
 KEY = ["doc", "doc_check"]
-STOPS = np.frombuffer(b".!?", dtype=np.uint8)
+SPAN = ["span", "span_check"]
+# Where a sentence starts: after a line break, after white space that follows . ! ? and closing marks, or right after 。！？
+SENTENCE_START = r"""(?=\S)(?:(?<=\s)(?:(?<=[.!?…]["'”’»)\]]{0,2}\s{1,4})|(?<=\n\s{0,4}))|(?<=[。！？]))"""
 
 
-def sentences(data: np.ndarray, offsets: np.ndarray, words: Words) -> np.ndarray:
-    """The first word of each sentence.
+def sentences(text: Column) -> Column:
+    """The sentences of a text, each with the white space after it; joined they give the text again."""
+    return F.split(text, SENTENCE_START)
 
-    A sentence ends with ``.``, ``!``, ``?`` or the line. A capital letter opens one too: text pasted into the middle of
-    a sentence then stands apart from what precedes it.
-    """
-    if not len(words.starts):
-        return np.zeros(0, dtype=np.int64)
-    opens = np.ones(len(words.starts), dtype=bool)
-    lines = np.concatenate([[0], np.cumsum(data == 10)])
-    first = data[words.starts]
-    second = data[np.minimum(words.starts + 1, len(data) - 1)]
-    capital = (first >= 65) & (first <= 90) | (first == 0xC3) & (second >= 0x80) & (second <= 0x9E)
-    opens[1:] = (np.isin(data[words.ends[:-1] - 1], STOPS) | (lines[words.starts[1:]] > lines[words.ends[:-1]])
-                 | capital[1:] | (words.rows[1:] != words.rows[:-1]))
-    return np.flatnonzero(opens)
-
-
-def _spans(first: np.ndarray, last: np.ndarray, rows: np.ndarray, few: int, many: int) -> tuple[np.ndarray, np.ndarray]:
-    """First and last sentences of the shortest spans that hold two sentences and ``few`` words, or ``many`` words."""
-    number = np.arange(len(first))
-    ahead = np.minimum(np.maximum(np.searchsorted(last, first + few), number + 1), np.searchsorted(last, first + many))
-    back = np.maximum(np.minimum(np.searchsorted(first, last - few, side="right") - 1, number - 1),
-                      np.searchsorted(first, last - many, side="right") - 1)
-    start, end = np.concatenate([number, back]), np.concatenate([ahead, number])
-    inside = (start >= 0) & (end < len(first))
-    start, end = start[inside], end[inside]
-    same = rows[start] == rows[end]
-    pairs = np.unique(start[same] * (len(first) + 1) + end[same])
-    return pairs // (len(first) + 1), pairs % (len(first) + 1)
-
-
-def _emit(few: int, many: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text"):
-            data, offsets = text_bytes(batch.column("text"))
-            words = Words(data, offsets)
-            first = sentences(data, offsets, words)
-            if not len(first):
-                continue
-            last = np.append(first[1:], len(words.starts))
-            rows = words.rows[first]
-            start, end = _spans(first, last, rows, few, many)
-            base = np.searchsorted(rows, rows[start])
-            yield pa.RecordBatch.from_arrays([
-                pa.array(Ranges(words.codes).of(first[start], last[end]).view(np.int64)),
-                *[batch.column(name).take(pa.array(rows[start])) for name in (*KEY, "id")],
-                pa.array((start - base).astype(np.int32)), pa.array((end - base).astype(np.int32))],
-                ["span", *KEY, "id", "start", "end"])
-
-    return run
-
-
-def _cut(text: str):
-    """Drop the listed sentences of each text."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, text):
-            data, offsets = text_bytes(batch.column(text))
-            words = Words(data, offsets)
-            first = sentences(data, offsets, words)
-            texts, counts = [], []
-            for row, (low, high) in enumerate(zip(offsets[:-1], offsets[1:])):
-                places = batch.column("places")[row].values
-                own = first[np.searchsorted(words.rows[first], row):np.searchsorted(words.rows[first], row, side="right")]
-                if places is None or not len(places):
-                    texts.append(batch.column(text)[row].as_py())
-                    counts.append(0)
-                    continue
-                edges = np.zeros(len(own) + 1, dtype=np.int32)
-                np.add.at(edges, places.field(0).to_numpy(), 1)
-                np.add.at(edges, places.field(1).to_numpy() + 1, -1)
-                gone = np.cumsum(edges[:-1]) > 0
-                bounds = np.append(words.starts[own], high)
-                kept = [data[low:bounds[0]].tobytes(), *(data[a:b].tobytes() for a, b, g in zip(bounds, bounds[1:], gone) if not g)]
-                texts.append(b"".join(kept).decode())
-                counts.append(int(gone.sum()))
-            names = [n for n in batch.schema.names if n not in (text, "places")]
-            yield pa.RecordBatch.from_arrays(
-                [*[batch.column(n) for n in names], pa.array(texts, pa.string()), pa.array(counts, pa.int32())],
-                [*names, text, "removed"])
-
-    return run
-
-
-def remove_repeated_spans(docs: DataFrame, few: int = 20, many: int = 40, doc_id: str = "doc_id", text: str = "text",
+
+def windows(text: Column, count: int) -> Column:
+    """``start``, ``span`` and ``span_check`` of every run of ``count`` sentences. White space within them is all one."""
+
+    def fingerprints(plain: Column) -> Column:
+        def window(_: Column, start: Column) -> Column:
+            run = [F.get(plain, start + n) for n in range(count)]
+            return F.struct(start.alias("start"), F.xxhash64(*run).alias("span"), F.hash(*run).alias("span_check"))
+
+        return F.slice(F.transform(plain, window), 1, F.greatest(F.size(plain) - (count - 1), F.lit(0)))
+
+    return once(F.transform(sentences(text), lambda s: F.trim(F.regexp_replace(s, r"\s+", " "))), fingerprints)
+
+
+def without(text: Column, starts: Column, count: int) -> Column:
+    """The text without the windows at ``starts``, and how many sentences that takes."""
+
+    def cut(parts: Column) -> Column:
+        covered = F.flatten(F.transform(starts, lambda start: F.sequence(start, start + (count - 1))))
+        kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), covered)
+        return F.struct(F.array_join(F.transform(kept, lambda at: F.get(parts, at)), "").alias("text"),
+                        (F.size(parts) - F.size(kept)).alias("removed"))
+
+    return once(sentences(text), cut)
+
+
+def remove_repeated_spans(docs: DataFrame, count: int = SENTENCES, doc_id: str = "doc_id", text: str = "text",
                           removed: str = "sentences_removed") -> DataFrame:
-    """Remove sentences covered by a repeated span, except where the span comes first by document id and position.
+    """Remove the sentences of every repeated run of ``count`` sentences, except where it comes first by document id and position.
 
-    A span holds at least two sentences and ``few`` words, or ``many`` words in one. Returns the rows and columns of
-    ``docs`` with the shorter ``text`` and the number of sentences ``removed``. Wording must agree exactly; white space
-    may differ. NULL and empty texts stay as they are, and rows that repeat both id and text count as one document.
+    Returns the rows and columns of ``docs`` with the shorter ``text`` and the number of sentences ``removed`` (under
+    another name if ``docs`` has that one). Wording must agree exactly; white space may differ. NULL texts, empty ones
+    and those of fewer sentences stay as they are. Rows that repeat both id and text count as one document.
     """
-    texts = docs.select(F.xxhash64(doc_id, text).alias("doc"), F.hash(doc_id, text).alias("doc_check"),
-                        F.col(doc_id).alias("id"), F.col(text).alias("text")).filter("text IS NOT NULL")
-    kind = docs.schema[doc_id].dataType.simpleString()
-    spans = texts.mapInArrow(_emit(few, many), f"span long, doc long, doc_check int, id {kind}, start int, end int")
-    often = stored(spans.groupBy("span").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("span"))
-    repeated = stored(spans.join(often, "span"))
+    key = [F.xxhash64(doc_id, text).alias("doc"), F.hash(doc_id, text).alias("doc_check")]
+    spans = (docs.filter(F.col(text).isNotNull())
+             .select(*key, F.col(doc_id).alias("id"), F.explode(windows(F.col(text), count)).alias("at"))
+             .select(*KEY, "id", "at.*"))
+    often = stored(spans.groupBy(*SPAN).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(*SPAN))
+    repeated = stored(spans.join(often, SPAN))
     place = F.struct("id", *KEY, "start")
-    firsts = stored(repeated.groupBy("span").agg(F.min(place).alias("first")))
-    later = repeated.join(firsts, "span").filter(place != F.col("first"))
-    places = stored(later.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("places")))
+    firsts = stored(repeated.groupBy(*SPAN).agg(F.min(place).alias("first")))
+    later = repeated.join(firsts, SPAN).filter(place != F.col("first"))
+    places = stored(later.groupBy(*KEY).agg(F.collect_set("start").alias("starts")))
 
-    plain = T.StructType([f for f in docs.schema.fields if f.name != text])
     columns = {name: f"c{n}" for n, name in enumerate(docs.columns)}  # other names than those added here
-    rows = docs.select(*[docs[name].alias(new) for name, new in columns.items()],
-                       F.xxhash64(doc_id, text).alias("doc"), F.hash(doc_id, text).alias("doc_check"))
-    rows = marked(rows, places, KEY, "mark")
-    order = [F.col(new).alias(name) for name, new in columns.items()]
-    count = fresh(docs, removed)
-    schema = T.StructType([T.StructField(columns[f.name], f.dataType) for f in plain]
-                          + [T.StructField(columns[text], T.StringType()), T.StructField("removed", T.IntegerType())])
-    cut = (rows.filter("mark").join(places, KEY, "left").drop("mark", *KEY).mapInArrow(_cut(columns[text]), schema))
-    return (rows.filter("NOT mark").select(*order, F.lit(0).alias(count))
-            .unionAll(cut.select(*order, F.col("removed").alias(count))))
+    rows = marked(docs.select(*[docs[name].alias(new) for name, new in columns.items()], *key), places, KEY, "mark")
+    order = lambda changed: [(changed if name == text else F.col(new)).alias(name) for name, new in columns.items()]
+    own, count_name = F.col(columns[text]), fresh(docs, removed)
+    cut = rows.filter("mark").join(places, KEY, "left").withColumn("cut", F.when(F.col("starts").isNotNull(), without(own, F.col("starts"), count)))
+    return (rows.filter("NOT mark").select(*order(own), F.lit(0).alias(count_name))
+            .unionAll(cut.select(*order(F.when(F.col("cut").isNull(), own).otherwise(F.col("cut.text"))),
+                                 F.coalesce("cut.removed", F.lit(0)).alias(count_name))))

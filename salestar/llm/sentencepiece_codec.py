@@ -31,6 +31,7 @@ from salestar.llm.fingerprints import chunks
 SPACE = "▁"
 UNKNOWN_SURFACE = " ⁇ "
 WORD_CACHE = 200_000
+WORD_LENGTH = 64  # longer words are not kept
 PAIR_CACHE = 500_000
 DECODE_IDS = 1 << 20
 
@@ -141,9 +142,11 @@ class Vocabulary:
                     ids.append(self.ids[piece])
                 else:
                     ids.extend(self.byte_ids[b] for b in piece.encode())
-            if len(self._words) >= WORD_CACHE:
-                self._words.clear()
-            found = self._words[word] = ids.tobytes()
+            found = ids.tobytes()
+            if len(word) <= WORD_LENGTH:  # a text without spaces is one word
+                if len(self._words) >= WORD_CACHE:
+                    self._words.clear()
+                self._words[word] = found
         return found
 
     def encode(self, text: str) -> bytes:

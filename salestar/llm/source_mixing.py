@@ -57,14 +57,14 @@ def mix(docs: DataFrame, weights: dict[str | None, float] | None = None, tempera
         copy_number: str | None = None) -> DataFrame:
     """Repeat each document by its source's rate and shuffle the result over all partitions.
 
-    Returns the columns of ``docs``, and ``copy_number`` (from 1) if a name is given. See ``repetition_rates`` for the
-    rates. Rows that repeat both id and text are repeated equally often. An empty table gives an empty one.
+    Returns the columns of ``docs``, and ``copy_number`` (from 1) if a name is given, under another name if
+    ``docs`` has that one. See ``repetition_rates`` for the rates. Rows that repeat both id and text are repeated equally often. An empty table gives an empty one.
     """
     rates = small_side(repetition_rates(docs, weights, temperature, growth, source, text)
                        .select(F.col("source").alias(fresh(docs, "mixed_source")),
                                poisson_steps(F.col("rate")).alias(fresh(docs, "steps"))))
     name, steps = rates.columns
-    copy = copy_number or fresh(docs, "copy")
+    copy = fresh(docs, copy_number or "copy")
     point = F.array(unit_interval(doc_id, text, F.lit(seed)))  # in an array, so that it is computed once a document
     copies = F.transform(point, lambda at: F.transform(F.filter(F.col(steps), lambda step: step < at),
                                                        lambda _, number: number + 1))[0]

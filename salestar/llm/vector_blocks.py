@@ -23,6 +23,11 @@ def usable(vectors: DataFrame, vec_id: str, vector: str) -> DataFrame:
             .filter("id IS NOT NULL AND size(vector) > 0").filter(finite))
 
 
+def usual_length(rows: DataFrame) -> int | None:
+    """The most frequent number of components among usable rows, the smallest if several are; None without rows."""
+    return rows.agg(F.mode(F.size("vector"), True)).first()[0]
+
+
 def matrix(column: pa.Array) -> np.ndarray:
     """The rows of a list column as a matrix."""
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
@@ -44,8 +49,7 @@ def packed(vectors: DataFrame, block: int = BLOCK, prefix: str = "") -> DataFram
 
 
 def query_blocks(queries: DataFrame) -> DataFrame:
-    """The queries in even blocks; a repeated id counts once."""
-    queries = stored(queries.dropDuplicates(["id"]))
+    """Stored queries in even blocks."""
     return stored(packed(queries.repartition(max(1, math.ceil(queries.count() / QUERY_BLOCK))), QUERY_BLOCK, "query_"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -74,6 +75,38 @@ def test_later_copy_of_a_passage_goes(corpus):
     assert got[1].text == prose(2, 200) and got[2].text == ""
 
 
+def test_repeated_runs_of_sentences_equal_brute_force(spark):
+    draw = random.Random(3)
+    stock = ["Yes.", "No!", "Der Hund sah die Katze und das Haus.", "Why?", "He said \"go.\"", "A line\n", "Last one...", "好。"]
+    texts = [" ".join(draw.choices(stock, k=draw.randint(0, 12))) for _ in range(60)] + [None, "", "One. Two.", "One. Two."]
+    rows = [(i // 2 if i < 20 else i, t, i, i) for i, t in enumerate(texts)] + [(63, "One. Two.", 0, 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, doc long, sentences_removed long")
+    parts = {t: [p for p in re.split(r"(?<=[.!?] )(?=\S)|(?<=[.!?]\" )(?=\S)|(?<=\n )(?=\S)|(?<=。)(?=\S)", t)] for t in set(texts) if t}
+    seen, gone = {}, {}
+    for doc_id, text in sorted({r[:2] for r in rows if r[1]}, key=lambda r: r[0]):
+        for start in range(len(parts[text]) - 2):
+            run = tuple(" ".join(p.split()) for p in parts[text][start:start + 3])
+            seen.setdefault(run, []).append((doc_id, text, start))
+    got = sentence_spans.remove_repeated_spans(docs)
+    assert got.columns == [*docs.columns, "sentences_removed_"]
+    left = {(r.doc_id, r.doc): r for r in got.collect()}
+    assert len(left) == len(rows)
+    for places in seen.values():
+        first = min(p[0] for p in places)
+        keepers = {p[:2] for p in places if p[0] == first}
+        keeper = min((p for p in places if p[0] == first), key=lambda p: p[2]) if len(keepers) == 1 else None
+        for doc_id, text, start in places:
+            if keeper and (doc_id, text, start) != keeper:
+                gone.setdefault((doc_id, text), set()).update(range(start, start + 3))
+    clear = {p[:2] for places in seen.values() if len({q[:2] for q in places if q[0] == min(x[0] for x in places)}) > 1 for p in places}
+    for doc_id, text, number, _ in rows:
+        if (doc_id, text) not in clear:  # of texts that share an id, either may come first
+            lost = gone.get((doc_id, text), set())
+            want = text and "".join(p for i, p in enumerate(parts[text]) if i not in lost)
+            assert (left[doc_id, number].text, left[doc_id, number].sentences_removed_) == (want, len(lost))
+    assert sentence_spans.remove_repeated_spans(docs.limit(0)).count() == 0
+
+
 def test_near_duplicate_classes(corpus):
     got = {r.doc_id: r.class_id for r in near_duplicates.label_classes(corpus).collect()}
     assert got == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6, 7: 6, 8: 8, 9: 9, None: None, 11: 11}
@@ -112,6 +145,8 @@ def test_mixing_follows_the_weights(spark):
     for name, share in (("a", 0.5), (None, 0.25), ("b", 0.25)):
         assert abs(counts[name] / 20_000 - share) < 0.02
     assert source_mixing.mix(rows.limit(0)).count() == 0
+    numbered = source_mixing.mix(rows.withColumn("copy_number", F.lit("own")), copy_number="copy_number")
+    assert numbered.columns == [*rows.columns, "copy_number", "copy_number_"]
 
 
 def test_personal_data_is_found_and_masked(spark):
@@ -137,6 +172,21 @@ def test_spelled_out_addresses_are_masked_in_any_case(spark):
         assert set(masked) == {"Please contact <EMAIL> today."}
 
 
+def test_surroundings_tell_spans_with_equal_votes_apart(spark):
+    # Numbers are made up for this test.
+    call = [f"Please call the desk on {code}212 555 0{i} today." for i in range(100, 160) for code in ("", "+1 ")]
+    order = [f"Your order id was lot {code}212 555 0{i} today." for i in range(100, 160) for code in ("", "X")]
+    docs = spark.createDataFrame([(t,) for t in call + order + [None, ""]], "text string")
+    model = personal_data.train(docs)
+    texts = ["desk on 212 555 0177 today", "was lot 212 555 0177 today"]
+    spans = [personal_data.possible_spans(t, [])[0] for t in texts]
+    assert len({personal_data.votes(t, *s, False) for t, s in zip(texts, spans)}) == 1
+    one, other = (personal_data.probability(model, t, s) for t, s in zip(texts, spans))
+    assert one > other + 0.2
+    assert personal_data.train(docs.limit(0)) is None
+    assert [r.text for r in personal_data.mask(docs.filter("text = ''"), None).collect()] == [""]
+
+
 def test_classifiers_on_held_out_documents(spark):
     # Insults and shouting are made up for this test.
     bad = lambda i: " ".join(w.upper() + "!!" for w in prose(i, 80).split())

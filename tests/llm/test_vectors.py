@@ -30,3 +30,24 @@ def test_searches_equal_brute_force(spark):
     assert [r[:3] for r in got] == [r[:3] for r in near] and np.allclose([r[3] for r in got], [r[3] for r in near])
     got = top_products.search(frame, frame.filter("vec_id % 100 = 0")).collect()
     assert sorted(map(tuple, got)) == [(q, rank, i, -score) for q, rank, i, score in products]
+
+
+def test_repeated_rows_count_and_odd_lengths_do_not(spark):
+    vectors = {0: [1.0, 2.0], 100: [1.0, 2.0], 1: [1.0, 2.5], 2: [3.0, 3.0], 3: [0.5, 0.5]}
+    rows = [*vectors.items(), (1, vectors[1]), (2, vectors[2]), (0, vectors[0]), (4, [1.0]), (5, [1.0, 2.0, 3.0]), (200, [7.0])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    asked = lambda found: [r.vec_id for r in sorted(found.filter("query_id = 0").collect(), key=lambda r: r["rank"])]
+    near = curve_neighbours.search(frame, "id % 100 = 0", k=4)
+    products = top_products.search(frame, frame.filter("vec_id % 100 = 0"), k=4)
+    assert asked(near) == [100, 1, 1, 3] and asked(products) == [2, 2, 1, 1]
+    assert {r.query_id for r in near.collect()} == {r.query_id for r in products.collect()} == {0, 100}
+    none = frame.limit(0)
+    assert curve_neighbours.search(none, "id % 100 = 0").count() == top_products.search(none, none).count() == 0
+
+
+def test_few_exact_vectors_are_read(spark):
+    vectors = np.random.default_rng(1).normal(size=(4000, 32)).round(3)
+    whole = np.floor(vectors * 1024).astype(int)
+    rows = spark.createDataFrame([(i, i, v.tolist()) for i, v in enumerate(whole)], "row long, id long, vector array<long>")
+    found = top_products.candidates(rows, rows.filter("id % 1000 = 0").select("id", "vector"), 10)
+    assert 40 <= found.count() < 400
