@@ -16,7 +16,7 @@ SENTENCES = 3
 KEY = ["doc", "doc_check"]
 SPAN = ["span", "span_check"]
 # Where a sentence starts: after a line break, after white space that follows . ! ? and closing marks, or right after 。！？
-SENTENCE_START = r"""(?=\S)(?:(?<=\s)(?:(?<=[.!?…]["'”’»)\]]{0,2}\s{1,4})|(?<=\n\s{0,4}))|(?<=[。！？]))"""
+SENTENCE_START = r"""(?<=\s)(?=\S)(?:(?<=[.!?…]["'”’»)\]]{0,2}\s{1,4})|(?<=\n\s{0,4}))|(?<=[。！？])(?=\S)"""
 
 
 def sentences(text: Column) -> Column:
@@ -58,9 +58,9 @@ def remove_repeated_spans(docs: DataFrame, count: int = SENTENCES, doc_id: str =
     and those of fewer sentences stay as they are. Rows that repeat both id and text count as one document.
     """
     key = [F.xxhash64(doc_id, text).alias("doc"), F.hash(doc_id, text).alias("doc_check")]
-    spans = (docs.filter(F.col(text).isNotNull())
-             .select(*key, F.col(doc_id).alias("id"), F.explode(windows(F.col(text), count)).alias("at"))
-             .select(*KEY, "id", "at.*"))
+    spans = stored(docs.filter(F.col(text).isNotNull())
+                   .select(*key, F.col(doc_id).alias("id"), F.explode(windows(F.col(text), count)).alias("at"))
+                   .select(*KEY, "id", "at.*"))
     often = stored(spans.groupBy(*SPAN).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(*SPAN))
     repeated = stored(spans.join(often, SPAN))
     place = F.struct("id", *KEY, "start")
