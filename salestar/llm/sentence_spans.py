@@ -58,9 +58,13 @@ def remove_repeated_spans(docs: DataFrame, count: int = SENTENCES, doc_id: str =
     and those of fewer sentences stay as they are. Rows that repeat both id and text count as one document.
     """
     key = [F.xxhash64(doc_id, text).alias("doc"), F.hash(doc_id, text).alias("doc_check")]
+
+    def keyed(own: Column) -> Column:  # here, as Spark would compute a key beside the explosion anew for every window
+        return F.transform(windows(F.col(text), count), lambda window: F.struct(
+            *[own[name].alias(name) for name in KEY], *[window[name].alias(name) for name in ("start", *SPAN)]))
+
     spans = stored(docs.filter(F.col(text).isNotNull())
-                   .select(*key, F.col(doc_id).alias("id"), F.explode(windows(F.col(text), count)).alias("at"))
-                   .select(*KEY, "id", "at.*"))
+                   .select(F.col(doc_id).alias("id"), F.explode(once(F.struct(*key), keyed)).alias("at")).select("id", "at.*"))
     often = stored(spans.groupBy(*SPAN).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(*SPAN))
     repeated = stored(spans.join(often, SPAN))
     place = F.struct("id", *KEY, "start")
