@@ -58,6 +58,14 @@ def test_only_whole_json_values_are_valid(spark):
     assert st.dim_product(raw).count() == 0
 
 
+def test_shape_of_a_cell_takes_one_parse(spark):
+    cells = {" [ ] ": "empty_array", "\n[\t[]]": "array", "\r{}": "object", " null ": "json_null", "-1": "scalar", "false": "scalar",
+             "[] x": "invalid", "nul": "invalid", "\u00a0[]": "invalid"}
+    df = spark.createDataFrame([(c,) for c in cells], "c string").select("c", json_cells.cell_shape("c").alias("s"))
+    assert {r.c: r.s for r in df.collect()} == cells
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("parseJson") <= 1
+
+
 def test_typed_fields_round_and_read_numeric_strings(spark):
     review = [{"ReviewID": "7", "ProductID": 2.5, "CustomerID": -2.5, "Rating": "4", "Comment": 12},
               {"ReviewID": 8, "Rating": 4.5, "Comment": {"a": 1}},
