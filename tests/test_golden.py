@@ -255,6 +255,18 @@ def test_wide_rows_carry_every_label(star):
     assert {"Bo", "Japan", "Lamp", "Lighting", "PROMO_1", "Post", 5, 40.0} <= set(rows[0].asDict().values())
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_wide_rows_need_no_sorted_sales(spark, star, broadcast_rows):
+    """Sales of one key, or without one, may be most of the table; sorting them would take the memory of one task."""
+    wide = reports.star_join_wide(star, broadcast_rows)
+    joins = [line for line in wide._jdf.queryExecution().executedPlan().toString().splitlines() if "LeftOuter" in line]
+    assert len(joins) == 6 and all(("ShuffledHashJoin" if broadcast_rows == 0 else "BroadcastHashJoin") in line for line in joins)
+    want = star.fact.select("sale_id", "quantity", "sale_date", "total_profit", *[key for _, key, _ in reports.WIDE_LABELS])
+    for table, key, cols in reports.WIDE_LABELS:
+        want = want.join(star[table].select(key, *[F.col(src).alias(dst) for src, dst in cols]).distinct(), key, "left")
+    assert approx_rows(wide.collect()) == approx_rows(want.select(*wide.columns).collect())
+
+
 def test_dashboard_reads_the_sales_once_and_equals_the_single_sheets(spark, star, tmp_path):
     """Every sheet of the dashboard equals the same report under its own filters."""
     filters, selections = {"category": ["Kitchen", None], "kpi_month": ["2024-01", "2023-03"]}, {"country": ["France"], "category": ["Kitchen"]}
