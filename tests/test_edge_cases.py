@@ -66,6 +66,16 @@ def test_shape_of_a_cell_takes_one_parse(spark):
     assert df._jdf.queryExecution().optimizedPlan().toString().count("parseJson") <= 1
 
 
+def test_equal_cells_are_parsed_once(spark):
+    """One product in many sales is one cell to parse, and one row."""
+    raw = raw_frame(spark, [sale(i, 1, "2024-01-01", 1, 1, 1, product_cell=cell(product(i % 2))) for i in range(50)])
+    dim = st.dim_product(raw)
+    assert sorted(r.product_id for r in dim.collect()) == [0, 1]
+    plan = dim._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    parse = next(n for n, line in enumerate(plan) if "parseJson" in line)
+    assert any("Aggregate" in line for line in plan[parse:])  # made distinct before the parse
+
+
 def test_typed_fields_round_and_read_numeric_strings(spark):
     review = [{"ReviewID": "7", "ProductID": 2.5, "CustomerID": -2.5, "Rating": "4", "Comment": 12},
               {"ReviewID": 8, "Rating": 4.5, "Comment": {"a": 1}},
