@@ -107,6 +107,15 @@ def test_repeated_runs_of_sentences_equal_brute_force(spark):
     assert sentence_spans.remove_repeated_spans(docs.limit(0)).count() == 0
 
 
+def test_long_passage_of_few_sentences_goes(spark):
+    first, second, last = (" ".join(prose(seed, 25).replace(".", ",").split()) for seed in (11, 12, 13))
+    pasted = f"{first}. {second}. {last}. "  # 75 words, made up like all texts here
+    texts = ["It was " + pasted + "and so on.", "They said " + pasted + "but not here.", f"{last}.", "Two words. Of few.", "Two words. Of few."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.sentences_removed) for r in sentence_spans.remove_repeated_spans(docs).collect()}
+    assert got == {0: (texts[0], 0), 1: (f"They said {first}. but not here.", 2), 2: ("", 1), 3: (texts[3], 0), 4: (texts[4], 0)}
+
+
 def test_near_duplicate_classes(corpus):
     got = {r.doc_id: r.class_id for r in near_duplicates.label_classes(corpus).collect()}
     assert got == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6, 7: 6, 8: 8, 9: 9, None: None, 11: 11}
